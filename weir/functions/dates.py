@@ -19,7 +19,7 @@ def parse_ymd(c: Column | str) -> Column:
     NULL give NULL (no rolling over into the next month).
     """
     col = _col(c)
-    return F.when(col.rlike(YMD_PATTERN), F.try_to_date(col, F.lit("yyyy-M-d")))
+    return F.when(col.rlike(YMD_PATTERN), F.try_to_date(col, "yyyy-M-d"))
 
 
 def is_blank(c: Column | str) -> Column:
