@@ -39,13 +39,14 @@ def lookup_join(
 def interval_join(
     left: DataFrame,
     right: DataFrame,
-    keys: Sequence[str],
+    left_keys: Sequence[str],
+    right_keys: Sequence[str],
     left_time: str,
     right_time: str,
     lower_seconds: int,
     upper_seconds: int,
 ) -> DataFrame:
-    """Pairs with equal ``keys`` and ``left_time + lower <= right_time <= left_time + upper``.
+    """Pairs with equal keys (``left_keys[i] == right_keys[i]``) and ``left_time + lower <= right_time <= left_time + upper``.
 
     Both times are TIMESTAMP columns. Besides the keys, the join also matches on a time bucket of
     width ``upper - lower``: each right row is copied into the (two or three) left buckets it can
@@ -54,11 +55,11 @@ def interval_join(
     width = max(1, upper_seconds - lower_seconds)
     lsec = F.unix_seconds(F.col(left_time))
     rsec = F.unix_seconds(F.col(right_time))
-    lb = left.withColumn("__bucket", F.floor(lsec / width))
+    lb = left.withColumn("__lbucket", F.floor(lsec / width))
     first = F.floor((rsec - upper_seconds) / width)
     last = F.floor((rsec - lower_seconds) / width)
-    rb = right.withColumn("__bucket", F.explode(F.sequence(first, last)))
-    cond = [lb[k] == rb[k] for k in keys] + [lb["__bucket"] == rb["__bucket"]]
+    rb = right.withColumn("__rbucket", F.explode(F.sequence(first, last)))
+    cond = [F.col(lk) == F.col(rk) for lk, rk in zip(left_keys, right_keys)] + [F.col("__lbucket") == F.col("__rbucket")]
     joined = lb.join(rb, cond, "inner")
-    lt, rt = F.unix_seconds(lb[left_time]), F.unix_seconds(rb[right_time])
-    return joined.where((rt >= lt + lower_seconds) & (rt <= lt + upper_seconds)).drop(lb["__bucket"]).drop(rb["__bucket"])
+    lt, rt = F.unix_seconds(F.col(left_time)), F.unix_seconds(F.col(right_time))
+    return joined.where((rt >= lt + lower_seconds) & (rt <= lt + upper_seconds)).drop("__lbucket", "__rbucket")
