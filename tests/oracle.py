@@ -40,9 +40,10 @@ def norm(v, digits: int = 6):
         return bytes(v)
     if isinstance(v, dict):
         return tuple(sorted((norm(k), norm(x)) for k, x in v.items()))
-    if isinstance(v, (list, tuple)):
-        return tuple(norm(x) for x in v)
     if hasattr(v, "asDict"):
+        # A struct compares as its (field, value) pairs, like a DuckDB struct dict.
+        return tuple(sorted((k, norm(x)) for k, x in v.asDict().items()))
+    if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
     return v
 
