@@ -127,7 +127,7 @@ def window_top_values(
     Ranks go by count descending, then value ascending. Per window only the distinct values are
     ranked, so the ranking step is small.
     """
-    with_m = prior_max(df.where(F.col(value).isNotNull()), ts, order, out="__m")
+    with_m = prior_max(df, ts, order, out="__m").where(F.col(value).isNotNull())
     staged = with_m.withColumn("__ws", F.explode(sliding_starts(ts, size, slide)))
     counted = staged.where(F.col("__m").isNull() | (F.col("__m") < F.col("__ws") + size + delay_seconds))
     counts = counted.groupBy("__ws", value).agg(F.count(F.lit(1)).alias("row_count"))
@@ -160,3 +160,28 @@ def as_of_latest(
     merged = fc_full.unionByName(ev_full)
     scanned = running(merged, [], "__t", {"__latest": ("max", F.col("__ev"))}, inclusive=True)
     return scanned.where("__fact").select(*cols, F.col("__latest")["p"].alias(out))
+
+
+def joint_watermark_lateness(
+    left: DataFrame, right: DataFrame, left_time: str, right_time: str, arrival: str, delay_seconds: int
+) -> tuple[DataFrame, DataFrame]:
+    """Flag rows of two streams that are behind their joint watermark when they arrive.
+
+    Each side's watermark at an arrival instant is its largest event time among rows that
+    arrived strictly earlier, minus the delay; the joint watermark is the smaller of the two and
+    does not exist until both sides have rows. Times and ``arrival`` are epoch seconds. Returns
+    both inputs with a boolean ``late`` column.
+    """
+    axis = left.select(F.col(arrival).cast("bigint").alias("__a"), F.col(left_time).cast("bigint").alias("__l"), F.lit(None).cast("bigint").alias("__r")).unionByName(
+        right.select(F.col(arrival).cast("bigint").alias("__a"), F.lit(None).cast("bigint").alias("__l"), F.col(right_time).cast("bigint").alias("__r"))
+    )
+    prefix = running(axis, [], "__a", {"__lm": ("max", F.col("__l")), "__rm": ("max", F.col("__r"))}, inclusive=False)
+    marks = prefix.groupBy("__a").agg(F.max("__lm").alias("__lm"), F.max("__rm").alias("__rm"))
+    joint = F.when(F.col("__lm").isNotNull() & F.col("__rm").isNotNull(), F.least("__lm", "__rm") - delay_seconds)
+
+    def tag(side: DataFrame, time_col: str) -> DataFrame:
+        joined = side.join(marks, F.col(arrival).cast("bigint") == F.col("__a"), "left")
+        late = F.coalesce(F.col(time_col).cast("bigint") < joint, F.lit(False))
+        return joined.withColumn("late", late).drop("__a", "__lm", "__rm")
+
+    return tag(left, left_time), tag(right, right_time)

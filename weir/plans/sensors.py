@@ -491,8 +491,8 @@ SELECT l.id, to_timestamp(l.ws) AT TIME ZONE 'UTC', (CASE WHEN o.n0 IS NULL THEN
 FROM l LEFT JOIN o ON l.id = o.id AND l.ws = o.ws
 """
 SENSOR_WINDOW_TOP_VALUES_SQL = f"""
-WITH c AS (SELECT *, max(ts) {_PRIOR} AS m FROM sensor_readings WHERE vc IS NOT NULL),
-w AS (SELECT *, unnest([ts - ts % 5 - 5, ts - ts % 5]) AS ws FROM c),
+WITH c AS (SELECT *, max(ts) {_PRIOR} AS m FROM sensor_readings),
+w AS (SELECT *, unnest([ts - ts % 5 - 5, ts - ts % 5]) AS ws FROM c WHERE vc IS NOT NULL),
 k AS (SELECT ws, vc, count(*) AS row_count FROM w WHERE m IS NULL OR m < ws + 13 GROUP BY ws, vc)
 SELECT to_timestamp(ws) AT TIME ZONE 'UTC' AS window_start, to_timestamp(ws + 10) AT TIME ZONE 'UTC' AS window_end, rank::INTEGER AS rank, vc, row_count
 FROM (SELECT *, row_number() OVER (PARTITION BY ws ORDER BY row_count DESC, vc) AS rank FROM k) WHERE rank <= 2
@@ -509,3 +509,9 @@ j AS (SELECT s.seq, s.id, s.ts, s.vc, coalesce(r.threshold, 0) AS threshold
       FROM (SELECT * FROM sensor_readings WHERE vc IS NOT NULL) s ASOF LEFT JOIN r ON s.ts >= r.rule_ts)
 SELECT seq, id, ts, vc, threshold::INTEGER AS threshold FROM j WHERE vc > threshold
 """
+HOURLY_SENSOR_FILES_SQL = """
+SELECT seq, strftime(to_timestamp(ts) AT TIME ZONE 'UTC', '%Y-%m-%d--%H') AS hour_bucket,
+       id || ',' || ts::VARCHAR || ',' || coalesce(vc::VARCHAR, '') AS line
+FROM sensor_readings
+"""
+SENSOR_RELAY_SQL = "SELECT id, ts, vc, seq FROM sensor_readings"
