@@ -143,18 +143,20 @@ def prior_max(df: DataFrame, value: str, order: str, out: str = "prior_max", n_b
     return running(df, [], order, {out: ("max", F.col(value))}, inclusive=False, n_blocks=n_blocks)
 
 
-def blocked_cogroup(
-    df: DataFrame,
-    seeds: DataFrame,
-    keys: Sequence[str],
-    fn: Callable,
-    schema: str,
-) -> DataFrame:
-    """Run ``fn(rows, seed)`` once per ``(keys, block)`` group, with the carry-in state of that group.
-
-    ``df`` and ``seeds`` both carry ``keys`` and ``_blk``; ``seeds`` has at most one row per group.
-    ``fn`` receives two pandas frames and returns the group's output rows. Each group is one block
-    of one key, so a hot key is spread over as many tasks as there are blocks.
+def seeded_stream(df: DataFrame, seeds: DataFrame, keys: Sequence[str], order: str, partitions: int | None = None) -> DataFrame:
+    """Rows of ``df`` and their groups' seed rows, laid out for a sequential fold per partition.
+
+    ``df`` and ``seeds`` both carry ``keys`` and ``_blk``; ``seeds`` has at most one row per
+    ``(keys, block)`` group and its own payload columns. The result holds both, flagged by
+    ``__seed``, hash-partitioned by ``(keys, block)`` into an explicit number of partitions and
+    sorted so that each group's seed row comes first, followed by its rows in ``order``. A
+    ``mapInPandas`` function can then fold every group in one pass over its partition, carrying
+    state across Arrow batches; each group is one block of one key, so a hot key is spread over
+    as many tasks as there are blocks.
     """
     part = [*keys, BLOCK]
-    return df.groupBy(*part).cogroup(seeds.groupBy(*part)).applyInPandas(fn, schema)
+    n = partitions or default_parallelism(df.sparkSession)
+    rows = df.withColumn("__seed", F.lit(False))
+    marks = seeds.withColumn("__seed", F.lit(True))
+    merged = rows.unionByName(marks, allowMissingColumns=True)
+    return merged.repartition(n, *part).sortWithinPartitions(*part, F.col("__seed").desc(), order)

@@ -9,6 +9,7 @@ are folded per key over the small per-block summaries.
 
 from __future__ import annotations
 
+import bisect
 import heapq
 from collections import Counter
 
@@ -17,12 +18,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weir.operators.ranking import top_n_per_group
-from weir.operators.scan import BLOCK, blocked_cogroup, running, with_blocks
+from weir.operators.scan import BLOCK, running, seeded_stream, with_blocks
+
+
+def _groups(pdf: pd.DataFrame, keys: list[str]):
+    """Group identity of each row of a batch, as tuples."""
+    return list(zip(*(pdf[k].tolist() for k in keys)))
 
 
 def running_top_k(df: DataFrame, key: str, value: str, order: str, k: int = 3, out: str = "top") -> DataFrame:
     """``(order, key, out)``: after each row, the ``k`` largest non-NULL values of its key so far,
-    descending, duplicates kept."""
+    descending, duplicates kept.
+
+    Per block, the block's own top ``k`` is a group limit (``row_number() <= k``, applied before
+    the shuffle); a key's carry-in for a block is the top ``k`` of its earlier blocks, folded per
+    key over one small row per block. The rows are then folded once per (key, block) in a sorted
+    stream, with plain comparisons per row.
+    """
     blocked = with_blocks(df.select(key, value, order), order)
     nn = blocked.where(F.col(value).isNotNull())
     block_top = top_n_per_group(nn, [key, BLOCK], [F.col(value).desc(), F.col(order).asc()], k, "__r")
@@ -37,28 +49,51 @@ def running_top_k(df: DataFrame, key: str, value: str, order: str, k: int = 3, o
             seeds.append(list(acc))
             if top is not None:
                 acc = heapq.nlargest(k, acc + [int(v) for v in top])
-        return pd.DataFrame({key: pdf[key].values, BLOCK: pdf[BLOCK].values, "__seed": seeds})
-
-    seeds = present.groupBy(key).applyInPandas(carry, f"{key} string, {BLOCK} int, __seed array<int>")
-
-    def fold(rows: pd.DataFrame, seed: pd.DataFrame) -> pd.DataFrame:
-        if rows.empty:
-            return pd.DataFrame({order: [], key: [], out: []})
-        rows = rows.sort_values(order, kind="stable")
-        acc = [int(v) for v in seed["__seed"].iloc[0]] if len(seed) else []
-        results = []
-        for v in rows[value]:
-            if not pd.isna(v):
-                acc = heapq.nlargest(k, acc + [int(v)])
-            results.append(list(acc))
-        return pd.DataFrame({order: rows[order].values, key: rows[key].values, out: results})
-
-    return blocked_cogroup(blocked, seeds, [key], fold, f"{order} bigint, {key} string, {out} array<int>")
+        return pd.DataFrame({key: pdf[key].values, BLOCK: pdf[BLOCK].values, "__seed_top": seeds})
+
+    seeds = present.groupBy(key).applyInPandas(carry, f"{key} string, {BLOCK} int, __seed_top array<int>")
+    stream = seeded_stream(blocked, seeds, [key], order)
+
+    def fold(batches):
+        current = None
+        acc: list = []
+        for pdf in batches:
+            groups = _groups(pdf, [key, BLOCK])
+            seeds_col = pdf["__seed_top"].tolist()
+            is_seed = pdf["__seed"].tolist()
+            vals = pdf[value].tolist()
+            seqs = pdf[order].tolist()
+            orders, ids, outs = [], [], []
+            for i, g in enumerate(groups):
+                if g != current:
+                    current, acc = g, []
+                if is_seed[i]:
+                    acc = [int(x) for x in seeds_col[i]] if seeds_col[i] is not None else []
+                    continue
+                v = vals[i]
+                if v is not None and v == v:
+                    v = int(v)
+                    if len(acc) < k or v > acc[-1]:
+                        pos = len(acc)
+                        while pos > 0 and acc[pos - 1] < v:
+                            pos -= 1
+                        acc = (acc[:pos] + [v] + acc[pos:])[:k]
+                orders.append(seqs[i])
+                ids.append(g[0])
+                outs.append(list(acc))
+            yield pd.DataFrame({order: pd.Series(orders, dtype="int64"), key: ids, out: outs})
+
+    return stream.mapInPandas(fold, f"{order} bigint, {key} string, {out} array<int>")
 
 
 def running_histogram(df: DataFrame, key: str, value: str, order: str, out: str = "histogram") -> DataFrame:
     """``(order, key, out)``: after each row, how often each non-NULL value has occurred so far for
-    its key, as a map (a NULL value leaves the map unchanged)."""
+    its key, as a map (a NULL value leaves the map unchanged).
+
+    Seeds are the counts of a key's earlier blocks (one small row per block and value, folded per
+    key); rows are then folded once per (key, block) in a sorted stream. The output itself holds
+    one map per row.
+    """
     blocked = with_blocks(df.select(key, value, order), order)
     counts = blocked.where(F.col(value).isNotNull()).groupBy(key, BLOCK, value).agg(F.count(F.lit(1)).alias("__c"))
     present = blocked.select(key, BLOCK).distinct().select(key, BLOCK, F.lit(None).cast("int").alias(value), F.lit(0).cast("long").alias("__c"))
@@ -73,27 +108,45 @@ def running_histogram(df: DataFrame, key: str, value: str, order: str, out: str
             for v, c in zip(part[value], part["__c"]):
                 if not pd.isna(v):
                     acc[int(v)] += int(c)
-        return pd.DataFrame(rows, columns=[key, BLOCK, "__keys", "__counts"])
-
-    seeds = summary.groupBy(key).applyInPandas(carry, f"{key} string, {BLOCK} int, __keys array<int>, __counts array<bigint>")
-
-    def fold(rows: pd.DataFrame, seed: pd.DataFrame) -> pd.DataFrame:
-        if rows.empty:
-            return pd.DataFrame({order: [], key: [], "__keys": [], "__counts": []})
-        rows = rows.sort_values(order, kind="stable")
-        acc: Counter = Counter()
-        if len(seed):
-            acc.update(dict(zip((int(x) for x in seed["__keys"].iloc[0]), (int(x) for x in seed["__counts"].iloc[0]))))
-        ks, cs = [], []
-        for v in rows[value]:
-            if not pd.isna(v):
-                acc[int(v)] += 1
-            keys = sorted(acc)
-            ks.append(keys)
-            cs.append([acc[x] for x in keys])
-        return pd.DataFrame({order: rows[order].values, key: rows[key].values, "__keys": ks, "__counts": cs})
-
-    folded = blocked_cogroup(blocked, seeds, [key], fold, f"{order} bigint, {key} string, __keys array<int>, __counts array<bigint>")
+        return pd.DataFrame(rows, columns=[key, BLOCK, "__seed_keys", "__seed_counts"])
+
+    seeds = summary.groupBy(key).applyInPandas(carry, f"{key} string, {BLOCK} int, __seed_keys array<int>, __seed_counts array<bigint>")
+    stream = seeded_stream(blocked, seeds, [key], order)
+
+    def fold(batches):
+        current = None
+        acc: dict = {}
+        keys_sorted: list = []
+        for pdf in batches:
+            groups = _groups(pdf, [key, BLOCK])
+            is_seed = pdf["__seed"].tolist()
+            sk, sc = pdf["__seed_keys"].tolist(), pdf["__seed_counts"].tolist()
+            vals = pdf[value].tolist()
+            seqs = pdf[order].tolist()
+            orders, ids, ks, cs = [], [], [], []
+            for i, g in enumerate(groups):
+                if g != current:
+                    current, acc, keys_sorted = g, {}, []
+                if is_seed[i]:
+                    if sk[i] is not None:
+                        acc = {int(a): int(b) for a, b in zip(sk[i], sc[i])}
+                        keys_sorted = sorted(acc)
+                    continue
+                v = vals[i]
+                if v is not None and v == v:
+                    v = int(v)
+                    if v in acc:
+                        acc[v] += 1
+                    else:
+                        acc[v] = 1
+                        bisect.insort(keys_sorted, v)
+                orders.append(seqs[i])
+                ids.append(g[0])
+                ks.append(list(keys_sorted))
+                cs.append([acc[x] for x in keys_sorted])
+            yield pd.DataFrame({order: pd.Series(orders, dtype="int64"), key: ids, "__keys": ks, "__counts": cs})
+
+    folded = stream.mapInPandas(fold, f"{order} bigint, {key} string, __keys array<int>, __counts array<bigint>")
     return folded.select(order, key, F.map_from_arrays("__keys", "__counts").alias(out))
 
 
