@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from weir.session import work_root
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
 
@@ -34,7 +36,10 @@ def sorted_positions(
     ordering column get consecutive positions in an unspecified order.
     """
     keys = _cols([*groups]) + _cols(order)
-    ranged = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    work_root(df.sparkSession)
+    # Written once to the shared checkpoint folder: both passes below (row counts per partition,
+    # then positions) read these files instead of recomputing the input and its shuffle.
+    ranged = df.repartitionByRange(*keys).sortWithinPartitions(*keys).checkpoint(eager=True)
     mid = F.monotonically_increasing_id()
     tagged = ranged.withColumns(
         {"__pid": F.spark_partition_id(), "__idx": mid.bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))}
