@@ -67,13 +67,16 @@ def compact_files(
     """Rewrite the many small files under ``src`` into files of about ``target_bytes`` under ``dst``.
 
     The scan packs small files into read partitions of about ``target_bytes``
-    (``spark.sql.files.maxPartitionBytes``, with a small per-file open cost) and each partition is
+    (``spark.sql.files.maxPartitionBytes``, no per-file open cost, no minimum split count) and each
+    partition is
     written as one file, so there is no shuffle and every row is copied once.
     """
-    keys = ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")
+    keys = ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes", "spark.sql.files.minPartitionNum")
     saved = {k: spark.conf.get(k, None) for k in keys}
     spark.conf.set(keys[0], str(int(target_bytes)))
     spark.conf.set(keys[1], "0")
+    # Without this the scan also splits the input across all cores, giving more, smaller files.
+    spark.conf.set(keys[2], "1")
     try:
         reader = spark.read.format(fmt)
         if schema is not None:

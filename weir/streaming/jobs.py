@@ -201,3 +201,49 @@ def sensor_processing_time_windows(spark: SparkSession, base_dir: str) -> DataFr
     run = fresh_dir(spark, "sensor_processing_time_windows")
     drain(start_processing_time_windows(stream_table(spark, base_dir, "sensor_readings"), f"{run}/out", f"{run}/checkpoint"))
     return processing_time_totals(spark, f"{run}/out")
+
+
+# ---------------------------------------------------------------- event-time windows and state
+
+def start_event_time_windows(
+    readings: DataFrame, out: str, checkpoint: str, size: str = "10 seconds", delay: str = "3 seconds",
+    processing_time: str | None = None,
+) -> StreamingQuery:
+    """Per sensor count and level sum over tumbling event-time windows, emitted once each window is
+    closed by the watermark (largest event time seen minus ``delay``); rows behind the watermark
+    are dropped by Spark. ``delay = "0 seconds"`` suits streams that arrive in event-time order.
+    """
+    timed = readings.withColumn("event_time", F.timestamp_seconds("ts")).withWatermark("event_time", delay)
+    agg = timed.groupBy("id", F.window("event_time", size).alias("w")).agg(
+        F.count(F.lit(1)).alias("row_count"), F.sum(F.col("vc").cast("long")).alias("vc_sum")
+    )
+    shaped = agg.select("id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "row_count", "vc_sum")
+    writer = shaped.writeStream.outputMode("append").format("parquet").option("checkpointLocation", checkpoint).option("path", out)
+    return _trigger(writer, processing_time).start()
+
+
+def start_shard_counts(readings: DataFrame, out: str, checkpoint: str, shards: int = 4, processing_time: str | None = None) -> StreamingQuery:
+    """Rows seen per processing shard (``xxhash64(seq) mod shards``), kept in checkpointed state and
+    written after every micro-batch; a restart continues the counts."""
+    counts = readings.select(F.pmod(F.xxhash64("seq"), F.lit(shards)).cast("int").alias("shard")).groupBy("shard").count()
+    writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(batch_folder_writer(out))
+    return _trigger(writer, processing_time).start()
+
+
+def latest_shard_counts(spark: SparkSession, out: str) -> DataFrame:
+    return spark.read.parquet(out).groupBy("shard").agg(F.max_by("count", "batch_id").alias("rows_seen"))
+
+
+def start_sql_over_stream(
+    stream: DataFrame, view: str, sql: str, table: str, checkpoint: str, location: str, processing_time: str | None = None
+) -> StreamingQuery:
+    """Register ``stream`` as a view, run ``sql`` over it, and keep the named table ``table``
+    (stored at ``location``) equal to the latest complete result after every micro-batch."""
+    stream.createOrReplaceTempView(view)
+    result = stream.sparkSession.sql(sql)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").option("path", location).saveAsTable(table)
+
+    writer = result.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(write)
+    return _trigger(writer, processing_time).start()
