@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from weir.functions.text import words
 from weir.operators.ranking import sorted_positions
 from weir.session import fresh_dir
-from weir.sinks.files import compact_files, write_and_read, write_files, write_lines
+from weir.sinks.files import compact_files, write_and_read, write_files
 from weir.sources.tables import SCHEMAS, load, table_path
 
 
@@ -75,16 +75,12 @@ def word_count(spark: SparkSession, base_dir: str, out: str | None = None) -> Da
 
 
 def inverted_index_job(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
-    """Per word, the files containing it with counts; written as tab-separated text lines."""
+    """Per word, the files containing it with counts; written as text (JSON lines, so words with
+    any characters survive the round trip) and read back."""
     index = inverted_index(load(spark, base_dir, "text_lines"))
     path = out or fresh_dir(spark, "inverted_index")
-    write_lines(index, path, sep="\t")
-    # Words may hold tabs; the postings field is the last one and holds none.
-    lines = spark.read.text(path)
-    return lines.select(
-        F.regexp_extract("value", "^(.*)\\t[^\\t]*$", 1).alias("word"),
-        F.regexp_extract("value", "\\t([^\\t]*)$", 1).alias("postings"),
-    )
+    index.write.mode("overwrite").json(path)
+    return spark.read.schema("word STRING, postings STRING").json(path)
 
 
 def word_lengths_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -104,7 +100,8 @@ def route_lines_by_keyword(spark: SparkSession, base_dir: str, keyword: str = "v
     """Split lines into 'match' and 'other' outputs, each sorted by line, duplicates kept."""
     routed = route_by_keyword(load(spark, base_dir, "text_lines"), keyword)
     path = out or fresh_dir(spark, "route_lines_by_keyword")
-    write_files(routed, path, partition_by=["route"])
+    # Rows arrive range-partitioned and sorted; keep that order inside each route's files.
+    write_files(routed.sortWithinPartitions("route", "position"), path, partition_by=["route"])
     return spark.read.parquet(path).select("route", "position", "value")
 
 
