@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from weir.operators.scan import prior_max, running
 from weir.operators.windows import as_timestamp, sliding_starts, tumbling_start
+from weir.session import materialize
 
 ON_TIME, LATE, REJECTED = "on_time", "late", "rejected"
 
@@ -88,13 +89,15 @@ def windows_with_lateness(
     row. Each later accepted late row refires it over all rows counted so far. A window the
     watermark never reaches fires once with ``fired_<order>`` NULL.
     """
-    c = classify_lateness(df, ts, order, size, delay_seconds, lateness_seconds)
+    # The classified rows feed three branches and the per-window totals two: both are written
+    # once to the checkpoint folder rather than recomputed per branch.
+    c = materialize(classify_lateness(df.select(key, ts, order, "vc"), ts, order, size, delay_seconds, lateness_seconds))
     vc = F.col("vc").cast("long")
-    on_time = c.where(F.col("status") == ON_TIME).groupBy(key, "__ws").agg(
+    on_time = materialize(c.where(F.col("status") == ON_TIME).groupBy(key, "__ws").agg(
         F.count(F.lit(1)).alias("__n0"), F.sum(vc).alias("__s0")
-    )
+    ))
     reach = on_time.select((F.col("__ws") + size + delay_seconds).alias("__t")).distinct()
-    fired_at = first_reaching(df, ts, order, reach, "__t", "__fired")
+    fired_at = first_reaching(c, ts, order, reach, "__t", "__fired")
     first = on_time.join(fired_at, (F.col("__ws") + size + delay_seconds) == F.col("__t"), "left").select(
         key, "__ws", F.lit(1).alias("fire_no"), F.col("__fired").alias(f"fired_{order}"),
         F.col("__n0").alias("row_count"), F.col("__s0").alias("vc_sum"),

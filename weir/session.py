@@ -80,3 +80,14 @@ def local_path(path: str) -> str:
 
 def is_local_dir(path: str) -> bool:
     return os.path.isdir(local_path(path))
+
+
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and return a DataFrame over those files.
+
+    Used where several branches of a plan read the same expensive intermediate: they then read
+    the files instead of recomputing its scans and shuffles. Survives executor loss (the files are
+    in the shared folder, not on executors).
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
