@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weir.functions.udfs import partial_aggregate
 from weir.sources.tables import load
 
 
@@ -40,6 +41,27 @@ def weighted_average_of(scores: DataFrame) -> DataFrame:
     return agg.select("student", avg.cast("double").alias("weighted_avg"))
 
 
+def course_average_grade_of(scores: DataFrame) -> DataFrame:
+    """Mean grade per course through a user aggregate in zero / reduce / merge / finish form.
+
+    The reduce step (sum and count) runs per course and input partition before the shuffle, the
+    merge adds the partial states, and finish divides; a popular course is therefore not folded
+    in one task.
+    """
+    graded = scores.where(F.col("grade").isNotNull()).select("course", "grade")
+    return partial_aggregate(
+        graded,
+        ["course"],
+        [F.sum(F.col("grade").cast("long")).alias("s"), F.count(F.lit(1)).alias("n")],
+        [F.sum("s").alias("s"), F.sum("n").alias("n")],
+        lambda st: st.select("course", F.col("n").alias("graded_attempts"), (F.col("s") / F.col("n")).cast("double").alias("avg_grade")),
+    )
+
+
+def course_average_grade(spark: SparkSession, base_dir: str) -> DataFrame:
+    return course_average_grade_of(load(spark, base_dir, "exam_scores"))
+
+
 def best_course_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     return best_course_scores_of(load(spark, base_dir, "exam_scores"))
 
@@ -71,3 +93,7 @@ WEIGHTED_EXAM_AVERAGE_SQL = """
 SELECT student, CASE WHEN sum(weight) = 0 THEN NULL ELSE sum(grade * weight)::DOUBLE / sum(weight) END AS weighted_avg
 FROM exam_scores WHERE grade IS NOT NULL AND weight IS NOT NULL GROUP BY student
 """
+
+COURSE_AVERAGE_GRADE_SQL = """
+SELECT course, count(*) AS graded_attempts, avg(grade) AS avg_grade FROM exam_scores WHERE grade IS NOT NULL GROUP BY course
+"""

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from weir.session import ensure_utc
+
 S, L, I = T.StringType(), T.LongType(), T.IntegerType()
 
 
@@ -50,7 +52,12 @@ def table_path(base_dir: str, name: str) -> str:
 
 
 def load(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one raw table from ``base_dir`` with its explicit schema."""
+    """Read one raw table from ``base_dir`` with its explicit schema.
+
+    Times in these tables are UTC, and parsing or truncating them follows the session time zone,
+    so the session is set to UTC.
+    """
+    ensure_utc(spark)
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
