@@ -55,12 +55,14 @@ def first_reaching(rows: DataFrame, value: str, order: str, thresholds: DataFram
     """For each threshold ``T``: the smallest ``order`` among rows with ``value >= T`` (NULL if none).
 
     Over event times in arrival order this is the row at which the high-water mark first reaches
-    ``T``, i.e. when a watermark fires a window or a timer. Rows and thresholds are merged and
-    scanned in descending ``value`` with a running minimum, in blocks.
+    ``T``, i.e. when a watermark fires a window or a timer. Only the earliest arrival of each
+    distinct ``value`` matters, so rows are first reduced to one per value (a partial
+    aggregation); those and the thresholds are then scanned in descending ``value`` with a
+    running minimum, in blocks.
     """
+    firsts = rows.groupBy(F.col(value).cast("bigint").alias("__v")).agg(F.min(F.col(order).cast("bigint")).alias("__o"))
     pts = thresholds.select(F.col(threshold).cast("bigint").alias("__v"), F.lit(None).cast("bigint").alias("__o"), F.lit(True).alias("__q"))
-    rws = rows.select(F.col(value).cast("bigint").alias("__v"), F.col(order).cast("bigint").alias("__o"), F.lit(False).alias("__q"))
-    merged = rws.unionByName(pts).withColumn("__neg", -F.col("__v"))
+    merged = firsts.withColumn("__q", F.lit(False)).unionByName(pts).withColumn("__neg", -F.col("__v"))
     scanned = running(merged, [], "__neg", {"__first": ("min", F.col("__o"))}, inclusive=True)
     return scanned.where("__q").select(F.col("__v").alias(threshold), F.col("__first").alias(out))
 
@@ -148,21 +150,24 @@ def as_of_latest(
     """Adds ``out``: ``payload`` of the event with the greatest ``(event_time, event_order)`` among
     events with ``event_time <= fact_time`` (an as-of join; NULL when there is none).
 
-    Facts and events are merged on one time axis and scanned with a running maximum of
-    ``(time, order, payload)`` structs, in blocks of time, so neither side needs to fit in memory.
+    The answer depends only on the fact's time, so the distinct fact times (a partial
+    aggregation) are merged with the events on one time axis and scanned with a running maximum of
+    ``(time, order, payload)`` structs, in blocks of time. The resulting time-to-payload table is
+    joined back to the facts: broadcast when its size is under the checked bound, so the facts are
+    not shuffled at all, otherwise a shuffle join.
     """
+    from weir.operators.joins import checked_broadcast
+
+    times = facts.select(F.col(fact_time).cast("bigint").alias("__t")).distinct().withColumn("__fact", F.lit(True))
     ev = events.select(
-        F.col(event_time).cast("bigint").alias("__t"),
+        F.col(event_time).cast("bigint").alias("__t"), F.lit(False).alias("__fact"),
         F.struct(F.col(event_time).cast("bigint").alias("t"), F.col(event_order).alias("o"), F.col(payload).alias("p")).alias("__ev"),
     )
-    fc = facts.withColumn("__t", F.col(fact_time).cast("bigint")).withColumn("__fact", F.lit(True))
-    ev = ev.withColumn("__fact", F.lit(False))
-    cols = [c for c in fc.columns if c not in ("__t", "__fact")]
-    ev_full = ev.select(*[F.lit(None).cast(fc.schema[c].dataType).alias(c) for c in cols], "__t", "__fact", "__ev")
-    fc_full = fc.select(*cols, "__t", "__fact", F.lit(None).cast(ev.schema["__ev"].dataType).alias("__ev"))
-    merged = fc_full.unionByName(ev_full)
+    merged = times.withColumn("__ev", F.lit(None).cast(ev.schema["__ev"].dataType)).unionByName(ev)
     scanned = running(merged, [], "__t", {"__latest": ("max", F.col("__ev"))}, inclusive=True)
-    return scanned.where("__fact").select(*cols, F.col("__latest")["p"].alias(out))
+    per_time = scanned.where("__fact").select(F.col("__t").alias("__asof_t"), F.col("__latest")["p"].alias(out))
+    joined = facts.join(checked_broadcast(per_time), F.col(fact_time).cast("bigint") == F.col("__asof_t"), "left")
+    return joined.drop("__asof_t")
 
 
 def joint_watermark_lateness(

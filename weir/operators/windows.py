@@ -50,25 +50,31 @@ def window_aggregate(
     ).drop("__ws")
 
 
-def sessions(df: DataFrame, key: str, ts: str, gap: Column, aggs: Sequence[Column]) -> DataFrame:
+def sessions(df: DataFrame, key: str, ts: str, gap: Column, value: str = "vc") -> DataFrame:
     """Activity sessions per ``key``: each row covers ``[ts, ts + gap)``; overlapping rows merge.
 
     A row starts a new session when its ``ts`` is at or after the end of every earlier row of the
     key (rows with equal ``ts`` stay together). With a fixed gap this is "a new session after
-    ``gap`` seconds without rows"; ``gap`` may also differ per row. Output: ``session_start``,
-    ``session_end`` (the largest ``ts + gap``) and ``aggs`` per session. Arrival order is
-    irrelevant; rows are ordered by ``ts`` in blocks.
+    ``gap`` seconds without rows"; ``gap`` may also differ per row. Output per session:
+    ``session_start``, ``session_end`` (the largest ``ts + gap``), ``row_count`` and
+    ``<value>_sum`` (NULL when all values are NULL). Arrival order is irrelevant.
+
+    Rows are first reduced to one per ``(key, ts)`` (a partial aggregation), so the ordered scans
+    in blocks of ``ts`` see each instant once, however many rows share it.
     """
-    staged = with_blocks(df.withColumn("__end", F.col(ts) + gap), ts)
-    with_prev = running(staged, [key], ts, {"__prev_end": ("max", F.col("__end"))}, inclusive=False)
-    starts = with_prev.withColumn(
-        "__start_flag", F.col("__prev_end").isNull() | (F.col(ts) >= F.col("__prev_end"))
+    per_instant = df.groupBy(key, ts).agg(
+        F.max(F.col(ts) + gap).alias("__end"), F.count(F.lit(1)).alias("__n"), F.sum(F.col(value).cast("long")).alias("__s")
     )
+    staged = with_blocks(per_instant, ts)
+    with_prev = running(staged, [key], ts, {"__prev_end": ("max", F.col("__end"))}, inclusive=False)
+    starts = with_prev.withColumn("__start_flag", F.col("__prev_end").isNull() | (F.col(ts) >= F.col("__prev_end")))
     tagged = running(starts, [key], ts, {"__sess": ("max", F.when(F.col("__start_flag"), F.col(ts)))}, inclusive=True)
-    out = tagged.groupBy(key, "__sess").agg(F.max("__end").alias("__send"), *aggs)
+    out = tagged.groupBy(key, "__sess").agg(
+        F.max("__end").alias("__send"), F.sum("__n").alias("row_count"), F.sum("__s").alias(f"{value}_sum")
+    )
     return out.select(
         key, as_timestamp("__sess").alias("session_start"), as_timestamp("__send").alias("session_end"),
-        *[c for c in out.columns if c not in (key, "__sess", "__send")],
+        "row_count", f"{value}_sum",
     )
 
 

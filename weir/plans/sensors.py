@@ -253,7 +253,7 @@ def sensor_sliding_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def sensor_sessions(spark: SparkSession, base_dir: str, gap_seconds: int = 5) -> DataFrame:
     r = _readings(spark, base_dir)
-    out = sessions(r, "id", "ts", F.lit(gap_seconds), [F.count(F.lit(1)).alias("row_count"), _vc_sum()])
+    out = sessions(r, "id", "ts", F.lit(gap_seconds).cast("bigint"))
     return out.select("id", "session_start", "session_end", "row_count", "vc_sum")
 
 
@@ -265,7 +265,7 @@ def dynamic_gap(vc: str = "vc") -> F.Column:
 def sensor_dynamic_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sessions whose gap each reading supplies: a reading keeps its session open ``gap`` seconds."""
     r = _readings(spark, base_dir)
-    out = sessions(r, "id", "ts", dynamic_gap(), [F.count(F.lit(1)).alias("row_count"), _vc_sum()])
+    out = sessions(r, "id", "ts", dynamic_gap())
     return out.select("id", "session_start", "session_end", "row_count", "vc_sum")
 
 
