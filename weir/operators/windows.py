@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weir.operators.scan import BLOCK, running, with_blocks
+from weir.session import materialize
 
 
 def tumbling_start(ts: Column | str, size: int) -> Column:
@@ -65,7 +66,8 @@ def sessions(df: DataFrame, key: str, ts: str, gap: Column, value: str = "vc") -
     per_instant = df.groupBy(key, ts).agg(
         F.max(F.col(ts) + gap).alias("__end"), F.count(F.lit(1)).alias("__n"), F.sum(F.col(value).cast("long")).alias("__s")
     )
-    staged = with_blocks(per_instant, ts)
+    # The reduced rows feed the block boundaries and both scans: written once, read four times.
+    staged = with_blocks(materialize(per_instant), ts)
     with_prev = running(staged, [key], ts, {"__prev_end": ("max", F.col("__end"))}, inclusive=False)
     starts = with_prev.withColumn("__start_flag", F.col("__prev_end").isNull() | (F.col(ts) >= F.col("__prev_end")))
     tagged = running(starts, [key], ts, {"__sess": ("max", F.when(F.col("__start_flag"), F.col(ts)))}, inclusive=True)
