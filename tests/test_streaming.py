@@ -116,3 +116,27 @@ def test_interval_join_with_late_outputs_partitions_rows(spark, sf001):
     plain = clickstream.session_click_pay_interval_join(spark, sf001)
     joined = out.where("output = 'joined'").drop("output")
     assert joined.exceptAll(plain).count() == 0
+
+
+from weir.streaming.stateful import JumpAlerts, RunningSum, TopK, ValueWithTtl, start_keyed_fold
+
+FOLDS = [
+    (RunningSum(), sensors.SENSOR_RUNNING_SUM_SQL),
+    (JumpAlerts(10), sensors.WATER_LEVEL_JUMP_ALERTS_SQL),
+    (TopK(3), sensors.SENSOR_RUNNING_TOP3_SQL),
+    (ValueWithTtl(5, 10), sensors.SENSOR_LAST_VALUE_TTL_SQL),
+]
+
+
+@pytest.mark.parametrize("fold,sql", FOLDS, ids=[type(f).__name__ for f, _ in FOLDS])
+def test_keyed_fold_stream_equals_batch_across_batches_and_restart(spark, sf001, fold, sql):
+    parts = _parts(spark, sf001, "sensor_readings", 3, "seq")
+    run = tempfile.mkdtemp(prefix="run-")
+    src = os.path.join(run, "in")
+    os.makedirs(src)
+    _feed(src, parts[0], 0)
+    drain(start_keyed_fold(stream_folder(spark, src, "sensor_readings", 1), "id", "seq", fold, f"{run}/out", f"{run}/ck"))
+    _feed(src, parts[1], 1)
+    _feed(src, parts[2], 2)
+    drain(start_keyed_fold(stream_folder(spark, src, "sensor_readings", 1), "id", "seq", fold, f"{run}/out", f"{run}/ck"))
+    assert_same(spark.read.parquet(f"{run}/out"), sql, sf001)
