@@ -1,4 +1,4 @@
-"""Sensor jobs against reference SQL, plus hand-built examples with known answers."""
+"""Sensor jobs against SQL statements of the same results, plus hand-built examples with known answers."""
 
 import pytest
 from pyspark.sql import functions as F

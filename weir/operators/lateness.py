@@ -3,7 +3,7 @@
 A stream's watermark after a row is the largest event time seen so far minus a delay. A row whose
 window has already been closed by the watermark is *late*; stream engines drop such rows and
 report only a count. Here lateness is made explicit so that late rows can be routed, audited and
-counted exactly, and so that the batch result is the reference for the streaming one.
+counted exactly, and so that the batch result is the yardstick for the streaming one.
 
 All of it rests on one quantity per row: ``m``, the largest event time among rows that arrived
 before it (``weir.operators.scan.prior_max``), computed in blocks of arrival order so that no

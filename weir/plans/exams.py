@@ -74,7 +74,7 @@ def weighted_exam_average(spark: SparkSession, base_dir: str) -> DataFrame:
     return weighted_average_of(load(spark, base_dir, "exam_scores"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results as SQL (DuckDB), for tests
 
 BEST_COURSE_SCORES_SQL = """
 WITH b AS (SELECT student, course, max(grade) AS best FROM exam_scores WHERE grade IS NOT NULL GROUP BY student, course)

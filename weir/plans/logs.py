@@ -193,7 +193,7 @@ def top_provinces_by_variety(spark: SparkSession, base_dir: str) -> DataFrame:
     return provinces_by_variety(load(spark, base_dir, "produce_lines"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results as SQL (DuckDB), for tests
 
 _FLOW_SQL = r"""
 WITH s AS (SELECT string_split(regexp_replace(value, '[\r\t ]+$', ''), chr(9)) AS f FROM flow_log_lines),

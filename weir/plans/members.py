@@ -71,7 +71,7 @@ def average_age_by_group(spark: SparkSession, base_dir: str) -> DataFrame:
     return average_age(load(spark, base_dir, "member_profiles"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results as SQL (DuckDB), for tests
 
 HOBBY_COUNTS_SQL = """
 SELECT hobby, count(*) AS count FROM (

@@ -70,7 +70,7 @@ def promotion_days(spark: SparkSession, base_dir: str) -> DataFrame:
     return promotion_day_rows(load(spark, base_dir, "promotions"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results as SQL (DuckDB), for tests
 
 _DATE = "CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}') THEN try_strptime({c}, '%Y-%m-%d')::DATE END"
 

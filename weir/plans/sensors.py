@@ -341,7 +341,7 @@ def dynamic_threshold_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     return out.where(F.col("vc") > F.col("threshold")).select("seq", "id", "ts", "vc", "threshold")
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results as SQL (DuckDB), for tests
 
 _RUN = "OVER (PARTITION BY id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
 _PRIOR = "OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"

@@ -116,7 +116,7 @@ def text_lines_path(base_dir: str) -> str:
     return table_path(base_dir, "text_lines")
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results as SQL (DuckDB), for tests
 
 # Words of a line in SQL: strip trailing spaces, then split; '' gives [''] and only-spaces [].
 _WORDS_SQL = (
