@@ -71,7 +71,9 @@ def test_dedupe_stream_across_batches_and_restart(spark, sf001):
     for i, p in enumerate(parts):
         _feed(src, p, i)
         drain(jobs.start_redelivery_dedupe(stream_folder(spark, src, "sensor_readings", 1), f"{run}/out", f"{run}/ck"))
-    assert_same(spark.read.parquet(f"{run}/out"), sensors.REDELIVERY_DEDUPE_STREAM_SQL, sf001)
+    got = spark.read.parquet(f"{run}/out").select("id", "ts", "vc", "seq")
+    assert spark.read.parquet(f"{run}/out").select("batch_id").distinct().count() == 4
+    assert_same(got, sensors.REDELIVERY_DEDUPE_STREAM_SQL, sf001)
 
 
 def test_relay_stops_on_signal_and_resumes_exactly_once(spark, sf001):

@@ -8,13 +8,9 @@ all of it is processed (``availableNow``) and returns what the sink holds.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from weir.functions.text import words
 from weir.plans.clickstream import click_and_pay_sides
@@ -90,30 +86,32 @@ def session_click_pay_stream_join(spark: SparkSession, base_dir: str) -> DataFra
     return spark.read.parquet(f"{run}/out")
 
 
-def _first_arrival(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Emit the earliest-arriving row of a content the first time the content is seen."""
-    rows = pd.concat(list(batches), ignore_index=True)
-    if state.exists:
-        return
-    first = rows.loc[[rows["seq"].idxmin()]]
-    state.update((True,))
-    yield first[["id", "ts", "vc", "seq"]]
-
-
 def start_redelivery_dedupe(readings: DataFrame, out: str, checkpoint: str, processing_time: str | None = None) -> StreamingQuery:
     """Drop redelivered readings: keep the first arrival of each ``(id, ts, vc)`` content.
 
-    The set of seen contents is keyed state in the checkpoint, so after a restart no row is
-    emitted twice. Within a micro-batch the smallest ``seq`` wins.
+    A streaming aggregation keyed by content keeps ``min(seq)`` and ``max(seq)`` in Spark's state
+    store (checkpointed, so a restart continues it). In update mode every content touched by a
+    micro-batch comes out; the writer keeps only those whose first arrival lies in this batch,
+    i.e. whose ``min(seq)`` is above the largest ``seq`` of all earlier batches. That bound is
+    recorded per batch id in ``out/_progress``, so a replayed batch makes the same choice and
+    overwrites its own output folder. Requires ``seq`` to rise from one micro-batch to the next
+    (the stream is in arrival order).
     """
-    deduped = readings.groupBy("id", "ts", "vc").applyInPandasWithState(
-        _first_arrival,
-        outputStructType="id string, ts bigint, vc int, seq bigint",
-        stateStructType="seen boolean",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
-    writer = deduped.writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", out)
+    firsts = readings.groupBy("id", "ts", "vc").agg(F.min("seq").alias("seq"), F.max("seq").alias("__last"))
+    progress = f"{out}/_progress"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        earlier = spark.read.parquet(progress).where(F.col("batch_id") < batch_id).agg(F.max("max_seq")).collect()[0][0]
+        new = batch if earlier is None else batch.where(F.col("seq") > earlier)
+        new.select("id", "ts", "vc", "seq").write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        top = batch.agg(F.max("__last")).collect()[0][0]
+        top = top if earlier is None or (top is not None and top > earlier) else earlier
+        spark.createDataFrame([(top,)], "max_seq long").write.mode("overwrite").parquet(f"{progress}/batch_id={batch_id}")
+
+    # An empty record before the first batch, so the progress folder always exists.
+    readings.sparkSession.createDataFrame([], "max_seq long").write.mode("overwrite").parquet(f"{progress}/batch_id=-1")
+    writer = firsts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
     return _trigger(writer, processing_time).start()
 
 
