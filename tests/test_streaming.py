@@ -142,3 +142,21 @@ def test_keyed_fold_stream_equals_batch_across_batches_and_restart(spark, sf001,
     _feed(src, parts[2], 2)
     drain(start_keyed_fold(stream_folder(spark, src, "sensor_readings", 1), "id", "seq", fold, f"{run}/out", f"{run}/ck"))
     assert_same(spark.read.parquet(f"{run}/out"), sql, sf001)
+
+
+def test_lateness_routing_stream_equals_batch(spark, sf001):
+    parts = _parts(spark, sf001, "sensor_readings", 3, "seq")
+    run = tempfile.mkdtemp(prefix="run-")
+    src = os.path.join(run, "in")
+    os.makedirs(src)
+    _feed(src, parts[0], 0)
+    drain(jobs.start_lateness_routing(stream_folder(spark, src, "sensor_readings", 1), f"{run}/out", f"{run}/ck"))
+    _feed(src, parts[1], 1)
+    _feed(src, parts[2], 2)
+    drain(jobs.start_lateness_routing(stream_folder(spark, src, "sensor_readings", 1), f"{run}/out", f"{run}/ck"))
+    routed = spark.read.parquet(f"{run}/out")
+    assert routed.select("batch_id").distinct().count() == 3
+    late = routed.where("status = 'rejected'").select("seq", "id", "ts", "vc", "window_start")
+    assert_same(late, sensors.SENSOR_LATE_ROWS_SQL, sf001)
+    audit = routed.select("seq", "ts", (F.col("m") * 1000 - 3001).alias("watermark_ms"))
+    assert_same(audit, "SELECT seq, ts, watermark_ms FROM (" + sensors.SENSOR_WATERMARK_AUDIT_SQL + ")", sf001)

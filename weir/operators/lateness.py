@@ -33,14 +33,18 @@ def watermark_audit(df: DataFrame, ts: str = "ts", order: str = "seq", delay_sec
 
 
 def classify_lateness(
-    df: DataFrame, ts: str = "ts", order: str = "seq", size: int = 10, delay_seconds: int = 3, lateness_seconds: int = 2
+    df: DataFrame, ts: str = "ts", order: str = "seq", size: int = 10, delay_seconds: int = 3, lateness_seconds: int = 2,
+    carried_max: int | None = None,
 ) -> DataFrame:
     """Adds ``window_start`` (epoch seconds), ``m`` and ``status`` for tumbling windows of ``size``.
 
     With ``end`` the row's window end: on time if it is the first row or ``m < end + delay``;
-    late but accepted if ``m < end + delay + lateness``; rejected otherwise.
+    late but accepted if ``m < end + delay + lateness``; rejected otherwise. ``carried_max`` is the
+    largest event time of rows that arrived before ``df`` (for one micro-batch of a stream).
     """
     with_m = prior_max(df, ts, order, out="m")
+    if carried_max is not None:
+        with_m = with_m.withColumn("m", F.greatest(F.col("m"), F.lit(carried_max).cast("bigint")))
     ws = tumbling_start(ts, size)
     end = ws + size
     status = (

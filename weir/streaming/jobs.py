@@ -245,3 +245,38 @@ def start_sql_over_stream(
 
     writer = result.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(write)
     return _trigger(writer, processing_time).start()
+
+
+# ---------------------------------------------------------------- late rows as data
+
+def start_lateness_routing(
+    readings: DataFrame, out: str, checkpoint: str, size: int = 10, delay_seconds: int = 3, lateness_seconds: int = 2,
+    processing_time: str | None = None,
+) -> StreamingQuery:
+    """Classify every reading as on time, late but accepted, or rejected, as it arrives.
+
+    Each micro-batch is classified with the blocked high-water-mark scan, seeded with the largest
+    event time of all earlier batches; that carried maximum is recorded per batch id in
+    ``out/_progress``, so a replayed batch classifies its rows the same way. Rows are written to
+    ``out/batch_id=<id>/status=<class>``: the rejected ones form the late side output. Requires the
+    order column to rise from one micro-batch to the next.
+    """
+    from weir.operators.lateness import classify_lateness
+    from weir.operators.windows import as_timestamp
+
+    progress = f"{out}/_progress"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        earlier = spark.read.parquet(progress).where(F.col("batch_id") < batch_id).agg(F.max("max_ts")).collect()[0][0]
+        c = classify_lateness(batch, "ts", "seq", size, delay_seconds, lateness_seconds, carried_max=earlier)
+        rows = c.select("seq", "id", "ts", "vc", as_timestamp("__ws").alias("window_start"), "m", "status")
+        rows.write.mode("overwrite").partitionBy("status").parquet(f"{out}/batch_id={batch_id}")
+        top = batch.agg(F.max("ts")).collect()[0][0]
+        known = [x for x in (earlier, top) if x is not None]
+        carried = max(known) if known else None
+        spark.createDataFrame([(carried,)], "max_ts long").write.mode("overwrite").parquet(f"{progress}/batch_id={batch_id}")
+
+    readings.sparkSession.createDataFrame([], "max_ts long").write.mode("overwrite").parquet(f"{progress}/batch_id=-1")
+    writer = readings.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    return _trigger(writer, processing_time).start()
