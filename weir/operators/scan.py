@@ -28,6 +28,9 @@ from pyspark.sql import functions as F
 from weir.session import default_parallelism
 
 BLOCK = "_blk"
+# Target rows per block, and the most blocks one scan uses (the quantile sketch grows with it).
+ROWS_PER_BLOCK = 2_000_000
+MAX_BLOCKS = 100_000
 
 _AGG: dict[str, Callable[[Column], Column]] = {
     "sum": F.sum,
@@ -44,26 +47,37 @@ _MERGE: dict[str, Callable[[Column], Column]] = {
 }
 
 
-def block_bounds(df: DataFrame, order: str, n_blocks: int) -> list[float]:
-    """Approximate ``1/n .. (n-1)/n`` quantiles of ``order``: the inner block boundaries."""
-    if n_blocks <= 1:
-        return []
+def block_bounds(df: DataFrame, order: str, n_blocks: int) -> tuple[int, list[float]]:
+    """Row count and approximate ``1/n .. (n-1)/n`` quantiles of ``order`` (the inner block
+    boundaries), from one aggregation pass."""
     probs = [i / n_blocks for i in range(1, n_blocks)]
-    quantiles = df.approxQuantile(order, probs, 1.0 / (4 * n_blocks))
-    return sorted({float(q) for q in quantiles if q is not None and not math.isnan(q)})
+    aggs = [F.count(F.lit(1)).alias("rows")]
+    if probs:
+        aggs.append(F.percentile_approx(F.col(order), probs, 4 * n_blocks).alias("q"))
+    row = df.agg(*aggs).collect()[0]
+    quantiles = row["q"] if probs and row["q"] is not None else []
+    return row["rows"], sorted({float(q) for q in quantiles if q is not None and not math.isnan(float(q))})
 
 
 def with_blocks(df: DataFrame, order: str, n_blocks: int | None = None, bounds: Sequence[float] | None = None) -> DataFrame:
     """Add ``_blk``: the number of the contiguous ``order`` range the row falls in.
 
     Blocks hold about equal row counts, rows with equal ``order`` share a block, and a larger
-    ``order`` never has a smaller block number. The default block count is the session's shuffle
-    partition count. The boundaries come from one pass over the ``order`` column.
+    ``order`` never has a smaller block number. By default there are as many blocks as shuffle
+    partitions, or more when that would leave over ``ROWS_PER_BLOCK`` rows per block (at most
+    ``MAX_BLOCKS``); the boundaries and the row count come from the same aggregation pass, and a
+    second, finer pass runs only when more blocks are needed.
     """
     if BLOCK in df.columns:
         return df
-    n = n_blocks or default_parallelism(df.sparkSession)
-    splits = list(bounds) if bounds is not None else block_bounds(df, order, n)
+    if bounds is not None:
+        splits = list(bounds)
+    else:
+        first = n_blocks or default_parallelism(df.sparkSession)
+        rows, splits = block_bounds(df, order, first)
+        wanted = min(MAX_BLOCKS, math.ceil(rows / ROWS_PER_BLOCK))
+        if n_blocks is None and wanted > first:
+            rows, splits = block_bounds(df, order, wanted)
     if not splits:
         return df.withColumn(BLOCK, F.lit(0))
     from pyspark.ml.feature import Bucketizer
