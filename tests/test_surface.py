@@ -183,3 +183,13 @@ def test_sql_over_stream_into_named_table(spark, sf001):
     sql = sensors.LEVEL_TOTALS_VIEW_SQL.format(view="readings_stream_view")
     drain(jobs.start_sql_over_stream(jobs.stream_table(spark, sf001, "sensor_readings"), "readings_stream_view", sql, "weir_stream_level_totals", f"{run}/ck", f"{run}/table"))
     assert_same(spark.table("weir_stream_level_totals"), sensors.SENSOR_LEVEL_TOTALS_SQL, sf001)
+
+
+def test_command_line_lists_and_runs_jobs(spark, sf001, capsys):
+    from weir.cli import jobs, main
+
+    assert {"covered_days", "word_count", "sensor_running_sum", "running_word_count"} <= set(jobs())
+    main(["list"])
+    assert "covered_days" in capsys.readouterr().out
+    main(["run", "hobby_counts", sf001, "--show", "2"])
+    assert "hobby" in capsys.readouterr().out
