@@ -24,7 +24,8 @@ def jobs() -> dict[str, Callable]:
                 continue
             params = list(inspect.signature(fn).parameters)
             if params[:2] == ["spark", "base_dir"]:
-                found[name] = fn
+                # A job named like its transform carries a "_job" suffix in the code.
+                found[name.removesuffix("_job")] = fn
     return dict(sorted(found.items()))
 
 
