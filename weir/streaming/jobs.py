@@ -8,7 +8,7 @@ all of it is processed (``availableNow``) and returns what the sink holds.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -103,9 +103,12 @@ def start_redelivery_dedupe(readings: DataFrame, out: str, checkpoint: str, proc
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         earlier = spark.read.parquet(progress).where(F.col("batch_id") < batch_id).agg(F.max("max_seq")).collect()[0][0]
-        new = batch if earlier is None else batch.where(F.col("seq") > earlier)
+        # The batch's largest seq is observed during the write: one pass over the batch.
+        seen = Observation(f"dedupe_{batch_id}")
+        observed = batch.observe(seen, F.max("__last").alias("top"))
+        new = observed if earlier is None else observed.where(F.col("seq") > earlier)
         new.select("id", "ts", "vc", "seq").write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
-        top = batch.agg(F.max("__last")).collect()[0][0]
+        top = seen.get.get("top")
         top = top if earlier is None or (top is not None and top > earlier) else earlier
         spark.createDataFrame([(top,)], "max_seq long").write.mode("overwrite").parquet(f"{progress}/batch_id={batch_id}")
 
@@ -270,9 +273,12 @@ def start_lateness_routing(
         spark = batch.sparkSession
         earlier = spark.read.parquet(progress).where(F.col("batch_id") < batch_id).agg(F.max("max_ts")).collect()[0][0]
         c = classify_lateness(batch, "ts", "seq", size, delay_seconds, lateness_seconds, carried_max=earlier)
-        rows = c.select("seq", "id", "ts", "vc", as_timestamp("__ws").alias("window_start"), "m", "status")
+        seen = Observation(f"lateness_{batch_id}")
+        rows = c.observe(seen, F.max("ts").alias("top")).select(
+            "seq", "id", "ts", "vc", as_timestamp("__ws").alias("window_start"), "m", "status"
+        )
         rows.write.mode("overwrite").partitionBy("status").parquet(f"{out}/batch_id={batch_id}")
-        top = batch.agg(F.max("ts")).collect()[0][0]
+        top = seen.get.get("top")
         known = [x for x in (earlier, top) if x is not None]
         carried = max(known) if known else None
         spark.createDataFrame([(carried,)], "max_ts long").write.mode("overwrite").parquet(f"{progress}/batch_id={batch_id}")
