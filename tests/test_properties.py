@@ -1,7 +1,6 @@
 """Random small streams: blocked Spark operators against straightforward sequential simulations,
 and laws that must hold whatever the data (rows partitioned, counts conserved)."""
 
-import random
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st

@@ -1,4 +1,3 @@
-from pyspark.sql import functions as F
 
 from weir.functions.text import words
 from weir.plans import text

@@ -65,8 +65,9 @@ def top_n_with_ties(df: DataFrame, value: str, n: int, rank_col: str = "rank") -
     """Rows whose ``value`` is at least the n-th largest; ties at the cutoff are all kept.
 
     The cutoff comes from a distributed top-n (``orderBy().limit(n)``), then the table is
-    filtered by it; ``rank`` is 1 + the number of rows with a larger value, computed by joining
-    the (at most a few more than n) kept rows against themselves.
+    filtered by it. ``rank`` is 1 + the number of rows with a larger value: at most ``n`` distinct
+    values reach the cutoff, so ranks are computed on that small table and broadcast back, even
+    when very many rows tie at the cutoff.
     """
     cutoff = df.select(value).orderBy(F.col(value).desc()).limit(n).agg(F.min(value).alias("__cut"))
     kept = df.join(F.broadcast(cutoff), F.col(value) >= F.col("__cut")).drop("__cut")
