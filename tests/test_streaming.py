@@ -160,3 +160,32 @@ def test_lateness_routing_stream_equals_batch(spark, sf001):
     assert_same(late, sensors.SENSOR_LATE_ROWS_SQL, sf001)
     audit = routed.select("seq", "ts", (F.col("m") * 1000 - 3001).alias("watermark_ms"))
     assert_same(audit, "SELECT seq, ts, watermark_ms FROM (" + sensors.SENSOR_WATERMARK_AUDIT_SQL + ")", sf001)
+
+
+def test_click_pay_stream_join_across_batches_and_restart(spark, sf001):
+    parts = _parts(spark, sf001, "user_actions", 3, "page_id")
+    run = tempfile.mkdtemp(prefix="run-")
+    src = os.path.join(run, "in")
+    os.makedirs(src)
+    for i, p in enumerate(parts):
+        _feed(src, p, i)
+        drain(jobs.start_click_pay_join(stream_folder(spark, src, "user_actions", 1), f"{run}/out", f"{run}/ck"))
+    assert_same(spark.read.parquet(f"{run}/out"), clickstream.SESSION_CLICK_PAY_STREAM_JOIN_SQL, sf001)
+
+
+def test_windowed_word_counts_merge_into_db_across_batches(spark, sf001):
+    from weir.plans import databases
+
+    url, props = databases.connection(spark)
+    table = databases.fresh_table("WORDS_T")
+    parts = _parts(spark, sf001, "text_lines", 3, "line_no")
+    run = tempfile.mkdtemp(prefix="run-")
+    src = os.path.join(run, "in")
+    os.makedirs(src)
+    for i, p in enumerate(parts):
+        _feed(src, p, i)
+        drain(databases.start_windowed_word_count_to_db(stream_folder(spark, src, "text_lines", 1), url, table, f"{run}/ck", props))
+    from weir.sources.jdbc import read_jdbc
+
+    got = read_jdbc(spark, url, table, props).select("window_start", "window_end", "word", "count")
+    assert_same(got, databases.WINDOWED_WORD_COUNT_TO_DB_SQL, sf001)
