@@ -207,3 +207,45 @@ def test_more_blocks_when_rows_per_block_is_exceeded(spark, sf001, monkeypatch):
     assert blocked.select(scan.BLOCK).distinct().count() > 20
     finer = running(df, ["id"], "seq", spec)
     assert base.exceptAll(finer).count() == 0 and finer.exceptAll(base).count() == 0
+
+
+@st.composite
+def two_streams(draw):
+    """Made-up click and payment events: (event second, arrival second), arrivals may tie."""
+    def side():
+        n = draw(st.integers(min_value=0, max_value=25))
+        return [(draw(st.integers(0, 100)), draw(st.integers(0, 60))) for _ in range(n)]
+    return side(), side()
+
+
+@settings(**SETTINGS)
+@given(sides=two_streams(), delay=st.integers(min_value=0, max_value=10))
+def test_joint_watermark_lateness_matches_simulation(spark, sides, delay):
+    left_rows, right_rows = sides
+    schema = "t long, a long, i int"
+    left = spark.createDataFrame([(t, a, i) for i, (t, a) in enumerate(left_rows)], schema)
+    right = spark.createDataFrame([(t, a, i) for i, (t, a) in enumerate(right_rows)], schema)
+    lt, rt = lateness.joint_watermark_lateness(left, right, "t", "t", "a", delay)
+
+    def expected(rows, own_index):
+        out = {}
+        for i, (t, a) in enumerate(rows):
+            lm = max((x for x, y in left_rows if y < a), default=None)
+            rm = max((x for x, y in right_rows if y < a), default=None)
+            out[i] = lm is not None and rm is not None and t < min(lm, rm) - delay
+        return out
+
+    assert {r.i: r.late for r in lt.collect()} == expected(left_rows, 0)
+    assert {r.i: r.late for r in rt.collect()} == expected(right_rows, 1)
+
+
+def test_rows_per_shard_counts_match_simulation(spark, sf001):
+    from weir.plans import sensors
+
+    got = sensors.rows_per_shard(spark, sf001).collect()
+    by_shard = {}
+    for r in sorted(got, key=lambda r: r.seq):
+        by_shard.setdefault(r.shard, []).append(r.rows_seen)
+    for counts in by_shard.values():
+        assert counts == list(range(1, len(counts) + 1))
+    assert sum(len(c) for c in by_shard.values()) == spark.read.parquet(f"{sf001}/sensor_readings.parquet").count()
