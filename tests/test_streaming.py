@@ -84,7 +84,7 @@ def test_relay_stops_on_signal_and_resumes_exactly_once(spark, sf001):
     _feed(src, parts[0], 0)
     q = jobs.start_relay(stream_folder(spark, src, "sensor_readings"), f"{run}/out", f"{run}/ck", processing_time="1 second")
     open(os.path.join(run, "stop"), "w").close()
-    run_until_signal(q, os.path.join(run, "stop"), poll_seconds=0.2, timeout_seconds=120)
+    run_until_signal(spark, q, os.path.join(run, "stop"), poll_seconds=0.2, timeout_seconds=120)
     _feed(src, parts[1], 1)
     _feed(src, parts[2], 2)
     drain(jobs.start_relay(stream_folder(spark, src, "sensor_readings"), f"{run}/out", f"{run}/ck"))
