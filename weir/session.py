@@ -48,14 +48,18 @@ def work_root(spark: SparkSession) -> str:
     On a local master with no folder configured, a fresh local folder is created and registered;
     on a cluster the setting is required, since a machine-local folder is not visible to executors.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if root:
+        if not sc.getCheckpointDir():
+            # Named in the session only: register it so that checkpoint() can write there.
+            sc.setCheckpointDir(root)
         return root.rstrip("/")
-    master = spark.sparkContext.master or ""
+    master = sc.master or ""
     if not master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
     root = tempfile.mkdtemp(prefix="weir-")
-    spark.sparkContext.setCheckpointDir(root)
+    sc.setCheckpointDir(root)
     spark.conf.set("spark.checkpoint.dir", root)
     return root
 
