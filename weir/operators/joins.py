@@ -11,14 +11,21 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
-def checked_broadcast(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def broadcast_bound(spark) -> int:
+    """The row bound for broadcasts: session setting ``weir.broadcast.maxRows``, else the default."""
+    value = spark.conf.get("weir.broadcast.maxRows", None)
+    return int(value) if value else DEFAULT_BROADCAST_ROWS
+
+
+def checked_broadcast(dim: DataFrame, max_rows: int | None = None) -> DataFrame:
     """``broadcast(dim)`` when ``dim`` has at most ``max_rows`` rows, else ``dim`` unchanged.
 
-    The count is one cheap job over the (usually narrow) lookup side. Above the bound the join is
-    left to the planner: a shuffle join, which adaptive execution may still turn into a broadcast
-    from the measured size.
+    The count is one cheap job over the (usually narrow) lookup side, stopping after
+    ``max_rows + 1`` rows. Above the bound the join is left to the planner: a shuffle join, which
+    adaptive execution may still turn into a broadcast from the measured size.
     """
-    return F.broadcast(dim) if dim.limit(max_rows + 1).count() <= max_rows else dim
+    bound = max_rows if max_rows is not None else broadcast_bound(dim.sparkSession)
+    return F.broadcast(dim) if dim.limit(bound + 1).count() <= bound else dim
 
 
 def lookup_join(
@@ -26,7 +33,7 @@ def lookup_join(
     dim: DataFrame,
     on: str | Sequence[str] | Column,
     how: str = "left",
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    max_broadcast_rows: int | None = None,
 ) -> DataFrame:
     """Join ``fact`` to a lookup table; a miss gives NULLs with ``how='left'``.
 
