@@ -37,8 +37,10 @@ def ratio_half_up(num: Column | str, den: Column | str, digits: int) -> Column:
 
 def percent_text(part: Column | str, whole: Column | str) -> Column:
     """``part / whole * 100`` rounded half up to one decimal, written with exactly one decimal."""
-    tenths = int_div(F.lit(2000) * _col(part).cast("decimal(38,0)") + _col(whole), F.lit(2) * _col(whole)).cast("long")
-    return F.concat(int_div(tenths, F.lit(10)).cast("long").cast("string"), F.lit("."), F.pmod(tenths, F.lit(10)).cast("string"), F.lit("%"))
+    tenths = int_div(F.lit(2000) * _col(part).cast("decimal(38,0)") + _col(whole), F.lit(2) * _col(whole))
+    units = int_div(tenths, F.lit(10)).cast("string")
+    digit = F.pmod(tenths, F.lit(10).cast("decimal(38,0)")).cast("decimal(38,0)").cast("string")
+    return F.concat(units, F.lit("."), digit, F.lit("%"))
 
 
 def pad_repeat(c: Column | str, width: int = 8, pad: str = "0") -> Column:
