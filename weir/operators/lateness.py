@@ -188,7 +188,10 @@ def joint_watermark_lateness(
         right.select(F.col(arrival).cast("bigint").alias("__a"), F.lit(None).cast("bigint").alias("__l"), F.col(right_time).cast("bigint").alias("__r"))
     )
     prefix = running(axis, [], "__a", {"__lm": ("max", F.col("__l")), "__rm": ("max", F.col("__r"))}, inclusive=False)
-    marks = prefix.groupBy("__a").agg(F.max("__lm").alias("__lm"), F.max("__rm").alias("__rm"))
+    # One row per distinct arrival instant: broadcast when under the checked bound.
+    from weir.operators.joins import checked_broadcast
+
+    marks = checked_broadcast(prefix.groupBy("__a").agg(F.max("__lm").alias("__lm"), F.max("__rm").alias("__rm")))
     joint = F.when(F.col("__lm").isNotNull() & F.col("__rm").isNotNull(), F.least("__lm", "__rm") - delay_seconds)
 
     def tag(side: DataFrame, time_col: str) -> DataFrame:
