@@ -103,7 +103,10 @@ def windows_with_lateness(
         F.count(F.lit(1)).alias("__n0"), F.sum(vc).alias("__s0")
     ))
     reach = on_time.select((F.col("__ws") + size + delay_seconds).alias("__t")).distinct()
-    fired_at = first_reaching(c, ts, order, reach, "__t", "__fired")
+    from weir.operators.joins import checked_broadcast
+
+    # One row per distinct window end: broadcast when under the checked bound.
+    fired_at = checked_broadcast(first_reaching(c, ts, order, reach, "__t", "__fired"))
     first = on_time.join(fired_at, (F.col("__ws") + size + delay_seconds) == F.col("__t"), "left").select(
         key, "__ws", F.lit(1).alias("fire_no"), F.col("__fired").alias(f"fired_{order}"),
         F.col("__n0").alias("row_count"), F.col("__s0").alias("vc_sum"),
