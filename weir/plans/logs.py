@@ -111,8 +111,14 @@ def traffic_sorted_by_total(spark: SparkSession, base_dir: str, out: str | None
     totals = phone_totals(load(spark, base_dir, "flow_log_lines"))
     ranked = sorted_positions(totals, [], ["total", "phone"]).select("position", "phone", "up", "down", "total")
     path = out or fresh_dir(spark, "traffic_sorted_by_total")
-    ranked.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    # Rows are range-partitioned and sorted, so the part files read in order give the sorted list.
+    write_lines(ranked.sortWithinPartitions("position"), path, sep="\t")
+    parts = F.split(F.col("value"), "\t")
+    return spark.read.text(path).select(
+        F.try_element_at(parts, F.lit(1)).cast("bigint").alias("position"), F.try_element_at(parts, F.lit(2)).alias("phone"),
+        F.try_element_at(parts, F.lit(3)).cast("bigint").alias("up"), F.try_element_at(parts, F.lit(4)).cast("bigint").alias("down"),
+        F.try_element_at(parts, F.lit(5)).cast("bigint").alias("total"),
+    )
 
 
 def traffic_by_phone_prefix(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
