@@ -189,3 +189,23 @@ def test_windowed_word_counts_merge_into_db_across_batches(spark, sf001):
 
     got = read_jdbc(spark, url, table, props).select("window_start", "window_end", "word", "count")
     assert_same(got, databases.WINDOWED_WORD_COUNT_TO_DB_SQL, sf001)
+
+
+def test_window_top_values_stream_reports_each_closed_window_once(spark, sf001):
+    run = tempfile.mkdtemp(prefix="run-")
+    src = os.path.join(run, "in")
+    load(spark, sf001, "sensor_readings").coalesce(1).write.parquet(src + "/a")
+    # A made-up reading far in the future closes every real window.
+    spark.createDataFrame([("zz", 4102444800, 0, 10**12)], "id string, ts long, vc int, seq long").coalesce(1).write.parquet(src + "/b")
+    drain(jobs.start_window_top_values(stream_folder(spark, src + "/*", "sensor_readings", 1), f"{run}/out", f"{run}/ck"))
+    got = spark.read.parquet(f"{run}/out")
+    assert got.groupBy("window_start", "rank").count().where("count > 1").count() == 0
+    # In the first micro-batch nothing is behind the watermark, so every reading counts.
+    all_counted = """
+    WITH w AS (SELECT vc, unnest([ts - ts % 5 - 5, ts - ts % 5]) AS ws FROM sensor_readings WHERE vc IS NOT NULL),
+    k AS (SELECT ws, vc, count(*) AS row_count FROM w GROUP BY ws, vc)
+    SELECT to_timestamp(ws) AT TIME ZONE 'UTC' AS window_start, to_timestamp(ws + 10) AT TIME ZONE 'UTC' AS window_end,
+           rank::INTEGER AS rank, vc, row_count
+    FROM (SELECT *, row_number() OVER (PARTITION BY ws ORDER BY row_count DESC, vc) AS rank FROM k) WHERE rank <= 2
+    """
+    assert_same(got.select("window_start", "window_end", "rank", "vc", "row_count"), all_counted, sf001)

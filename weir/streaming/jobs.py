@@ -8,7 +8,7 @@ all of it is processed (``availableNow``) and returns what the sink holds.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -286,3 +286,26 @@ def start_lateness_routing(
     readings.sparkSession.createDataFrame([], "max_ts long").write.mode("overwrite").parquet(f"{progress}/batch_id=-1")
     writer = readings.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     return _trigger(writer, processing_time).start()
+
+
+def start_window_top_values(
+    readings: DataFrame, out: str, checkpoint: str, size: str = "10 seconds", slide: str = "5 seconds",
+    delay: str = "3 seconds", n: int = 2, processing_time: str | None = None,
+) -> StreamingQuery:
+    """The ``n`` most frequent levels per sliding event-time window, reported once per window.
+
+    Counts per (window, level) are kept in state and released in append mode when the watermark
+    closes the window, so all counts of a window arrive in the same micro-batch; the ranking
+    (count descending, then level) is computed there and written under the batch id.
+    """
+    timed = readings.where(F.col("vc").isNotNull()).withColumn("event_time", F.timestamp_seconds("ts")).withWatermark("event_time", delay)
+    counts = timed.groupBy(F.window("event_time", size, slide).alias("w"), "vc").agg(F.count(F.lit(1)).alias("row_count"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rank = F.row_number().over(Window.partitionBy("w").orderBy(F.col("row_count").desc(), F.col("vc").asc()))
+        ranked = batch.withColumn("rank", rank.cast("int")).where(F.col("rank") <= n)
+        ranked.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "rank", "vc", "row_count") \
+            .write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+
+    writer = counts.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(write)
+    return _trigger(writer, processing_time).start()
