@@ -47,7 +47,9 @@ def test_lookups_are_map_side_when_small(spark, sf001):
 
 def test_running_scans_partition_by_key_and_block(spark, sf001):
     plan = plan_of(sensors.sensor_running_sum(spark, sf001))
-    assert "hashpartitioning(id#" in plan and "_blk#" in plan.split("hashpartitioning(id#", 1)[1].split(")", 1)[0]
+    marker = "hashpartitioning(__kv_id#"
+    assert marker in plan and "_blk#" in plan.split(marker, 1)[1].split(")", 1)[0]
+
 
 
 def test_aggregations_are_partial_before_the_shuffle(spark, sf001):

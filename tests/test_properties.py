@@ -249,3 +249,13 @@ def test_rows_per_shard_counts_match_simulation(spark, sf001):
     for counts in by_shard.values():
         assert counts == list(range(1, len(counts) + 1))
     assert sum(len(c) for c in by_shard.values()) == spark.read.parquet(f"{sf001}/sensor_readings.parquet").count()
+
+
+def test_running_keeps_null_keys_together_across_blocks(spark):
+    rows = [(None if i % 3 == 0 else "k", i, i) for i in range(1, 61)]
+    df = spark.createDataFrame(rows, "key string, seq long, v long")
+    got = {r.seq: r.s for r in running(df, ["key"], "seq", {"s": ("sum", F.col("v"))}, n_blocks=7).collect()}
+    totals = {}
+    for key, seq, v in rows:
+        totals[key] = totals.get(key, 0) + v
+        assert got[seq] == totals[key]

@@ -109,16 +109,26 @@ def running(
     """
     keep_blocks = BLOCK in df.columns
     blocked = with_blocks(df, order, n_blocks)
-    part = [*keys, BLOCK]
+    # Keys as non-NULL values plus NULL flags, so that rows with a NULL key form one group in the
+    # windows and still meet their carry-in in the (plain equality) join.
+    surrogate = {}
+    for k in keys:
+        dtype = blocked.schema[k].dataType.simpleString()
+        filler = F.lit(0).cast(dtype) if dtype in ("tinyint", "smallint", "int", "bigint", "float", "double") else F.lit("")
+        value = F.col(k) if dtype in ("tinyint", "smallint", "int", "bigint", "float", "double", "string") else F.col(k).cast("string")
+        surrogate[f"__kv_{k}"] = F.coalesce(value, filler)
+        surrogate[f"__kn_{k}"] = F.col(k).isNull()
+    skeys = list(surrogate)
+    part = [*skeys, BLOCK]
     names = list(aggs)
-    staged = blocked.withColumns({f"__in_{n}": aggs[n][1] for n in names})
+    staged = blocked.withColumns({**surrogate, **{f"__in_{n}": aggs[n][1] for n in names}})
 
     upper = Window.currentRow if inclusive else -1
     local_w = Window.partitionBy(*part).orderBy(order).rangeBetween(Window.unboundedPreceding, upper)
     local = staged.withColumns({f"__loc_{n}": _AGG[aggs[n][0]](F.col(f"__in_{n}")).over(local_w) for n in names})
 
     totals = staged.groupBy(*part).agg(*[_AGG[aggs[n][0]](F.col(f"__in_{n}")).alias(f"__tot_{n}") for n in names])
-    carry_w = (Window.partitionBy(*keys) if keys else Window).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    carry_w = (Window.partitionBy(*skeys) if skeys else Window).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     carry = totals.select(
         *part, *[_MERGE[aggs[n][0]](F.col(f"__tot_{n}")).over(carry_w).alias(f"__pre_{n}") for n in names]
     )
@@ -142,7 +152,7 @@ def running(
         else:
             out[n] = F.least(pre, loc)
     result = joined.withColumns(out)
-    drop = [c for n in names for c in (f"__in_{n}", f"__loc_{n}", f"__pre_{n}")]
+    drop = [c for n in names for c in (f"__in_{n}", f"__loc_{n}", f"__pre_{n}")] + skeys
     if not keep_blocks:
         drop.append(BLOCK)
     return result.drop(*drop)
