@@ -121,7 +121,11 @@ def running(
     skeys = list(surrogate)
     part = [*skeys, BLOCK]
     names = list(aggs)
-    staged = blocked.withColumns({**surrogate, **{f"__in_{n}": aggs[n][1] for n in names}})
+    # The original key columns are dropped (and restored at the end) so keys are shuffled once.
+    staged = blocked.withColumns({**surrogate, **{f"__in_{n}": aggs[n][1] for n in names}}).drop(*keys)
+    restore = {
+        k: F.when(F.col(f"__kn_{k}"), F.lit(None)).otherwise(F.col(f"__kv_{k}")).cast(blocked.schema[k].dataType) for k in keys
+    }
 
     upper = Window.currentRow if inclusive else -1
     local_w = Window.partitionBy(*part).orderBy(order).rangeBetween(Window.unboundedPreceding, upper)
@@ -151,11 +155,9 @@ def running(
             out[n] = F.greatest(pre, loc)
         else:
             out[n] = F.least(pre, loc)
-    result = joined.withColumns(out)
-    drop = [c for n in names for c in (f"__in_{n}", f"__loc_{n}", f"__pre_{n}")] + skeys
-    if not keep_blocks:
-        drop.append(BLOCK)
-    return result.drop(*drop)
+    result = joined.withColumns({**out, **restore})
+    columns = [c for c in blocked.columns if keep_blocks or c != BLOCK]
+    return result.select(*columns, *[n for n in names if n not in columns])
 
 
 def prior_max(df: DataFrame, value: str, order: str, out: str = "prior_max", n_blocks: int | None = None) -> DataFrame:
