@@ -8,8 +8,6 @@ order, and each merge touches only the pairs beside it.
 from __future__ import annotations
 
 import base64
-import struct
-from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
 from heapq import heappop, heappush
@@ -27,78 +25,99 @@ def read_ranks(content: str) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(str.split, content.splitlines())}
 
 
-def replay_merges(words: Sequence[bytes], ranks: dict[bytes, int]) -> list[list[int]]:
-    """Token ids of each word, with the merges applied to all ``words`` together.
+class Merges:
+    """The merges that a table of ranks implies: any two tokens whose bytes together are a token."""
+
+    def __init__(self, ranks: dict[bytes, int]) -> None:
+        self.ranks = ranks
+        #: ``left << 20 | right`` to the rank (= id) of the merged token.
+        self.pairs = {
+            ranks[token[:k]] << 20 | ranks[token[k:]]: rank
+            for token, rank in ranks.items() for k in range(1, len(token)) if token[:k] in ranks and token[k:] in ranks
+        }
+        self.bytes = np.array([ranks[b"%c" % b] for b in range(256)])
+        self.first = np.array([self.pairs.get(int(a) << 20 | int(b), -1) for a in self.bytes for b in self.bytes])
+
+
+def replay_merges(words: Sequence[bytes], merges: Merges) -> list[bytes]:
+    """Packed token ids of each word (none empty), with the merges applied to all ``words`` together.
 
     A merge can create a pair of lower rank than its own. The word it happened in then waits with
     its remaining pairs of the current rank until the lower one is done, so each word sees its
     merges in the same order as if it were alone.
     """
-    symbols = [b"%c" % byte for word in words for byte in word]
-    starts, ends = [], []
-    following, preceding, end_of = [-1] * len(symbols), [-1] * len(symbols), [0] * len(symbols)
-    at = 0
-    for word in words:
-        starts.append(at)
-        end = at + len(word)
-        ends.append(end)
-        for i in range(at, end):
-            following[i], preceding[i], end_of[i] = i + 1 if i + 1 < end else -1, i - 1 if i > at else -1, end
-        at = end
-
-    positions: dict[int, list[int]] = defaultdict(list)
-    waiting: list[int] = []
-
-    def note(i: int, j: int) -> int | None:
-        rank = ranks.get(symbols[i] + symbols[j])
-        if rank is not None:
-            if rank not in positions:
-                heappush(waiting, rank)
-            positions[rank].append(i)
-        return rank
-
-    for i, j in enumerate(following):
-        if j >= 0:
-            note(i, j)
+    if not words:
+        return []
+    flat = np.frombuffer(b"".join(words), np.uint8).astype(np.int64)
+    ends = np.cumsum([len(w) for w in words])
+    size, rank_of = len(flat), merges.pairs.get
+    links = np.arange(1, size + 1)
+    links[ends - 1] = -1
+    following = links.tolist()
+    links = np.arange(-1, size - 1)
+    links[ends[:-1]] = -1
+    preceding = links.tolist()
+    symbols = merges.bytes[flat].tolist()
+
+    # The inverted index: the positions of every pair that can merge, by rank.
+    first = merges.first[flat[:-1] << 8 | flat[1:]]
+    first[ends[:-1] - 1] = -1
+    at = np.nonzero(first >= 0)[0]
+    at = at[np.argsort(first[at], kind="stable")]
+    waiting, begins = np.unique(first[at], return_index=True)
+    places = at.tolist()
+    borders = [*begins.tolist(), len(places)]
+    waiting = waiting.tolist()  # sorted, which makes it a heap
+    positions = {rank: places[a:b] for rank, a, b in zip(waiting, borders, borders[1:])}
+
     while waiting:
         rank = heappop(waiting)
         held = -1  # symbols before this offset wait for a lower rank
         for i in sorted(positions.pop(rank)):
             j = following[i]
-            if j < 0 or not symbols[i] or ranks.get(symbols[i] + symbols[j]) != rank:
+            if j < 0 or rank_of(symbols[i] << 20 | symbols[j]) != rank:
                 continue  # changed by an earlier merge
             if i < held:
-                note(i, j)
-                continue
-            symbols[i] += symbols[j]
-            symbols[j] = b""
-            following[i] = after = following[j]
-            before = preceding[i]
-            new = []
-            if after >= 0:
-                preceding[after] = i
-                new.append(note(i, after))
-            if before >= 0:
-                new.append(note(before, i))
-            if any(r is not None and r <= rank for r in new):
-                held = end_of[i]
-    return [[ranks[s] for s in symbols[a:b] if s] for a, b in zip(starts, ends)]
+                new = [(rank, i)]
+            else:
+                symbols[i], symbols[j] = rank, -1
+                following[i] = after = following[j]
+                before = preceding[i]
+                new = []
+                if after >= 0:
+                    preceding[after] = i
+                    if (found := rank_of(rank << 20 | symbols[after])) is not None:
+                        new.append((found, i))
+                if before >= 0 and (found := rank_of(symbols[before] << 20 | rank)) is not None:
+                    new.append((found, before))
+            for found, place in new:
+                if found in positions:
+                    positions[found].append(place)
+                else:
+                    positions[found] = [place]
+                    heappush(waiting, found)
+                if found <= rank:
+                    held = max(held, int(ends[np.searchsorted(ends, i, side="right")]))
+    ids = np.array(symbols)
+    borders = [0, *(4 * np.cumsum(ids >= 0)[ends - 1]).tolist()]
+    packed = ids[ids >= 0].astype("<u4").tobytes()
+    return [packed[a:b] for a, b in zip(borders, borders[1:])]
 
 
 class Encoder:
     """Encodes batches of texts; one lives in each Python worker. Ids are packed, four bytes each."""
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
-        self.ranks = ranks
+        self.ranks, self.merges = ranks, Merges(ranks)
         self.of_match = Remembered(lambda match: self._replay([match])[0])
         self.of_piece = Remembered(lambda piece: b"".join(map(self.of_match.__getitem__, SPLIT.findall(" " + piece))))
 
     def _replay(self, matches: Sequence[str]) -> list[bytes]:
+        """Packed ids of each match; one that is a token as a whole needs no merges."""
         words = [m.encode() for m in matches]
         whole = [self.ranks.get(w) for w in words]
-        merged = iter(replay_merges([w for w, rank in zip(words, whole) if rank is None], self.ranks))
-        ids = [next(merged) if rank is None else [rank] for rank in whole]
-        return [struct.pack(f"<{len(x)}I", *x) for x in ids]
+        merged = iter(replay_merges([w for w, rank in zip(words, whole) if rank is None], self.merges))
+        return [next(merged) if rank is None else rank.to_bytes(4, "little") for rank in whole]
 
     def encode(self, texts: Sequence[str]) -> list[bytes]:
         """Packed ids of each text."""

@@ -7,6 +7,7 @@ over the whole text, and callers keep what they computed for a piece: words repe
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 from typing import Any
 
@@ -16,7 +17,7 @@ import regex
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPLIT = regex.compile(PATTERN)
 #: A space inside or at the end of a longer run of white space: there a match can cross the space.
-_CROSSING = regex.compile(r"\s (?:\s|\Z)")
+_CROSSING = re.compile(r" (?<=\s )(?:\s|\Z)")
 
 
 def pieces(text: str) -> tuple[list[str], list[str]]:
@@ -38,7 +39,7 @@ class Remembered(dict):
     however many texts a worker sees.
     """
 
-    def __init__(self, compute: Callable[[str], Any], most: int = 400_000, longest: int = 48) -> None:
+    def __init__(self, compute: Callable[[str], Any], most: int = 1_000_000, longest: int = 48) -> None:
         super().__init__()
         self.compute, self.most, self.longest = compute, most, longest
 

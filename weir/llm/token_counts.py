@@ -30,39 +30,51 @@ def byte_symbols() -> list[str]:
 
 
 class Vocabulary:
-    """Merge ranks and special tokens of a tokenizer file (JSON, byte-level BPE)."""
+    """Merges and special tokens of a tokenizer file (JSON, byte-level BPE).
+
+    Symbols are numbered. ``merges`` leads from a pair (``left << 20 | right``) to its rank, and
+    ``merged`` from a rank to the symbol that the pair becomes.
+    """
 
     def __init__(self, content: str) -> None:
         spec = json.loads(content)
-        merges = (m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"])
-        self.ranks = {(left, right): rank for rank, (left, right) in enumerate(merges)}
+        ids = spec["model"]["vocab"]
+        pairs = [m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"]]
+        self.merges = {ids[left] << 20 | ids[right]: rank for rank, (left, right) in enumerate(pairs)}
+        self.merged = [ids[left + right] for left, right in pairs]
+        self.bytes = [ids[symbol] for symbol in byte_symbols()]
         self.special = [t["content"] for t in spec.get("added_tokens", [])]
 
 
-def merged_length(symbols: list[str], ranks: dict[tuple[str, str], int]) -> int:
+def merged_length(symbols: list[int], vocabulary: Vocabulary) -> int:
     """Number of symbols left once no adjacent pair of ``symbols`` (changed in place) can merge."""
     size = count = len(symbols)
-    following, preceding = list(range(1, size + 1)), list(range(-1, size - 1))
-    rank_of = ranks.get
-    heap = [(rank, i) for i in range(size - 1) if (rank := rank_of((symbols[i], symbols[i + 1]))) is not None]
+    rank_of, merged = vocabulary.merges.get, vocabulary.merged
+    # Heap entries are ``rank << 32 | position``, so equal ranks come from left to right.
+    heap = [rank << 32 | i for i in range(size - 1) if (rank := rank_of(symbols[i] << 20 | symbols[i + 1])) is not None]
+    if not heap:
+        return count
     heapify(heap)
+    following, preceding = list(range(1, size + 1)), list(range(-1, size - 1))
+    symbols.append(-1)  # stands behind the last symbol and merges with nothing
     while heap:
-        rank, i = heappop(heap)
+        entry = heappop(heap)
+        rank, i = entry >> 32, entry & 0xFFFFFFFF
         j = following[i]
-        # An earlier merge may have consumed this symbol or changed the pair.
-        if j >= size or rank_of((symbols[i], symbols[j])) != rank:
+        # An earlier merge may have consumed this symbol (now -1) or changed the pair.
+        if rank_of(symbols[i] << 20 | symbols[j]) != rank:
             continue
-        symbols[i] += symbols[j]
-        symbols[j] = ""
+        symbols[i] = symbol = merged[rank]
+        symbols[j] = -1
         count -= 1
         following[i] = after = following[j]
         if after < size:
             preceding[after] = i
-            if (new := rank_of((symbols[i], symbols[after]))) is not None:
-                heappush(heap, (new, i))
+            if (new := rank_of(symbol << 20 | symbols[after])) is not None:
+                heappush(heap, new << 32 | i)
         before = preceding[i]
-        if before >= 0 and (new := rank_of((symbols[before], symbols[i]))) is not None:
-            heappush(heap, (new, before))
+        if before >= 0 and (new := rank_of(symbols[before] << 20 | symbol)) is not None:
+            heappush(heap, new << 32 | before)
     return count
 
 
@@ -70,13 +82,12 @@ class TokenCounter:
     """Counts the tokens of texts; one lives in each Python worker."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
-        self.ranks, self.special = vocabulary.ranks, vocabulary.special
-        self.symbols = byte_symbols()
+        self.vocabulary, self.special = vocabulary, vocabulary.special
         self.of_match = Remembered(self._match)
         self.of_piece = Remembered(lambda piece: sum(map(self.of_match.__getitem__, SPLIT.findall(" " + piece))))
 
     def _match(self, match: str) -> int:
-        return merged_length([self.symbols[b] for b in match.encode()], self.ranks)
+        return merged_length([*map(self.vocabulary.bytes.__getitem__, match.encode())], self.vocabulary)
 
     def count(self, text: str) -> int:
         """Tokens of ``text``; a special token written out in it counts as that one token."""
