@@ -22,33 +22,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weir.llm.components import Groups, connected_components
-from weir.llm.expressions import ascii_lower, text_or_empty, word_hashes
+from weir.llm.expressions import text_or_empty
+from weir.llm.hashed_words import MIX, hash_words, mixed
 from weir.session import materialize
 
 #: A run in more documents than this counts as frequent; more, if over FREQUENT_MOST runs would.
 FREQUENT, FREQUENT_MOST = 10, 1_000_000
 #: Documents of a family that are compared with as many others at a time, and columns of the comparison.
 TILE, COLUMNS = 512, 4096
-_MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-def run_sets(tokens: pa.ListArray, words: int) -> Iterator[np.ndarray]:
-    """The sorted set of hashed runs of each document, from the hashes of its words."""
-    flat = tokens.flatten().to_numpy().view(np.uint64)
-    ends = np.cumsum(tokens.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64))
+def run_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
+    """The sorted set of hashed runs of ``words`` words of each text."""
+    flat, counts = hash_words(texts)
     runs = np.zeros(max(len(flat) - words + 1, 0), np.uint64)
     for k in range(words):
-        runs = (runs ^ flat[k : k + len(runs)]) * _MIX
-        runs ^= runs >> np.uint64(29)
-    start = 0
-    for end in ends.tolist():
+        runs = mixed(runs ^ flat[k : k + len(runs)])
+    runs, start = runs.view(np.int64), 0
+    for end in np.cumsum(counts).tolist():
         if end - start >= words:
-            yield np.unique(runs[start : end - words + 1].view(np.int64))
+            yield np.unique(runs[start : end - words + 1])
         elif end > start:  # fewer words than a run has: the whole text is one
-            whole = np.uint64(end - start)
-            for w in flat[start:end]:
-                whole = np.uint64((int(whole ^ w) * int(_MIX) + 1) & 0xFFFFFFFFFFFFFFFF)
-            yield np.array([whole]).view(np.int64)
+            whole = np.array([end - start], np.uint64)
+            for k in range(start, end):
+                whole = mixed(whole ^ flat[k : k + 1])
+            yield whole.view(np.int64)
         else:
             yield np.zeros(0, np.int64)
         start = end
@@ -59,8 +57,8 @@ def prefix_length(size: int, percent: int) -> int:
     return size + percent * size // -100 + 1 if size else 0
 
 
-def _frequent_runs(tokens: DataFrame, words: int, percent: int) -> np.ndarray:
-    """Runs that would put many documents together, at most ``FREQUENT_MOST``.
+def _frequent_runs(rows: DataFrame, words: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Runs that would put many documents together, at most ``FREQUENT_MOST``, and their counts.
 
     Only runs that can get into a prefix matter: in order of their hashes, those in the first part
     of a set, twice as long as its prefix to make up for frequent ones.
@@ -68,40 +66,44 @@ def _frequent_runs(tokens: DataFrame, words: int, percent: int) -> np.ndarray:
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            first = [s[: 2 * prefix_length(len(s), percent) + 8] for s in run_sets(batch.column("tokens"), words)]
+            first = [s[: 2 * prefix_length(len(s), percent) + 8] for s in run_sets(batch.column("text"), words)]
             found, n = np.unique(np.concatenate([*first, np.zeros(0, np.int64)]), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], ["run", "n"])
 
-    counted = tokens.select("tokens").mapInArrow(run, "run bigint, n bigint").groupBy("run").agg(F.sum("n").alias("n"))
+    counted = rows.select("text").mapInArrow(run, "run bigint, n bigint").groupBy("run").agg(F.sum("n").alias("n"))
     frequent = materialize(counted.where(F.col("n") > FREQUENT))
     least = FREQUENT
     while frequent.where(F.col("n") > least).count() > FREQUENT_MOST:
         least *= 2
-    return np.sort(frequent.where(F.col("n") > least).select("run").toPandas()["run"].to_numpy(np.int64))
+    found = frequent.where(F.col("n") > least).toPandas().sort_values("run")
+    return found["run"].to_numpy(np.int64), found["n"].to_numpy(np.int64)
 
 
-def _prefixes(tokens: DataFrame, words: int, percent: int, frequent: np.ndarray) -> DataFrame:
+def _prefixes(rows: DataFrame, words: int, percent: int, frequent: tuple[np.ndarray, np.ndarray]) -> DataFrame:
     """``id, size, d1, d2`` (a digest of the set) and its prefix as ``rare`` and ``common`` runs."""
-    shared = tokens.sparkSession.sparkContext.broadcast(frequent)  # at most FREQUENT_MOST numbers
+    shared = rows.sparkSession.sparkContext.broadcast(frequent)  # at most FREQUENT_MOST runs
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = np.append(shared.value, shared.value[-1:] if len(shared.value) else 0)  # one more for what lies behind
+        runs, counts = shared.value
+        known = np.append(runs, runs[-1:] if len(runs) else 0)  # one more for what lies behind
         for batch in batches:
             sizes, digests, rare, common = [], [], [], []
-            for s in run_sets(batch.column("tokens"), words):
+            for s in run_sets(batch.column("text"), words):
                 length = prefix_length(len(s), percent)
-                often = known[np.searchsorted(known[:-1], s)] == s
+                place = np.searchsorted(runs, s)
+                often = known[place] == s
                 first = s[~often][:length]
                 sizes.append(len(s))
                 u = s.view(np.uint64)
-                digests.append((np.bitwise_xor.reduce(u * _MIX ^ (u >> np.uint64(32))), (u * (u | np.uint64(1))).sum(dtype=np.uint64)))
+                digests.append((np.bitwise_xor.reduce(u * MIX ^ (u >> np.uint64(32))), (u * (u | np.uint64(1))).sum(dtype=np.uint64)))
                 rare.append(first)
-                common.append(s[often][: length - len(first)])
+                # Frequent runs follow by rising count: those of a family of copies before what all the world quotes.
+                common.append(s[often][np.argsort(counts[place[often]], kind="stable")[: length - len(first)]] if len(first) < length else s[:0])
             digest = np.array(digests, np.uint64).reshape(-1, 2).view(np.int64)
             lists = [pa.array(x, pa.list_(pa.int64())) for x in (rare, common)]
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(sizes, pa.int64()), pa.array(digest[:, 0]), pa.array(digest[:, 1]), *lists], ["id", "size", "d1", "d2", "rare", "common"])
 
-    return tokens.mapInArrow(run, "id bigint, size bigint, d1 bigint, d2 bigint, rare array<bigint>, common array<bigint>")
+    return rows.mapInArrow(run, "id bigint, size bigint, d1 bigint, d2 bigint, rare array<bigint>, common array<bigint>")
 
 
 def _rare_pairs(groups: DataFrame, members: DataFrame, percent: int) -> DataFrame:
@@ -167,17 +169,15 @@ def link_documents(docs: DataFrame, words: int = 5, percent: int = 80, id_col: s
     A document's set holds its distinct runs of ``words`` words (A-Z in lower case), or all its words
     as one run if there are fewer. Documents link if their sets have ``percent`` % or more of their
     union in common; ``component_id`` is the smallest id that links lead to. Texts that are NULL or
-    without words have an empty set and link with nothing. Rows that share an id are one document
-    as far as links go; rows with a NULL id have no component.
+    without words have an empty set and link with nothing. Repeated rows count once and get the same
+    result. Rows with a NULL id have no component, and no others through them.
     """
     rows = docs.select(F.col(f"`{id_col}`").cast("bigint").alias("id"), text_or_empty(F.col(f"`{text}`")).alias("text"))
-    tokens = rows.select("id", word_hashes(ascii_lower(F.col("text"))).alias("tokens"))
-    table = materialize(_prefixes(tokens, words, percent, _frequent_runs(tokens, words, percent)))
+    table = materialize(_prefixes(rows, words, percent, _frequent_runs(rows, words, percent)))
 
     sets = table.where("size > 0 and id is not null")
     single = sets.groupBy("d1", "d2").agg(F.min("id").alias("id"), *[F.any_value(c).alias(c) for c in ("size", "rare", "common")])
     keyed = materialize(single.withColumn("prefix", F.xxhash64("rare", F.size("rare"), "common")))
-    copies = sets.join(keyed.select("d1", "d2", F.col("id").alias("first")), ["d1", "d2"]).select(F.col("id").alias("a"), F.col("first").alias("b")).where("a <> b")
     grouped = keyed.groupBy("size", "prefix").agg(F.min("id").alias("group"), F.count(F.lit(1)).alias("held"), *[F.any_value(c).alias(c) for c in ("rare", "common")])
     groups = materialize(grouped)
     members = keyed.join(groups.select("size", "prefix", "group"), ["size", "prefix"]).select("id", "group")
@@ -188,17 +188,17 @@ def link_documents(docs: DataFrame, words: int = 5, percent: int = 80, id_col: s
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(list(run_sets(batch.column("tokens"), words)), pa.list_(pa.int64()))], ["id", "set"])
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(list(run_sets(batch.column("text"), words)), pa.list_(pa.int64()))], ["id", "set"])
 
-    needed = rows.join(wanted, "id").select("id", word_hashes(ascii_lower(F.col("text"))).alias("tokens"))
-    whole = materialize(needed.mapInArrow(run, "id bigint, set array<bigint>"))
+    whole = materialize(rows.join(wanted, "id").select("id", "text").mapInArrow(run, "id bigint, set array<bigint>"))
     common = F.size(F.array_intersect("x.set", "y.set"))
     verified = (
         pairs.join(whole.alias("x"), F.col("a") == F.col("x.id")).join(whole.alias("y"), F.col("b") == F.col("y.id"))
         .where(common * 100 >= (F.size("x.set") + F.size("y.set") - common) * percent).select("a", "b")
     )
-    links = verified.unionByName(_links_in_families(whole, families, percent)).unionByName(copies)
-    reached = connected_components(links)
-    return table.join(reached, table["id"] == reached["node"], "left").select(
-        table["id"].alias(id_col), F.col("size").alias("n_shingles"), F.coalesce("component", table["id"]).alias("component_id")
+    reached = connected_components(verified.unionByName(_links_in_families(whole, families, percent)))
+    # Copies follow the document that stood for them; it has their smallest id.
+    classes = keyed.join(reached, keyed["id"] == reached["node"], "left").select("d1", "d2", F.coalesce("component", "id").alias("component_id"))
+    return table.join(classes, ["d1", "d2"], "left").select(
+        F.col("id").alias(id_col), F.col("size").alias("n_shingles"), F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id")).alias("component_id")
     )

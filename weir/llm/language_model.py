@@ -14,19 +14,20 @@ that the chunk needs.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weir.llm.expressions import ascii_lower, text_or_empty, word_hashes
+from weir.llm.expressions import text_or_empty
+from weir.llm.hashed_words import MIX, hash_words, mixed
 
 #: Bytes of text in a chunk and, at most about as many, behind the keys of a range.
 CHUNK_BYTES = 24_000_000
 #: Stands for the end of a text, and for its beginning as the state before the first word.
 END = np.uint64(0x5BD1E995CAFEF00D)
-_MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 def pack(numbers: np.ndarray) -> bytes:
@@ -39,22 +40,19 @@ def unpack(packed: bytes, kind: type) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(width, -1).T).view(kind).ravel()
 
 
-def keys_of(tokens: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def keys_of(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Keys of the single words and of the word pairs of all texts, and where each text begins.
 
     Every text ends with END, which the next text's first word follows.
     """
-    lists = tokens.combine_chunks()
-    lengths = lists.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
-    starts = np.concatenate([[0], np.cumsum(lengths + 1)[:-1]]) if len(lengths) else np.zeros(0, np.int64)
-    words = np.full(int(lengths.sum()) + len(lengths), END, np.uint64)
+    found, counts = hash_words(texts)
+    starts = np.cumsum(counts + 1) - counts - 1
+    words = np.full(len(found) + len(counts), END, np.uint64)
     inside = np.ones(len(words), bool)
-    inside[starts + lengths] = False
-    words[inside] = lists.flatten().to_numpy().view(np.uint64)
+    inside[starts + counts] = False
+    words[inside] = found
     before = np.concatenate([[END], words[:-1]]).astype(np.uint64)
-    pairs = (before * _MIX + np.uint64(1)) ^ words
-    pairs ^= pairs >> np.uint64(31)
-    return words, pairs * _MIX, starts
+    return words, mixed(before * MIX ^ words), starts
 
 
 def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text: str = "text", prior: float = 40.0, floor: float = 0.1) -> DataFrame:
@@ -74,19 +72,21 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text:
     # Ranges are cut by the upper bits of the keys.
     bits = max(1, math.ceil(math.log2(parts)))
 
-    lowered = rows.select("training", word_hashes(ascii_lower(F.col("text"))).alias("tokens"))
-    learned = lowered.where("training")
-    total, texts = learned.agg(F.sum(F.size("tokens")), F.count(F.lit(1))).first()
-    distinct = learned.select(F.explode(F.array_distinct("tokens")).alias("word")).distinct().count()
-    train_tokens = (total or 0) + texts
-    norm = train_tokens + floor * (distinct + (texts > 0) + 1)
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words, _, _ = keys_of(batch.column(0))
+            found, n = np.unique(words.view(np.int64), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], ["word", "n"])
+
+    words = rows.where("training").select("text").mapInArrow(count, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
+    distinct, train_tokens = (x or 0 for x in words.agg(F.count(F.lit(1)), F.sum("n")).first())
+    norm = train_tokens + floor * (distinct + 1)
 
     chunked = rows.withColumn("chunk", F.pmod(F.xxhash64("id", F.xxhash64("text")), F.lit(parts)).cast("int")).repartition(parts, "chunk")
-    tokens = chunked.select("id", "training", "chunk", word_hashes(ascii_lower(F.col("text"))).alias("tokens"))
 
     def ask(table: pa.Table) -> pa.Table:
         """The keys that a chunk needs, by range, with their counts in its training texts."""
-        words, pairs, starts = keys_of(table["tokens"])
+        words, pairs, starts = keys_of(table["text"])
         learns = np.repeat(table["training"].to_numpy(), np.diff(np.append(starts, len(words))))
         keys, place = np.unique(np.concatenate([words, pairs, [END]]), return_inverse=True)
         counts = np.bincount(place, np.concatenate([learns, learns, [False]]), len(keys)).astype(np.uint32)
@@ -109,7 +109,7 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text:
 
     def read(table: pa.Table, answers: pa.Table) -> pa.Table:
         """Read all texts of a chunk at once, each position in the state that the word before it leads to."""
-        words, pairs, starts = keys_of(table["tokens"])
+        words, pairs, starts = keys_of(table["text"])
         _, place = np.unique(np.concatenate([words, pairs, [END]]), return_inverse=True)
         totals = np.concatenate([unpack(t, np.uint64) for t in answers.sort_by("range")["totals"].to_pylist()]).astype(float)
         seen = totals[place]
@@ -125,10 +125,10 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text:
             "base_score": pa.array(add(np.log10(root))), "score": pa.array(add(np.log10(weight))),
         })
 
-    asked = tokens.groupBy("chunk").applyInArrow(ask, "chunk int, range int, keys binary, counts binary")
+    asked = chunked.groupBy("chunk").applyInArrow(ask, "chunk int, range int, keys binary, counts binary")
     answered = asked.groupBy("range").applyInArrow(answer, "chunk int, range int, totals binary")
     id_type = rows.schema["id"].dataType.simpleString()
-    scored = tokens.groupBy("chunk").cogroup(answered.groupBy("chunk")).applyInArrow(
+    scored = chunked.groupBy("chunk").cogroup(answered.groupBy("chunk")).applyInArrow(
         read, f"id {id_type}, training boolean, n_tokens bigint, n_known bigint, base_score double, score double"
     )
     return scored.select(F.col("id").alias(id_col), "training", "n_tokens", "n_known", F.lit(train_tokens).cast("bigint").alias("train_tokens"), "base_score", "score")
