@@ -57,41 +57,70 @@ def prefix_length(size: int, percent: int) -> int:
     return size + percent * size // -100 + 1 if size else 0
 
 
-def _frequent_runs(rows: DataFrame, words: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Runs that would put many documents together, at most ``FREQUENT_MOST``, and their counts.
+def _first_part(size: int, percent: int) -> int:
+    """Elements of a set, in order of their hashes, among which its rare prefix lies unless most are frequent."""
+    return 2 * prefix_length(size, percent) + 8
 
-    Only runs that can get into a prefix matter: in order of their hashes, those in the first part
-    of a set, twice as long as its prefix to make up for frequent ones.
-    """
 
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            first = [s[: 2 * prefix_length(len(s), percent) + 8] for s in run_sets(batch.column("text"), words)]
-            found, n = np.unique(np.concatenate([*first, np.zeros(0, np.int64)]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], ["run", "n"])
+def _is_frequent(runs: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which ``runs`` are in the sorted array ``frequent``, and where."""
+    place = np.searchsorted(frequent, runs)
+    return np.append(frequent, frequent[-1:] if len(frequent) else 0)[place] == runs, place
 
-    counted = rows.select("text").mapInArrow(run, "run bigint, n bigint").groupBy("run").agg(F.sum("n").alias("n"))
-    frequent = materialize(counted.where(F.col("n") > FREQUENT))
+
+def _count_above(counted: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Runs counted more than FREQUENT times, at most half of FREQUENT_MOST, and their counts."""
+    frequent = materialize(counted.groupBy("run").agg(F.sum("n").alias("n")).where(F.col("n") > FREQUENT))
     least = FREQUENT
-    while frequent.where(F.col("n") > least).count() > FREQUENT_MOST:
+    while frequent.where(F.col("n") > least).count() > FREQUENT_MOST // 2:
         least *= 2
     found = frequent.where(F.col("n") > least).toPandas().sort_values("run")
     return found["run"].to_numpy(np.int64), found["n"].to_numpy(np.int64)
 
 
+def _frequent_runs(rows: DataFrame, words: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Runs that would put many documents together, at most ``FREQUENT_MOST``, and their counts.
+
+    Only runs that can get into a prefix matter. Those are counted in the first part of every set
+    and then, where too much of that part is frequent to hold the prefix, in the rest of the set.
+    """
+    def count(runs: list[np.ndarray]) -> pa.RecordBatch:
+        found, n = np.unique(np.concatenate([*runs, np.zeros(0, np.int64)]), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], ["run", "n"])
+
+    def first(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield count([s[: _first_part(len(s), percent)] for s in run_sets(batch.column("text"), words)])
+
+    texts, schema = rows.select("text"), "run bigint, n bigint"
+    known, counts = _count_above(texts.mapInArrow(first, schema))
+    shared = rows.sparkSession.sparkContext.broadcast(known)
+
+    def rest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            more = []
+            for s in run_sets(batch.column("text"), words):
+                part = _first_part(len(s), percent)
+                if len(s) > part and (~_is_frequent(s[:part], shared.value)[0]).sum() < prefix_length(len(s), percent):
+                    more.append(s[part:])
+            yield count(more)
+
+    more, their_counts = _count_above(texts.mapInArrow(rest, schema))
+    runs, place = np.unique(np.concatenate([known, more]), return_inverse=True)
+    return runs, np.bincount(place, np.concatenate([counts, their_counts]), len(runs)).astype(np.int64)
+
+
 def _prefixes(rows: DataFrame, words: int, percent: int, frequent: tuple[np.ndarray, np.ndarray]) -> DataFrame:
     """``id, size, d1, d2`` (a digest of the set) and its prefix as ``rare`` and ``common`` runs."""
     shared = rows.sparkSession.sparkContext.broadcast(frequent)  # at most FREQUENT_MOST runs
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         runs, counts = shared.value
-        known = np.append(runs, runs[-1:] if len(runs) else 0)  # one more for what lies behind
         for batch in batches:
             sizes, digests, rare, common = [], [], [], []
             for s in run_sets(batch.column("text"), words):
                 length = prefix_length(len(s), percent)
-                place = np.searchsorted(runs, s)
-                often = known[place] == s
+                often, place = _is_frequent(s, runs)
                 first = s[~often][:length]
                 sizes.append(len(s))
                 u = s.view(np.uint64)

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weir.llm.expressions import WHITE, ascii_lower, let, text_or_empty
+from weir.session import materialize
 
 
 def _key_hash(line: Column, min_chars: int) -> Column:
@@ -35,11 +36,12 @@ def drop_repeated_lines(
     """
     source = docs.drop("n_lines", "n_dropped").withColumn(text, text_or_empty(F.col(f"`{text}`")))
     line_array = F.split(F.col(f"`{text}`"), "\n", -1)
-    keyed = source.select(
+    # Written once: the hashes are a small part of the texts, and two passes read them.
+    keyed = materialize(source.select(
         F.col(f"`{id_col}`").alias("id"),
         F.xxhash64(F.col(f"`{text}`")).alias("content"),
         F.transform(line_array, lambda line: _key_hash(line, min_chars)).alias("keys"),
-    )
+    ))
     # Each document names a key once, so a plain count (combined before the shuffle) counts documents.
     shared = (
         keyed.select("id", F.explode(F.array_distinct("keys")).alias("key"))
