@@ -57,17 +57,3 @@ def test_aggregations_are_partial_before_the_shuffle(spark, sf001):
 
     plan = plan_of(logs.phone_totals(load(spark, sf001, "flow_log_lines")))
     assert plan.count("HashAggregate") >= 2
-
-
-def test_broadcast_only_under_the_checked_bound(spark, sf001):
-    from weir.operators.joins import checked_broadcast
-
-    small = spark.range(10)
-    assert "BroadcastExchange" in plan_of(spark.range(1000).join(checked_broadcast(small, 10), "id"))
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
-    try:
-        assert "BroadcastExchange" not in plan_of(spark.range(1000).join(checked_broadcast(small, 9), "id"))
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")

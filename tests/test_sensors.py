@@ -106,3 +106,17 @@ def test_running_results_do_not_depend_on_block_count(spark, sf001):
     one = running(df, ["id"], "seq", spec, n_blocks=1)
     many = running(df, ["id"], "seq", spec, n_blocks=37)
     assert one.exceptAll(many).count() == 0 and many.exceptAll(one).count() == 0
+
+
+def test_deadline_alerts_follow_the_watermark(spark, tmp_path):
+    # seq 4 is the first with an event time 9 s (5 + 3 and a millisecond) after a's first reading; b
+    # comes after its own deadline has passed, and c's never does.
+    rows = [("a", 100, 1, 1), ("a", 108, 1, 2), ("a", 103, 1, 3), ("a", 109, 1, 4), ("b", 90, 1, 5), ("c", 109, 1, 6)]
+    spark.createDataFrame(rows, "id string, ts bigint, vc int, seq bigint").write.parquet(str(tmp_path / "sensor_readings.parquet"))
+    assert {r.id: r.fired_seq for r in S.sensor_deadline_alerts(spark, str(tmp_path)).collect()} == {"a": 4, "b": 5}
+
+
+def test_dynamic_session_gaps_have_no_upper_limit(spark, tmp_path):
+    rows = [("a", 0, 70, 1), ("a", 65, 2, 2), ("a", 70, 1, 3)]
+    spark.createDataFrame(rows, "id string, ts bigint, vc int, seq bigint").write.parquet(str(tmp_path / "sensor_readings.parquet"))
+    assert sorted(r.row_count for r in S.sensor_dynamic_sessions(spark, str(tmp_path)).collect()) == [1, 2]

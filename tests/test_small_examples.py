@@ -11,16 +11,23 @@ from weir.plans import exams, members, promotions
 
 def test_covered_days_example(spark):
     rows = [
-        ("oppo", "2021-06-11", "2021-06-21"), ("oppo", "2021-06-05", "2021-06-09"),
-        ("vivo", "2021-06-09", "2021-06-21"), ("vivo", "2021-06-05", "2021-06-21"),
-        ("redmi", "2021-06-05", "2021-06-21"), ("redmi", "2021-06-17", "2021-06-26"), ("redmi", "2021-06-09", "2021-06-15"),
-        ("huawei", "2021-06-05", "2021-06-26"), ("huawei", "2021-06-17", "2021-06-21"), ("huawei", "2021-06-09", "2021-06-15"),
-        ("odd", "2021-6-1", "2021-6-1"), ("odd", "2021-02-30", "2021-03-02"), ("odd", None, "2021-01-01"),
-        ("odd", "2021-05-05", "2021-05-01"), ("odd", "n/a", ""),
+        ("apart", "2025-04-01", "2025-04-03"), ("apart", "2025-04-10", "2025-04-10"),  # 3 + 1 days
+        ("touching", "2025-01-30", "2025-01-31"), ("touching", "2025-02-01", "2025-02-02"),  # 2 + 2 days
+        ("inside", "2024-02-27", "2024-03-02"), ("inside", "2024-02-28", "2024-02-29"),  # a leap year: 5 days
+        ("odd", "2025-6-1", "2025-6-1"), ("odd", "2025-02-30", "2025-03-02"), ("odd", None, "2025-01-01"),
+        ("odd", "2025-05-05", "2025-05-01"), ("odd", "n/a", ""),
     ]
     df = spark.createDataFrame(rows, "brand string, stt string, edt string")
     got = {r["brand"]: r["days"] for r in promotions.covered_days(df).collect()}
-    assert got == {"oppo": 16, "vivo": 17, "redmi": 22, "huawei": 22, "odd": 1}
+    assert got == {"apart": 4, "touching": 4, "inside": 5, "odd": 1}
+
+
+def test_covered_days_file_keeps_names(spark, tmp_path):
+    names = ["", "two\nlines", 'say "hi"', " padded ", None, "\\"]
+    df = spark.createDataFrame([(n, "2025-01-01", "2025-01-02") for n in names], "brand string, stt string, edt string")
+    df.write.parquet(str(tmp_path / "promotions.parquet"))
+    got = {r["brand"]: r["days"] for r in promotions.covered_days_job(spark, str(tmp_path)).collect()}
+    assert got == dict.fromkeys(names, 2)
 
 
 def test_promotion_days_edges(spark):
@@ -69,7 +76,7 @@ def test_best_course_scores_example(spark):
 
 
 def test_weighted_average_example(spark):
-    rows = [("zs", 80, 3), ("zs", 90, 4), ("zs", 95, 4), ("ls", 75, 4), ("ls", 65, 4), ("ls", 85, 4), ("z", 50, 0)]
+    rows = [("ann", 10, 1), ("ann", 40, 2), ("bo", 100, 3), ("bo", 0, 1), ("no weight", 50, 0)]
     df = spark.createDataFrame(rows, "student string, grade int, weight int")
     got = {r.student: r.weighted_avg for r in exams.weighted_average_of(df).collect()}
-    assert abs(got["zs"] - 980 / 11) < 1e-9 and got["ls"] == 75.0 and got["z"] is None
+    assert got == {"ann": 30.0, "bo": 75.0, "no weight": None}

@@ -113,10 +113,9 @@ def test_custom_writer_sees_every_row(spark, tmp_path):
 def test_user_defined_functions(spark):
     register_pad_function(spark)
     assert spark.sql("SELECT pad_id(1001), pad_id(123456789)").collect()[0] == ("00001001", "123456789")
-    # Weighted marks are made up for the test.
-    df = spark.createDataFrame([("zs", 80, 3), ("zs", 90, 4), ("zs", 95, 4), ("ls", 75, 4), ("ls", 65, 4), ("ls", 85, 4)], "name string, v int, w int")
+    df = spark.createDataFrame([("ann", 10, 1), ("ann", 40, 2), ("bo", 100, 3), ("bo", 0, 1)], "name string, v int, w int")
     got = {r.name: r.m for r in df.groupBy("name").agg(weighted_mean_udf()("v", "w").alias("m")).collect()}
-    assert abs(got["zs"] - 980 / 11) < 1e-9 and got["ls"] == 75.0
+    assert got == {"ann": 30.0, "bo": 75.0}
     merged = partial_aggregate(
         df, ["name"], [F.sum(F.col("v") * F.col("w")).alias("vw"), F.sum("w").alias("w")],
         [F.sum("vw").alias("vw"), F.sum("w").alias("w")], lambda s: s.select("name", (F.col("vw") / F.col("w")).alias("m")),

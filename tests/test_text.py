@@ -1,5 +1,5 @@
 
-from weir.functions.text import words
+from weir.functions.text import is_unsigned_int, split_dropping_trailing, words
 from weir.plans import text
 from tests.oracle import assert_same
 
@@ -15,9 +15,15 @@ def test_word_count_matches_sql(spark, sf001):
 
 
 def test_word_count_small(spark):
-    df = spark.createDataFrame([("hello flink",), ("hello world",), ("hello java",)], "value string")
+    df = spark.createDataFrame([("red  fox",), ("a fox \r",), ("12\r",)], "value string")
     got = {r["word"]: r["count"] for r in text.word_counts(df).collect()}
-    assert got == {"hello": 3, "flink": 1, "world": 1, "java": 1}
+    assert got == {"red": 1, "": 1, "fox": 2, "a": 1, "\r": 1, "12\r": 1}
+
+
+def test_separators_before_a_carriage_return(spark):
+    df = spark.createDataFrame([("a  \r",), ("a\r",), ("12\r",), ("12",)], "t string")
+    rows = df.select(split_dropping_trailing("t", " "), is_unsigned_int("t")).collect()
+    assert [tuple(r) for r in rows] == [(["a", "", "\r"], False), (["a\r"], False), (["12\r"], False), (["12"], True)]
 
 
 def test_inverted_index_example(spark):

@@ -25,7 +25,7 @@ def split_dropping_trailing(c: Column | str, sep: str) -> Column:
     """
     col = _col(c)
     pattern = re.escape(sep)
-    stripped = F.regexp_replace(col, f"(?:{pattern})+$", "")
+    stripped = F.regexp_replace(col, f"(?:{pattern})+\\z", "")
     return (
         F.when(col.isNull(), F.lit(None).cast("array<string>"))
         .when(col == "", F.array(F.lit("")))
@@ -41,10 +41,10 @@ def words(c: Column | str) -> Column:
 
 def strip_line_end(c: Column | str) -> Column:
     """Remove trailing carriage returns, tabs and spaces from a raw log line."""
-    return F.regexp_replace(_col(c), "[\\r\\t ]+$", "")
+    return F.regexp_replace(_col(c), "[\\r\\t ]+\\z", "")
 
 
 def is_unsigned_int(c: Column | str, type_name: str = "bigint") -> Column:
     """True when the text is a plain unsigned decimal integer that fits ``type_name``."""
     col = _col(c)
-    return col.rlike("^[0-9]+$") & col.try_cast(type_name).isNotNull()
+    return col.rlike("^[0-9]+\\z") & col.try_cast(type_name).isNotNull()

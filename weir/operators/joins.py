@@ -1,4 +1,4 @@
-"""Joins: size-checked lookups, time-bucketed interval joins and as-of lookups."""
+"""Joins: lookups, time-bucketed interval joins and as-of lookups."""
 
 from __future__ import annotations
 
@@ -7,40 +7,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A lookup side is broadcast only when it has at most this many rows (checked by counting it).
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
-
-def broadcast_bound(spark) -> int:
-    """The row bound for broadcasts: session setting ``weir.broadcast.maxRows``, else the default."""
-    value = spark.conf.get("weir.broadcast.maxRows", None)
-    return int(value) if value else DEFAULT_BROADCAST_ROWS
-
-
-def checked_broadcast(dim: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """``broadcast(dim)`` when ``dim`` has at most ``max_rows`` rows, else ``dim`` unchanged.
-
-    The count is one cheap job over the (usually narrow) lookup side, stopping after
-    ``max_rows + 1`` rows. Above the bound the join is left to the planner: a shuffle join, which
-    adaptive execution may still turn into a broadcast from the measured size.
-    """
-    bound = max_rows if max_rows is not None else broadcast_bound(dim.sparkSession)
-    return F.broadcast(dim) if dim.limit(bound + 1).count() <= bound else dim
-
-
 def lookup_join(
     fact: DataFrame,
     dim: DataFrame,
     on: str | Sequence[str] | Column,
     how: str = "left",
-    max_broadcast_rows: int | None = None,
 ) -> DataFrame:
     """Join ``fact`` to a lookup table; a miss gives NULLs with ``how='left'``.
 
-    The lookup side is broadcast (a map-side join, no shuffle of the fact table) when its size
-    is under the bound.
+    Spark broadcasts the lookup side when its measured size is under the session's limit.
     """
-    return fact.join(checked_broadcast(dim, max_broadcast_rows), on=on, how=how)
+    return fact.join(dim, on=on, how=how)
 
 
 def interval_join(

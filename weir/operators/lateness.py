@@ -15,7 +15,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from weir.operators.joins import checked_broadcast
 from weir.operators.scan import prior_max, running
 from weir.operators.windows import as_timestamp, sliding_starts, tumbling_start
 from weir.session import materialize
@@ -105,7 +104,7 @@ def windows_with_lateness(
     ))
     reach = on_time.select((F.col("__ws") + size + delay_seconds).alias("__t")).distinct()
     # One row per distinct window end: broadcast when under the checked bound.
-    fired_at = checked_broadcast(first_reaching(c, ts, order, reach, "__t", "__fired"))
+    fired_at = first_reaching(c, ts, order, reach, "__t", "__fired")
     first = on_time.join(fired_at, (F.col("__ws") + size + delay_seconds) == F.col("__t"), "left").select(
         key, "__ws", F.lit(1).alias("fire_no"), F.col("__fired").alias(f"fired_{order}"),
         F.col("__n0").alias("row_count"), F.col("__s0").alias("vc_sum"),
@@ -170,7 +169,7 @@ def as_of_latest(
     merged = times.withColumn("__ev", F.lit(None).cast(ev.schema["__ev"].dataType)).unionByName(ev)
     scanned = running(merged, [], "__t", {"__latest": ("max", F.col("__ev"))}, inclusive=True)
     per_time = scanned.where("__fact").select(F.col("__t").alias("__asof_t"), F.col("__latest")["p"].alias(out))
-    joined = facts.join(checked_broadcast(per_time), F.col(fact_time).cast("bigint") == F.col("__asof_t"), "left")
+    joined = facts.join(per_time, F.col(fact_time).cast("bigint") == F.col("__asof_t"), "left")
     return joined.drop("__asof_t")
 
 
@@ -189,7 +188,7 @@ def joint_watermark_lateness(
     )
     prefix = running(axis, [], "__a", {"__lm": ("max", F.col("__l")), "__rm": ("max", F.col("__r"))}, inclusive=False)
     # One row per distinct arrival instant: broadcast when under the checked bound.
-    marks = checked_broadcast(prefix.groupBy("__a").agg(F.max("__lm").alias("__lm"), F.max("__rm").alias("__rm")))
+    marks = prefix.groupBy("__a").agg(F.max("__lm").alias("__lm"), F.max("__rm").alias("__rm"))
     joint = F.when(F.col("__lm").isNotNull() & F.col("__rm").isNotNull(), F.least("__lm", "__rm") - delay_seconds)
 
     def tag(side: DataFrame, time_col: str) -> DataFrame:

@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weir.operators.joins import checked_broadcast
 
 
 def pairs_sharing_group(edges: DataFrame, group: str, member: str, max_group_rows: int = 2000) -> DataFrame:
@@ -23,7 +22,7 @@ def pairs_sharing_group(edges: DataFrame, group: str, member: str, max_group_row
     """
     sizes = edges.groupBy(group).agg(F.count(F.lit(1)).alias("__deg"))
     slices = sizes.select(group, F.greatest(F.lit(1), F.ceil(F.col("__deg") / F.lit(max_group_rows))).cast("int").alias("__s"))
-    tagged = edges.join(checked_broadcast(slices), on=group, how="inner")
+    tagged = edges.join(slices, on=group, how="inner")
     tagged = tagged.withColumn("__x", F.pmod(F.xxhash64(F.col(member)), F.col("__s")).cast("int"))
     others = F.sequence(F.lit(0), F.col("__s") - 1)
     left = tagged.select(

@@ -20,8 +20,8 @@ from weir.session import fresh_dir
 from weir.sinks.files import write_lines
 from weir.sources.tables import load
 
-PRICE_PATTERN = "^-?[0-9]{1,14}(\\.[0-9]{1,2})?$"
-DATE_PATTERN = "^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+PRICE_PATTERN = "^-?0*[0-9]{1,14}(\\.[0-9]{1,2})?\\z"
+DATE_PATTERN = "^[0-9]{4}-[0-9]{2}-[0-9]{2}\\z"
 
 
 def _at(i: int) -> F.Column:
@@ -238,14 +238,14 @@ WITH s AS (SELECT CASE WHEN value = '' THEN [''] WHEN rtrim(value, chr(9)) = ''
 PARSE_PRODUCE_LINES_SQL = _PRODUCE_SQL + r"""
 SELECT f[1] AS name, f[2]::DECIMAL(16,2) AS price, try_strptime(f[3], '%Y-%m-%d')::DATE AS dt,
        f[4] AS market, f[5] AS province, f[6] AS city
-FROM s WHERE len(f) = 6 AND regexp_full_match(f[2], '-?[0-9]{1,14}(\.[0-9]{1,2})?')
+FROM s WHERE len(f) = 6 AND regexp_full_match(f[2], '-?0*[0-9]{1,14}(\.[0-9]{1,2})?')
   AND regexp_full_match(f[3], '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND try_strptime(f[3], '%Y-%m-%d') IS NOT NULL
 """
 
 # Mean price rounded half up at the 6th decimal, computed exactly in integer cents.
 AVERAGE_PRODUCE_PRICE_SQL = _PRODUCE_SQL + r"""
 , c AS (SELECT f[1] AS name, f[5] AS province, (f[2]::DECIMAL(16,2) * 100)::HUGEINT AS cents
-        FROM s WHERE len(f) = 6 AND regexp_full_match(f[2], '-?[0-9]{1,14}(\.[0-9]{1,2})?'))
+        FROM s WHERE len(f) = 6 AND regexp_full_match(f[2], '-?0*[0-9]{1,14}(\.[0-9]{1,2})?'))
 SELECT name, province, count(*) AS line_count,
        ((sign(sum(cents)) * ((2 * abs(sum(cents)) * 10000 + count(*)) // (2 * count(*))))::DECIMAL(38,0) / 1000000)::DECIMAL(20,6) AS avg_price
 FROM c GROUP BY name, province

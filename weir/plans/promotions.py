@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from weir.functions.dates import date_range, epoch_day, is_blank, parse_ymd
 from weir.operators.scan import running
 from weir.session import fresh_dir
+from weir.sinks.files import CSV_TEXT, CSV_TEXT_READ
 from weir.sources.tables import load
 
 
@@ -60,9 +61,9 @@ def covered_days_job(spark: SparkSession, base_dir: str, out: str | None = None)
     result = covered_days(load(spark, base_dir, "promotions"))
     path = out or fresh_dir(spark, "covered_days")
     # A shuffle to one partition keeps the aggregation itself parallel.
-    csv_opts = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    csv_opts = CSV_TEXT
     result.repartition(1).write.mode("overwrite").options(**csv_opts).csv(path)
-    return spark.read.schema("brand STRING, days BIGINT").options(**csv_opts).csv(path)
+    return spark.read.schema("brand STRING, days BIGINT").options(**csv_opts, **CSV_TEXT_READ).csv(path)
 
 
 def promotion_days(spark: SparkSession, base_dir: str) -> DataFrame:

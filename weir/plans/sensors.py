@@ -257,8 +257,8 @@ def sensor_sessions(spark: SparkSession, base_dir: str, gap_seconds: int = 5) ->
 
 
 def dynamic_gap(vc: str = "vc") -> F.Column:
-    """Each reading's own inactivity gap: its level in seconds, kept within 1 to 60 (5 for NULL)."""
-    return F.least(F.lit(60), F.greatest(F.lit(1), F.coalesce(F.col(vc), F.lit(5)))).cast("bigint")
+    """Each reading's own inactivity gap: its level in seconds, at least 1 (5 for NULL)."""
+    return F.greatest(F.lit(1), F.coalesce(F.col(vc), F.lit(5))).cast("bigint")
 
 
 def sensor_dynamic_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -319,16 +319,21 @@ def sensor_window_top_values(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def sensor_deadline_alerts(spark: SparkSession, base_dir: str, after_seconds: int = 5, delay_seconds: int = 3) -> DataFrame:
     """One alert per sensor: a timer set at its first reading's event time + ``after_seconds``
-    fires when the watermark (largest event time so far minus ``delay``) reaches it.
+    fires when the watermark reaches it. The watermark is the largest event time so far minus
+    ``delay_seconds`` and one millisecond.
 
-    ``fired_seq`` is the arrival at which that happens (NULL if the stream ends first).
+    ``fired_seq`` is the arrival at which that happens: the sensor's first reading where other
+    sensors have taken the watermark further already. Deadlines that the stream never passes give
+    no row.
     """
     r = _readings(spark, base_dir)
-    deadlines = r.groupBy("id").agg((F.min_by("ts", "seq") + after_seconds).alias("__deadline"))
-    reach = deadlines.select((F.col("__deadline") + delay_seconds).alias("__t")).distinct()
+    deadlines = r.groupBy("id").agg((F.min_by("ts", "seq") + after_seconds).alias("__deadline"), F.min("seq").alias("__first"))
+    # Event times are whole seconds, so the millisecond costs one more.
+    ahead = delay_seconds + 1
+    reach = deadlines.select((F.col("__deadline") + ahead).alias("__t")).distinct()
     fired = lateness.first_reaching(r, "ts", "seq", reach, "__t", "fired_seq")
-    out = deadlines.join(fired, F.col("__deadline") + delay_seconds == F.col("__t"), "left")
-    return out.select("id", as_timestamp("__deadline").alias("deadline"), "fired_seq")
+    out = deadlines.join(fired, F.col("__deadline") + ahead == F.col("__t")).where("fired_seq is not null")
+    return out.select("id", as_timestamp("__deadline").alias("deadline"), F.greatest("fired_seq", "__first").alias("fired_seq"))
 
 
 def dynamic_threshold_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -440,7 +445,7 @@ SELECT id, to_timestamp(min(ts)) AT TIME ZONE 'UTC' AS session_start, to_timesta
 FROM s GROUP BY id, sid
 """
 SENSOR_DYNAMIC_SESSIONS_SQL = """
-WITH g AS (SELECT *, least(60, greatest(1, coalesce(vc, 5))) AS gap FROM sensor_readings),
+WITH g AS (SELECT *, greatest(1, coalesce(vc, 5)) AS gap FROM sensor_readings),
 p AS (SELECT *, max(ts + gap) OVER (PARTITION BY id ORDER BY ts RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_end FROM g),
 b AS (SELECT *, max(CASE WHEN prev_end IS NULL OR ts >= prev_end THEN ts END)
                 OVER (PARTITION BY id ORDER BY ts RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sess FROM p)
@@ -497,10 +502,10 @@ SELECT to_timestamp(ws) AT TIME ZONE 'UTC' AS window_start, to_timestamp(ws + 10
 FROM (SELECT *, row_number() OVER (PARTITION BY ws ORDER BY row_count DESC, vc) AS rank FROM k) WHERE rank <= 2
 """
 SENSOR_DEADLINE_ALERTS_SQL = """
-WITH d AS (SELECT id, arg_min(ts, seq) + 5 AS deadline FROM sensor_readings GROUP BY id)
-SELECT id, to_timestamp(deadline) AT TIME ZONE 'UTC' AS deadline,
-       (SELECT min(seq) FROM sensor_readings x WHERE x.ts >= d.deadline + 3) AS fired_seq
-FROM d
+WITH d AS (SELECT id, arg_min(ts, seq) + 5 AS deadline, min(seq) AS first_seq FROM sensor_readings GROUP BY id),
+f AS (SELECT id, deadline, first_seq, (SELECT min(seq) FROM sensor_readings x WHERE x.ts * 1000 - 3001 >= d.deadline * 1000) AS reached FROM d)
+SELECT id, to_timestamp(deadline) AT TIME ZONE 'UTC' AS deadline, greatest(reached, first_seq) AS fired_seq
+FROM f WHERE reached IS NOT NULL
 """
 DYNAMIC_THRESHOLD_ALERTS_SQL = """
 WITH r AS (SELECT rule_ts, arg_max(threshold, seq) AS threshold FROM threshold_rules WHERE threshold IS NOT NULL GROUP BY rule_ts),

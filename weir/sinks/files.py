@@ -8,6 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+#: CSV options that keep text as it is: white space, empty text, NULL, quotes and line breaks.
+CSV_TEXT = {
+    "header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "nullValue": "\\N", "escape": '"',
+}
+#: What reading such files needs besides.
+CSV_TEXT_READ = {"multiLine": "true", "emptyValue": ""}
+
+
 def write_files(
     df: DataFrame,
     path: str,
