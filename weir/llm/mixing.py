@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 #: Documents of a source are dealt over this many ranges of their random tickets.
 _RANGE_BITS = 12
+#: Tasks that the documents of one source meet its plan in, so that a large source is no hot key.
+_SPREAD = 64
 
 
 def ticket(id_col: str, seed: int) -> Column:
@@ -91,12 +93,14 @@ def plan_mix(sizes: DataFrame, weights: DataFrame, budget_share: float = 1.0, ma
 def copies_taken(docs: DataFrame, plan: DataFrame, id_col: str = "doc_id", seed: int = 0) -> DataFrame:
     """Add ``source_size``, ``target`` and ``n_copies`` (how often the mix holds the row) to ``docs``.
 
-    The plan has one small row per source; Spark broadcasts it if its measured size allows, and
-    otherwise splits large sources in the join. Rows with the same id are taken equally often.
+    The plan has one row per source, which is repeated ``_SPREAD`` times so that the documents of a
+    large source meet it in many tasks. Rows with the same id are taken equally often.
     """
     columns = [c for c in docs.columns if c not in ("source_size", "target", "n_copies")]
     extra = F.when(ticket(id_col, seed) < F.col("last_ticket"), 1).otherwise(0)
-    renamed = plan.withColumnRenamed("source", "__s")
-    return docs.select(*[F.col(f"`{c}`") for c in columns]).join(renamed, F.col("source").eqNullSafe(F.col("__s")), "left").select(
+    dealt = docs.select(*[F.col(f"`{c}`") for c in columns], F.pmod(ticket(id_col, seed), F.lit(_SPREAD)).alias("__part"))
+    repeated = plan.withColumnRenamed("source", "__s").withColumn("__p", F.explode(F.sequence(F.lit(0), F.lit(_SPREAD - 1))))
+    matched = dealt.join(repeated, F.col("source").eqNullSafe(F.col("__s")) & (F.col("__part") == F.col("__p")), "left")
+    return matched.select(
         *[F.col(f"`{c}`") for c in columns], "source_size", "target", (F.coalesce("copies", F.lit(0)) + extra).cast("bigint").alias("n_copies")
     )
