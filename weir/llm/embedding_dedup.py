@@ -10,6 +10,7 @@ are never brought together.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,9 +31,17 @@ SLACK = 1e-9
 
 def principal_axes(vectors: DataFrame, size: int) -> np.ndarray:
     """Orthonormal axes (columns) of the unit vectors in ``vectors.unit``, most variance first."""
-    products = F.flatten(F.transform("unit", lambda x: F.transform("unit", lambda y: x * y)))
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((size, size))
+        for batch in batches:
+            units = batch.column(0).flatten().to_numpy().reshape(-1, size)
+            total += units.T @ units
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(size * size)), pa.array(total.ravel())], ["at", "value"])
+
+    # Each task sends its sums of products, ``size`` times ``size`` numbers, however many vectors it reads.
+    products = vectors.select("unit").mapInArrow(run, "at bigint, value double")
     sums = np.zeros(size * size)
-    for r in vectors.select(F.posexplode(products).alias("at", "value")).groupBy("at").agg(F.sum("value").alias("value")).collect():
+    for r in products.groupBy("at").agg(F.sum("value").alias("value")).collect():
         sums[r["at"]] = r["value"]
     return np.linalg.eigh(sums.reshape(size, size))[1][:, ::-1]
 
