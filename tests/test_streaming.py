@@ -105,6 +105,14 @@ def test_micro_batch_counts_add_up_to_word_count(spark, sf001):
     assert_same(total, text.WORD_COUNT_SQL, sf001)
 
 
+def test_lines_are_counted_in_the_five_seconds_they_arrive_in(spark, sf001):
+    got = jobs.micro_batch_word_count(spark, sf001)
+    assert got.select("batch_id").distinct().count() > 1
+    batch = "epoch_us(received_at) // 5000000"
+    tokens = "CASE WHEN value = '' THEN [''] WHEN rtrim(value, ' ') = '' THEN []::VARCHAR[] ELSE string_split(rtrim(value, ' '), ' ') END"
+    assert_same(got, f"SELECT batch_id, word, count(*) AS count FROM (SELECT {batch} AS batch_id, unnest({tokens}) AS word FROM text_lines) GROUP BY ALL", sf001)
+
+
 def test_processing_time_windows_count_every_row(spark, sf001):
     got = jobs.sensor_processing_time_windows(spark, sf001)
     assert_same(got.groupBy("id").agg(F.sum("row_count").alias("n")), "SELECT id, count(*) AS n FROM sensor_readings GROUP BY id", sf001)

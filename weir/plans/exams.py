@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weir.functions.udfs import partial_aggregate
 from weir.sources.tables import load
 
 
@@ -42,20 +41,9 @@ def weighted_average_of(scores: DataFrame) -> DataFrame:
 
 
 def course_average_grade_of(scores: DataFrame) -> DataFrame:
-    """Mean grade per course through a user aggregate in zero / reduce / merge / finish form.
-
-    The reduce step (sum and count) runs per course and input partition before the shuffle, the
-    merge adds the partial states, and finish divides; a popular course is therefore not folded
-    in one task.
-    """
-    graded = scores.where(F.col("grade").isNotNull()).select("course", "grade")
-    return partial_aggregate(
-        graded,
-        ["course"],
-        [F.sum(F.col("grade").cast("long")).alias("s"), F.count(F.lit(1)).alias("n")],
-        [F.sum("s").alias("s"), F.sum("n").alias("n")],
-        lambda st: st.select("course", F.col("n").alias("graded_attempts"), (F.col("s") / F.col("n")).cast("double").alias("avg_grade")),
-    )
+    """Mean grade and number of graded attempts per course."""
+    graded = scores.where(F.col("grade").isNotNull())
+    return graded.groupBy("course").agg(F.count(F.lit(1)).alias("graded_attempts"), F.avg("grade").alias("avg_grade"))
 
 
 def course_average_grade(spark: SparkSession, base_dir: str) -> DataFrame:

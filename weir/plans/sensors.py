@@ -514,8 +514,8 @@ j AS (SELECT s.seq, s.id, s.ts, s.vc, coalesce(r.threshold, 0) AS threshold
 SELECT seq, id, ts, vc, threshold::INTEGER AS threshold FROM j WHERE vc > threshold
 """
 HOURLY_SENSOR_FILES_SQL = """
-SELECT seq, strftime(to_timestamp(ts) AT TIME ZONE 'UTC', '%Y-%m-%d--%H') AS hour_bucket,
-       id || ',' || ts::VARCHAR || ',' || coalesce(vc::VARCHAR, '') AS line
+SELECT strftime(to_timestamp(ts) AT TIME ZONE 'UTC', '%Y-%m-%d %H') AS hour_bucket,
+       coalesce(id, '') || ',' || coalesce(ts::VARCHAR, '') || ',' || coalesce(vc::VARCHAR, '') AS line
 FROM sensor_readings
 """
 SENSOR_RELAY_SQL = "SELECT id, ts, vc, seq FROM sensor_readings"

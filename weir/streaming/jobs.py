@@ -61,9 +61,18 @@ def start_micro_batch_word_count(lines: DataFrame, out: str, checkpoint: str, pr
 
 
 def micro_batch_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Word counts of the micro-batches that a trigger every five seconds makes of the lines.
+
+    The time of arrival of a line, not the clock of this run, says which batch it belongs to, so
+    reruns over stored lines agree. ``batch_id`` numbers the five seconds since the epoch.
+    """
     run = fresh_dir(spark, "micro_batch_word_count")
-    drain(start_micro_batch_word_count(stream_table(spark, base_dir, "text_lines"), f"{run}/out", f"{run}/checkpoint", None))
-    return spark.read.parquet(f"{run}/out").select(F.col("batch_id").cast("bigint"), "word", "count")
+    lines = stream_table(spark, base_dir, "text_lines")
+    batch = F.floor(F.unix_micros("received_at") / 5_000_000).alias("batch_id")
+    counts = lines.select(batch, F.explode(words("value")).alias("word")).groupBy("batch_id", "word").count()
+    writer = counts.writeStream.outputMode("complete").option("checkpointLocation", f"{run}/checkpoint")
+    drain(writer.foreachBatch(lambda found, _: found.write.mode("overwrite").parquet(f"{run}/out")).trigger(availableNow=True).start())
+    return spark.read.parquet(f"{run}/out")
 
 
 # ---------------------------------------------------------------- joins and de-duplication
@@ -129,24 +138,24 @@ def redelivery_dedupe_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- file sinks
 
 def hour_bucket(ts: str = "ts") -> F.Column:
-    """UTC hour of an epoch-seconds event time, as ``yyyy-MM-dd--HH``."""
-    return F.date_format(F.timestamp_seconds(F.col(ts)), "yyyy-MM-dd--HH")
+    """UTC hour of an epoch-seconds event time, as ``yyyy-MM-dd HH``."""
+    return F.date_format(F.timestamp_seconds(F.col(ts)), "yyyy-MM-dd HH")
 
 
 def sensor_line(readings: DataFrame) -> DataFrame:
-    line = F.concat_ws(",", F.col("id"), F.col("ts").cast("string"), F.coalesce(F.col("vc").cast("string"), F.lit("")))
-    return readings.select("seq", hour_bucket().alias("hour_bucket"), line.alias("line"))
+    line = F.concat_ws(",", F.coalesce("id", F.lit("")), F.coalesce(F.col("ts").cast("string"), F.lit("")), F.coalesce(F.col("vc").cast("string"), F.lit("")))
+    return readings.select(hour_bucket().alias("hour_bucket"), line.alias("line"))
 
 
 def start_hourly_files(readings: DataFrame, out: str, checkpoint: str, rows_per_file: int = 100_000, processing_time: str | None = None) -> StreamingQuery:
-    """Readings as JSON text lines (``seq`` and the line ``id,ts,vc``), one folder per event hour.
+    """Readings as text lines ``id,ts,vc``, one folder per event hour.
 
     Files roll at ``rows_per_file`` rows or at each trigger, and become visible only when the
     micro-batch commits in the sink's log, so a restart after a failure adds no duplicates. Late
     rows go to the folder of their own event hour.
     """
     writer = (
-        sensor_line(readings).writeStream.format("json")
+        sensor_line(readings).writeStream.format("text")
         .option("checkpointLocation", checkpoint).option("path", out)
         .option("maxRecordsPerFile", rows_per_file).partitionBy("hour_bucket")
     )
@@ -157,8 +166,8 @@ def hourly_sensor_files(spark: SparkSession, base_dir: str) -> DataFrame:
     ensure_utc(spark)
     run = fresh_dir(spark, "hourly_sensor_files")
     drain(start_hourly_files(stream_table(spark, base_dir, "sensor_readings"), f"{run}/out", f"{run}/checkpoint"))
-    back = spark.read.schema("seq BIGINT, line STRING, hour_bucket STRING").json(f"{run}/out")
-    return back.select("seq", "hour_bucket", "line")
+    back = spark.read.schema("value STRING, hour_bucket STRING").text(f"{run}/out")
+    return back.select("hour_bucket", F.col("value").alias("line"))
 
 
 def start_relay(readings: DataFrame, out: str, checkpoint: str, processing_time: str | None = None) -> StreamingQuery:
@@ -168,7 +177,12 @@ def start_relay(readings: DataFrame, out: str, checkpoint: str, processing_time:
 
 
 def resumable_sensor_relay(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Relay all readings in two runs: the first is stopped once it has copied what had arrived, the
+    second resumes from its checkpoint."""
     run = fresh_dir(spark, "resumable_sensor_relay")
+    first = start_relay(stream_table(spark, base_dir, "sensor_readings"), f"{run}/out", f"{run}/checkpoint", processing_time="1 second")
+    first.processAllAvailable()
+    first.stop()
     drain(start_relay(stream_table(spark, base_dir, "sensor_readings"), f"{run}/out", f"{run}/checkpoint"))
     return spark.read.parquet(f"{run}/out").select("id", "ts", "vc", "seq")
 
