@@ -195,17 +195,16 @@ def test_routes_partition_their_input(spark, sf001):
     assert text.route_lines_by_keyword(spark, sf001).count() == load(spark, sf001, "text_lines").count()
 
 
-def test_more_blocks_when_rows_per_block_is_exceeded(spark, sf001, monkeypatch):
+def test_number_of_blocks_does_not_change_results(spark, sf001):
     from weir.operators import scan
     from weir.sources.tables import load
 
     df = load(spark, sf001, "sensor_readings")
     spec = {"s": ("sum", F.col("vc").cast("long")), "m": ("max", F.struct("vc", "seq"))}
     base = running(df, ["id"], "seq", spec)
-    monkeypatch.setattr(scan, "ROWS_PER_BLOCK", 100)
-    blocked = scan.with_blocks(df, "seq")
+    blocked = scan.with_blocks(df, "seq", 30)
     assert blocked.select(scan.BLOCK).distinct().count() > 20
-    finer = running(df, ["id"], "seq", spec)
+    finer = running(blocked, ["id"], "seq", spec).drop(scan.BLOCK)
     assert base.exceptAll(finer).count() == 0 and finer.exceptAll(base).count() == 0
 
 

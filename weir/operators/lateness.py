@@ -103,7 +103,7 @@ def windows_with_lateness(
         F.count(F.lit(1)).alias("__n0"), F.sum(vc).alias("__s0")
     ))
     reach = on_time.select((F.col("__ws") + size + delay_seconds).alias("__t")).distinct()
-    # One row per distinct window end: broadcast when under the checked bound.
+    # One row per distinct window end.
     fired_at = first_reaching(c, ts, order, reach, "__t", "__fired")
     first = on_time.join(fired_at, (F.col("__ws") + size + delay_seconds) == F.col("__t"), "left").select(
         key, "__ws", F.lit(1).alias("fire_no"), F.col("__fired").alias(f"fired_{order}"),
@@ -158,8 +158,7 @@ def as_of_latest(
     The answer depends only on the fact's time, so the distinct fact times (a partial
     aggregation) are merged with the events on one time axis and scanned with a running maximum of
     ``(time, order, payload)`` structs, in blocks of time. The resulting time-to-payload table is
-    joined back to the facts: broadcast when its size is under the checked bound, so the facts are
-    not shuffled at all, otherwise a shuffle join.
+    joined back to the facts; where it is small, Spark broadcasts it and the facts are not shuffled.
     """
     times = facts.select(F.col(fact_time).cast("bigint").alias("__t")).distinct().withColumn("__fact", F.lit(True))
     ev = events.select(
@@ -187,7 +186,7 @@ def joint_watermark_lateness(
         right.select(F.col(arrival).cast("bigint").alias("__a"), F.lit(None).cast("bigint").alias("__l"), F.col(right_time).cast("bigint").alias("__r"))
     )
     prefix = running(axis, [], "__a", {"__lm": ("max", F.col("__l")), "__rm": ("max", F.col("__r"))}, inclusive=False)
-    # One row per distinct arrival instant: broadcast when under the checked bound.
+    # One row per distinct arrival instant.
     marks = prefix.groupBy("__a").agg(F.max("__lm").alias("__lm"), F.max("__rm").alias("__rm"))
     joint = F.when(F.col("__lm").isNotNull() & F.col("__rm").isNotNull(), F.least("__lm", "__rm") - delay_seconds)
 

@@ -5,8 +5,9 @@ one task. When one sensor holds a third of all readings, or when the prefix runs
 stream (a watermark is the maximum event time seen so far), that task holds a third of the data
 or all of it.
 
-The operators here cut the ``order`` axis into blocks of about equal row counts (approximate
-quantiles of ``order``, so equal values share a block) and compute each prefix in two levels:
+The operators here range-partition the rows by ``order`` once, write them to the shared checkpoint
+folder, and call each partition a block (equal values share one). Each prefix is then computed in
+two levels:
 
 1. within ``(key, block)``: an ordinary running window, one bounded partition per task;
 2. per ``(key, block)``: the block's total; a running aggregate over blocks gives the carry-in
@@ -19,18 +20,14 @@ aggregates: sums, counts, maxima and minima (of numbers or of structs, which giv
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from weir.session import default_parallelism
+from weir.session import default_parallelism, materialize
 
 BLOCK = "_blk"
-# Target rows per block, and the most blocks one scan uses (the quantile sketch grows with it).
-ROWS_PER_BLOCK = 2_000_000
-MAX_BLOCKS = 100_000
 
 _AGG: dict[str, Callable[[Column], Column]] = {
     "sum": F.sum,
@@ -47,48 +44,18 @@ _MERGE: dict[str, Callable[[Column], Column]] = {
 }
 
 
-def block_bounds(df: DataFrame, order: str, n_blocks: int) -> tuple[int, list[float]]:
-    """Row count and approximate ``1/n .. (n-1)/n`` quantiles of ``order`` (the inner block
-    boundaries), from one aggregation pass."""
-    probs = [i / n_blocks for i in range(1, n_blocks)]
-    aggs = [F.count(F.lit(1)).alias("rows")]
-    if probs:
-        aggs.append(F.percentile_approx(F.col(order), probs, 4 * n_blocks).alias("q"))
-    row = df.agg(*aggs).collect()[0]
-    quantiles = row["q"] if probs and row["q"] is not None else []
-    return row["rows"], sorted({float(q) for q in quantiles if q is not None and not math.isnan(float(q))})
-
-
-def with_blocks(df: DataFrame, order: str, n_blocks: int | None = None, bounds: Sequence[float] | None = None) -> DataFrame:
-    """Add ``_blk``: the number of the contiguous ``order`` range the row falls in.
+def with_blocks(df: DataFrame, order: str, n_blocks: int | None = None) -> DataFrame:
+    """Write ``df`` once, with ``_blk``: the number of the contiguous ``order`` range the row falls in.
 
     Blocks hold about equal row counts, rows with equal ``order`` share a block, and a larger
-    ``order`` never has a smaller block number. By default there are as many blocks as shuffle
-    partitions, or more when that would leave over ``ROWS_PER_BLOCK`` rows per block (at most
-    ``MAX_BLOCKS``); the boundaries and the row count come from the same aggregation pass, and a
-    second, finer pass runs only when more blocks are needed.
+    ``order`` never has a smaller block number (NULL comes first). There are as many blocks as
+    shuffle partitions unless ``n_blocks`` says otherwise; adaptive execution joins small ones.
+    Every pass over the blocks reads the written rows, so ``df`` itself is computed once.
     """
     if BLOCK in df.columns:
         return df
-    if bounds is not None:
-        splits = list(bounds)
-    else:
-        first = n_blocks or default_parallelism(df.sparkSession)
-        rows, splits = block_bounds(df, order, first)
-        wanted = min(MAX_BLOCKS, math.ceil(rows / ROWS_PER_BLOCK))
-        if n_blocks is None and wanted > first:
-            rows, splits = block_bounds(df, order, wanted)
-    if not splits:
-        return df.withColumn(BLOCK, F.lit(0))
-    from pyspark.ml.feature import Bucketizer
-
-    src = "__blk_in"
-    out = "__blk_out"
-    bucketizer = Bucketizer(
-        splits=[-math.inf, *splits, math.inf], inputCol=src, outputCol=out, handleInvalid="keep"
-    )
-    staged = df.withColumn(src, F.col(order).cast("double"))
-    return bucketizer.transform(staged).withColumn(BLOCK, F.col(out).cast("int")).drop(src, out)
+    ranged = df.repartitionByRange(n_blocks, order) if n_blocks else df.repartitionByRange(order)
+    return materialize(ranged.withColumn(BLOCK, F.spark_partition_id()))
 
 
 def running(

@@ -1,20 +1,19 @@
 """Per-row stateful folds in arrival order, in batch form.
 
 Each operator emits one result per input row: the state of the row's key after (or before) the
-row. Associative folds (sums, counts, maxima, "latest value") are blocked running scans. Running
-top-k lists and full histograms have no built-in window aggregate, so each ``(key, block)`` group
-is folded in pandas, seeded with the state carried in from the key's earlier blocks; the seeds
-are folded per key over the small per-block summaries.
+row. Associative folds (sums, counts, maxima, "latest value") are blocked running scans, and
+running top-k lists are ``k`` running maxima. Full histograms have no built-in window aggregate,
+so each ``(key, block)`` group is folded in pandas, seeded with the state carried in from the key's
+earlier blocks; the seeds are folded per key over the small per-block summaries.
 """
 
 from __future__ import annotations
 
 import bisect
-import heapq
 from collections import Counter
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from weir.operators.ranking import top_n_per_group
@@ -26,64 +25,43 @@ def _groups(pdf: pd.DataFrame, keys: list[str]):
     return list(zip(*(pdf[k].tolist() for k in keys)))
 
 
+def _largest_so_far(df: DataFrame, part: list[str], order: list[str], value: str, k: int, out: str) -> DataFrame:
+    """Add ``out``: the ``k`` largest non-NULL values up to each row of its partition, descending.
+
+    The smaller of each value and the maximum before it is passed on to the next running maximum:
+    what is passed on, together with the maximum, is always all values so far.
+    """
+    earlier = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    levels = df.withColumn("__v", F.col(value))
+    for i in range(k):
+        both = F.col("__v").isNotNull() & F.col("__before").isNotNull()
+        levels = (
+            levels.withColumn("__before", F.max("__v").over(earlier))
+            .withColumn(f"__top{i}", F.greatest("__v", "__before"))
+            .withColumn("__v", F.when(both, F.least("__v", "__before")))
+        )
+    tops = [f"__top{i}" for i in range(k)]
+    return levels.withColumn(out, F.array_compact(F.array(*tops))).drop("__v", "__before", *tops)
+
+
 def running_top_k(df: DataFrame, key: str, value: str, order: str, k: int = 3, out: str = "top") -> DataFrame:
     """``(order, key, out)``: after each row, the ``k`` largest non-NULL values of its key so far,
     descending, duplicates kept.
 
-    Per block, the block's own top ``k`` is a group limit (``row_number() <= k``, applied before
-    the shuffle); a key's carry-in for a block is the top ``k`` of its earlier blocks, folded per
-    key over one small row per block. The rows are then folded once per (key, block) in a sorted
-    stream, with plain comparisons per row.
+    Each block's rows get the largest values within the block. What a key's earlier blocks add
+    comes from a table of at most ``k`` values per (key, block), each block's own top ``k``.
     """
     blocked = with_blocks(df.select(key, value, order), order)
-    nn = blocked.where(F.col(value).isNotNull())
-    block_top = top_n_per_group(nn, [key, BLOCK], [F.col(value).desc(), F.col(order).asc()], k, "__r")
-    tops = block_top.groupBy(key, BLOCK).agg(F.collect_list(value).alias("__top"))
-    present = blocked.select(key, BLOCK).distinct().join(tops, [key, BLOCK], "left")
-
-    def carry(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(BLOCK)
-        acc: list[int] = []
-        seeds = []
-        for top in pdf["__top"]:
-            seeds.append(list(acc))
-            if top is not None:
-                acc = heapq.nlargest(k, acc + [int(v) for v in top])
-        return pd.DataFrame({key: pdf[key].values, BLOCK: pdf[BLOCK].values, "__seed_top": seeds})
-
-    seeds = present.groupBy(key).applyInPandas(carry, f"{key} string, {BLOCK} int, __seed_top array<int>")
-    stream = seeded_stream(blocked, seeds, [key], order)
-
-    def fold(batches):
-        current = None
-        acc: list = []
-        for pdf in batches:
-            groups = _groups(pdf, [key, BLOCK])
-            seeds_col = pdf["__seed_top"].tolist()
-            is_seed = pdf["__seed"].tolist()
-            vals = pdf[value].tolist()
-            seqs = pdf[order].tolist()
-            orders, ids, outs = [], [], []
-            for i, g in enumerate(groups):
-                if g != current:
-                    current, acc = g, []
-                if is_seed[i]:
-                    acc = [int(x) for x in seeds_col[i]] if seeds_col[i] is not None else []
-                    continue
-                v = vals[i]
-                if v is not None and v == v:
-                    v = int(v)
-                    if len(acc) < k or v > acc[-1]:
-                        pos = len(acc)
-                        while pos > 0 and acc[pos - 1] < v:
-                            pos -= 1
-                        acc = (acc[:pos] + [v] + acc[pos:])[:k]
-                orders.append(seqs[i])
-                ids.append(g[0])
-                outs.append(list(acc))
-            yield pd.DataFrame({order: pd.Series(orders, dtype="int64"), key: ids, out: outs})
-
-    return stream.mapInPandas(fold, f"{order} bigint, {key} string, {out} array<int>")
+    here = _largest_so_far(blocked, [key, BLOCK], [order], value, k, "__here")
+    tops = top_n_per_group(blocked.where(F.col(value).isNotNull()), [key, BLOCK], [F.col(value).desc(), F.col(order).asc()], k, "__r")
+    # A row without a value ahead of each block's values meets exactly those of earlier blocks.
+    heads = blocked.select(key, BLOCK).distinct().withColumn("__r", F.lit(0))
+    summary = tops.select(key, BLOCK, value, "__r").unionByName(heads, allowMissingColumns=True)
+    carried = _largest_so_far(summary, [key], [BLOCK, "__r"], value, k, "__carried").where(F.col("__r") == 0)
+    same = F.col(f"h.{key}").eqNullSafe(F.col(f"c.{key}")) & (F.col(f"h.{BLOCK}") == F.col(f"c.{BLOCK}"))
+    joined = here.alias("h").join(carried.select(key, BLOCK, "__carried").alias("c"), same)
+    merged = F.slice(F.sort_array(F.concat("__here", "__carried"), asc=False), 1, k)
+    return joined.select(f"h.{order}", f"h.{key}", merged.alias(out))
 
 
 def running_histogram(df: DataFrame, key: str, value: str, order: str, out: str = "histogram") -> DataFrame:

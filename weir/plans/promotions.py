@@ -7,11 +7,10 @@ start, are skipped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weir.functions.dates import date_range, epoch_day, is_blank, parse_ymd
-from weir.operators.scan import running
 from weir.session import fresh_dir
 from weir.sinks.files import CSV_TEXT, CSV_TEXT_READ
 from weir.sources.tables import load
@@ -28,12 +27,12 @@ def covered_days(promos: DataFrame, key: str = "brand", start: str = "stt", end:
 
     Intervals are not expanded into days. Intervals sharing a start keep only the longest; then,
     in start order, each interval is clipped to begin after the latest end of all earlier
-    intervals of its key, and the remaining lengths are summed. The "latest earlier end" is a
-    running maximum computed in blocks of start dates, so a brand holding a large share of the
-    rows is still spread over many tasks.
+    intervals of its key, and the remaining lengths are summed. The ordered step sees at most one
+    row per key and calendar day, however many rows a key has.
     """
     spans = usable_intervals(promos, key, start, end).groupBy(key, "s").agg(F.max("e").alias("e"))
-    with_prev = running(spans, [key], "s", {"prev_end": ("max", F.col("e"))}, inclusive=False)
+    earlier = Window.partitionBy(key).orderBy("s").rowsBetween(Window.unboundedPreceding, -1)
+    with_prev = spans.withColumn("prev_end", F.max("e").over(earlier))
     begin = F.greatest(F.col("s"), F.coalesce(F.col("prev_end") + 1, F.col("s")))
     length = F.greatest(F.lit(0), F.col("e") - begin + 1)
     return with_prev.groupBy(key).agg(F.sum(length).cast("bigint").alias("days"))
