@@ -25,7 +25,7 @@ from weir.llm.expressions import text_or_empty
 from weir.llm.hashed_words import MIX, hash_words, mixed
 
 #: Bytes of text in a chunk and, at most about as many, behind the keys of a range.
-CHUNK_BYTES = 24_000_000
+CHUNK_BYTES = 12_000_000
 #: Stands for the end of a text, and for its beginning as the state before the first word.
 END = np.uint64(0x5BD1E995CAFEF00D)
 
