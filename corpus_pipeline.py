@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from weir.llm import bpe_codec, jaccard_join, line_dedup, mixing, quality
 from weir.llm.expressions import WORD, text_or_empty
-from weir.llm.queries import rotating_weights, tokenizer_file
+from weir.llm.queries import MIX_SHARE, rotating_weights, tokenizer_file
 from weir.session import fresh_dir, materialize
 from weir.sources.tables import load
 
@@ -39,7 +39,7 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 def mix_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Repeat or leave out documents so that the sources reach their shares of the mix."""
     sizes = materialize(docs.select("doc_id", "source", F.regexp_count(text_or_empty("text"), F.lit(WORD)).cast("bigint").alias("size")))
-    plan = mixing.plan_mix(sizes, rotating_weights(sizes), budget_share=1.0)
+    plan = mixing.plan_mix(sizes, rotating_weights(sizes), budget_share=MIX_SHARE)
     taken = mixing.copies_taken(docs, plan)
     return taken.select(*COLUMNS, F.explode(F.array_repeat(F.lit(1), F.col("n_copies").cast("int")))).select(*COLUMNS)
 

@@ -2,12 +2,13 @@
 
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
-from weir.llm import fingerprints, jaccard_join, language_model, line_dedup, mixing, quality
+import corpus_pipeline
+from weir.llm import fingerprints, jaccard_join, language_model, line_dedup, mixing, quality, queries
 
 SCHEMA = "doc_id long, text string"
 
@@ -85,6 +86,17 @@ def test_mix_reaches_capped_targets(spark):
     assert sorted(map(str, first)) == sorted(map(str, mixing.copies_taken(sizes, plan).collect()))
 
 
+def test_pipeline_takes_as_much_as_the_mix_of_documents(spark, tmp_path):
+    # Made-up texts of one to nine words from three sources.
+    rows = [(i, "word " * (1 + i % 9), "en", "abc"[i % 3], 5 * (1 + i % 9)) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    expected = {r.doc_id: r.taken // r.size for r in queries.mix_documents(spark, str(tmp_path)).collect() if r.taken}
+    got = Counter(r.doc_id for r in corpus_pipeline.mix_sources(spark, docs, str(tmp_path)).collect())
+    assert got == expected
+    assert sum(n * (1 + i % 9) for i, n in got.items()) == pytest.approx(1.5 * sum(1 + i % 9 for i in range(300)), abs=15)
+
+
 def test_fingerprints_follow_edits_and_order(spark):
     rng = random.Random(2)
     words = [f"w{rng.randrange(4000)}" for _ in range(1500)]

@@ -19,6 +19,10 @@ from weir.operators.ranking import sorted_positions
 from weir.session import materialize
 from weir.sources.tables import load
 
+#: Size of the mix of all sources, in sizes of the corpus. Sources with a small weight are left out
+#: in part; at this size that is little, while large weights repeat their sources.
+MIX_SHARE = 1.5
+
 
 def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
     """Content of a tokenizer file. The driver reads it and sends it to the executors."""
@@ -69,11 +73,11 @@ def rotating_weights(sizes: DataFrame, weights: tuple[int, ...] = (3, 1, 2)) ->
 
 
 def mix_documents(spark: SparkSession, base_dir: str) -> DataFrame:
-    """How much of every document a mix of all sources takes, at 1.5 times the size of the corpus."""
+    """How much of every document a mix of all sources takes, at ``MIX_SHARE`` times the size of the corpus."""
     docs = load(spark, base_dir, "documents")
     # Word counts are needed three times; the table of them is a small part of the texts.
     sizes = materialize(docs.select("doc_id", "source", F.regexp_count(text_or_empty("text"), F.lit(WORD)).cast("bigint").alias("size")))
-    taken = mixing.copies_taken(sizes, mixing.plan_mix(sizes, rotating_weights(sizes), budget_share=1.5))
+    taken = mixing.copies_taken(sizes, mixing.plan_mix(sizes, rotating_weights(sizes), budget_share=MIX_SHARE))
     return taken.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("n_copies")).alias("taken"))
 
 
