@@ -42,3 +42,19 @@ def test_links_match_all_pairs(spark, monkeypatch):
         assert (got[i].n_links, got[i].component_id, got[i].kept) == (0, i, True)
     none = spark.createDataFrame([], "vec_id long, embedding array<double>")
     assert embedding_dedup.link_vectors(none).collect() == []
+
+
+def test_vectors_of_each_length_link_among_themselves(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "TILE", 16)
+    rng = np.random.default_rng(8)
+    # Two lengths of several tiles each, and a single longer vector.
+    groups = [np.repeat(rng.normal(size=(8, n)), 5, axis=0) + rng.normal(scale=0.2, size=(40, n)) for n in (24, 9)] + [np.ones((1, 25))]
+    expected = []
+    for x in groups:
+        x = x / np.linalg.norm(x, axis=1)[:, None]
+        expected += ((x @ x.T >= 0.9).sum(1) - 1).tolist()
+    rows = list(enumerate(v.tolist() for x in groups for v in x))
+    got = {r.vec_id: r for r in embedding_dedup.link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
+    assert [got[i].n_links for i in range(81)] == expected
+    assert min(sum(expected[:40]), sum(expected[40:80])) > 20
+    assert all((got[i].component_id < 40) == (i < 40) for i in range(80)) and got[80].component_id == 80
