@@ -122,7 +122,7 @@ def test_language_model_matches_plain_counts(spark):
             two[a, b] += 1
     norm = sum(one.values()) + 0.1 * (len(one) + 1)
     p = lambda w: (one.get(w, 0) + 0.1) / norm
-    got = language_model.score_texts(spark.createDataFrame([*docs.items()], SCHEMA), F.col("doc_id").isin(*training), prior=2.0).collect()
+    got = language_model.score_texts(spark.createDataFrame([*docs.items()], SCHEMA), F.col("doc_id").isin(*training), order=2, prior=2.0).collect()
     assert len(got) == len(docs)
     for r in got:
         t = tokens[r.doc_id]
@@ -131,6 +131,34 @@ def test_language_model_matches_plain_counts(spark):
         assert r.score == pytest.approx(sum(log10((two.get((a, b), 0) + 2 * p(b)) / (one.get(a, 0) + 2)) for a, b in zip(["</s>", *t], t)))
 
 
+@pytest.mark.parametrize("order", [3, 4])
+def test_language_model_fails_over_to_shorter_contexts(spark, order):
+    from math import log10
+
+    # Made-up texts; some repeat long runs, others share only their last words.
+    docs = {1: "a b c d", 2: "a b c e", 3: "x b c d", 4: "a b", 5: "", 6: "a", 7: "a b c d", 8: "y b c d e", 9: "b c a b c d"}
+    training = {1, 2, 3, 4, 5, 6}
+    texts = {i: ["</s>", *t.split(), "</s>"] for i, t in docs.items()}
+    arcs = defaultdict(Counter)
+    for i in training:
+        for at in range(1, len(texts[i])):
+            for begin in range(max(0, at - order + 1), at + 1):
+                arcs[tuple(texts[i][begin:at])][texts[i][at]] += 1
+    root = arcs[()]
+
+    def p(context, word):
+        if not context:
+            return (root[word] + 0.1) / (root.total() + 0.1 * (len(root) + 1))
+        state = arcs.get(context, Counter())
+        return (state[word] + 2 * p(context[1:], word)) / (state.total() + 2)
+
+    got = language_model.score_texts(spark.createDataFrame([*docs.items()], SCHEMA), F.col("doc_id").isin(*training), order=order, prior=2.0).collect()
+    assert len(got) == len(docs)
+    for r in got:
+        t = texts[r.doc_id]
+        assert r.score == pytest.approx(sum(log10(p(tuple(t[max(0, at - order + 1) : at]), t[at])) for at in range(1, len(t))))
+
+
 def test_quality_classifier_on_held_out_texts(spark):
     rng = random.Random(4)
     word = lambda: "".join(rng.choices("abcdefghij", k=rng.randint(1, 9)))

@@ -1,9 +1,10 @@
-"""Log-probabilities of texts under a smoothed word bigram model, as a backoff automaton.
+"""Log-probabilities of texts under a smoothed model of word runs, as a backoff automaton.
 
-The states of the automaton are the words seen in training. A state has an arc for every word that
-followed it there, and a failure arc, weighted with what smoothing leaves for unseen words, to the
-root, whose arcs are the single words. A text is read once from left to right: each word is found
-on an arc of the current state or, over the failure arc, at the root, and its weight is added.
+The states of the automaton are the contexts seen in training: runs of up to ``order - 1`` words. A
+state has an arc for every word that followed it there, and a failure arc, weighted with what
+smoothing leaves for unseen words, to the context without its first word, and so on to the root,
+whose arcs are the single words. A text is read once from left to right: each word is found on an
+arc of the current state or, over failure arcs, of a shorter context, and the weights are added.
 
 The model grows with the corpus and fits no single machine, so it is kept in ranges of hashed keys.
 Documents are grouped into chunks. A chunk asks the ranges for the states and arcs that its own
@@ -24,8 +25,9 @@ from pyspark.sql import functions as F
 from weir.llm.expressions import text_or_empty
 from weir.llm.hashed_words import MIX, hash_words, mixed
 
-#: Bytes of text in a chunk and, at most about as many, behind the keys of a range.
-CHUNK_BYTES = 12_000_000
+#: Bytes of text in a chunk times the order of the model, as each word has a key for every length of
+#: run; at most about as many are behind the keys of a range.
+CHUNK_BYTES = 24_000_000
 #: Stands for the end of a text, and for its beginning as the state before the first word.
 END = np.uint64(0x5BD1E995CAFEF00D)
 
@@ -40,10 +42,11 @@ def unpack(packed: bytes, kind: type) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(width, -1).T).view(kind).ravel()
 
 
-def keys_of(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Keys of the single words and of the word pairs of all texts, and where each text begins.
+def keys_of(texts: pa.Array | pa.ChunkedArray, order: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """Keys of the runs of 1, 2, ... ``order`` words that end at each word of all texts, and where each text begins.
 
-    Every text ends with END, which the next text's first word follows.
+    Every text ends with END, which also stands before its first word. Runs that would begin
+    earlier have the key 0.
     """
     found, counts = hash_words(texts)
     starts = np.cumsum(counts + 1) - counts - 1
@@ -51,30 +54,35 @@ def keys_of(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     inside = np.ones(len(words), bool)
     inside[starts + counts] = False
     words[inside] = found
-    before = np.concatenate([[END], words[:-1]]).astype(np.uint64)
-    return words, mixed(before * MIX ^ words), starts
+    at = np.arange(len(words)) - np.repeat(starts, counts + 1)
+    runs = [words]
+    for length in range(2, order + 1):
+        before = np.concatenate([[END], runs[-1][:-1]]).astype(np.uint64)
+        runs.append(np.where(at >= length - 2, mixed(before * MIX ^ words), np.uint64(0)))
+    return runs, starts
 
 
-def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text: str = "text", prior: float = 40.0, floor: float = 0.1) -> DataFrame:
+def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text: str = "text", order: int = 3, prior: float = 40.0, floor: float = 0.1) -> DataFrame:
     """One row per document: ``id_col, training, n_tokens, n_known, train_tokens, base_score, score``.
 
     The model learns from the rows for which ``training`` is true. A text's tokens are its words
     (A-Z in lower case) and one end. ``base_score`` is the log10 probability under single words
     alone, each counted ``floor`` times more than seen; ``score`` is that of the automaton, in which
-    an arc's probability is ``(count + prior * p(word)) / (state's count + prior)``. ``n_known``
-    counts tokens seen in training. NULL and empty texts are just an end. Repeated rows count and
+    an arc's probability is ``(count + prior * p) / (state's count + prior)``, with ``p`` that of the
+    word after the next shorter context. Runs have up to ``order`` words. ``n_known`` counts tokens
+    seen in training. NULL and empty texts are just an end. Repeated rows count and
     are scored one by one. Without training rows, both scores are those of a single unseen word.
     """
     body = text_or_empty(F.col(f"`{text}`"))
     rows = docs.select(F.col(f"`{id_col}`").alias("id"), body.alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = max(1, math.ceil(size / CHUNK_BYTES))
+    parts = max(1, math.ceil(size * order / CHUNK_BYTES))
     # Ranges are cut by the upper bits of the keys.
     bits = max(1, math.ceil(math.log2(parts)))
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words, _, _ = keys_of(batch.column(0))
+            (words,), _ = keys_of(batch.column(0), 1)
             found, n = np.unique(words.view(np.int64), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], ["word", "n"])
 
@@ -86,10 +94,10 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text:
 
     def ask(table: pa.Table) -> pa.Table:
         """The keys that a chunk needs, by range, with their counts in its training texts."""
-        words, pairs, starts = keys_of(table["text"])
-        learns = np.repeat(table["training"].to_numpy(), np.diff(np.append(starts, len(words))))
-        keys, place = np.unique(np.concatenate([words, pairs, [END]]), return_inverse=True)
-        counts = np.bincount(place, np.concatenate([learns, learns, [False]]), len(keys)).astype(np.uint32)
+        runs, starts = keys_of(table["text"], order)
+        learns = np.repeat(table["training"].to_numpy(), np.diff(np.append(starts, len(runs[0]))))
+        keys, place = np.unique(np.concatenate([*runs, [END]]), return_inverse=True)
+        counts = np.bincount(place, np.concatenate([*[learns] * order, [False]]), len(keys)).astype(np.uint32)
         ranges = (keys >> np.uint64(64 - bits)).astype(np.int64)
         borders = np.searchsorted(ranges, np.arange((1 << bits) + 1))
         filled = [r for r in range(1 << bits) if borders[r] < borders[r + 1]]
@@ -108,20 +116,22 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text:
         return pa.table({"chunk": table["chunk"], "range": table["range"], "totals": [pack(t) for t in np.split(totals, borders)]})
 
     def read(table: pa.Table, answers: pa.Table) -> pa.Table:
-        """Read all texts of a chunk at once, each position in the state that the word before it leads to."""
-        words, pairs, starts = keys_of(table["text"])
-        _, place = np.unique(np.concatenate([words, pairs, [END]]), return_inverse=True)
+        """Read all texts of a chunk at once, each position in the state that the words before it lead to."""
+        runs, starts = keys_of(table["text"], order)
+        _, place = np.unique(np.concatenate([*runs, [END]]), return_inverse=True)
         totals = np.concatenate([unpack(t, np.uint64) for t in answers.sort_by("range")["totals"].to_pylist()]).astype(float)
-        seen = totals[place]
-        word, arc, end = seen[: len(words)], seen[len(words) : -1], seen[-1]
-        state = np.concatenate([[end], word[:-1]])
-        root = (word + floor) / norm
-        failure = prior / (state + prior)
-        weight = np.where(arc > 0, arc / (state + prior) + failure * root, failure * root)
+        word, end = totals[place[: len(runs[0])]], totals[place[-1]]
+        weight = root = (word + floor) / norm
+        shorter = word
+        # From the root to longer contexts: where a context has no arc for the word, its failure arc counts.
+        for run, at in zip(runs[1:], np.split(place[:-1], order)[1:]):
+            state, arc = np.concatenate([[end], shorter[:-1]]), totals[at]
+            weight = np.where(run > 0, (arc + prior * weight) / (state + prior), weight)
+            shorter = arc
         add = lambda values: np.add.reduceat(values, starts)
         return pa.table({
             "id": table["id"], "training": table["training"],
-            "n_tokens": pa.array(np.diff(np.append(starts, len(words)))), "n_known": pa.array(add((word > 0).astype(np.int64))),
+            "n_tokens": pa.array(np.diff(np.append(starts, len(word)))), "n_known": pa.array(add((word > 0).astype(np.int64))),
             "base_score": pa.array(add(np.log10(root))), "score": pa.array(add(np.log10(weight))),
         })
 
