@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weir.llm import bpe_codec, embedding_dedup, jaccard_join, language_model, line_dedup, mixing, quality, token_counts
+from weir.llm import bpe_codec, embedding_dedup, jaccard_join, language_model, line_dedup, mixing, quality, secrets, token_alignment, token_counts
 from weir.llm.expressions import WORD, text_or_empty
 from weir.operators.ranking import sorted_positions
 from weir.session import materialize
@@ -100,3 +100,26 @@ def score_document_language(spark: SparkSession, base_dir: str) -> DataFrame:
 def link_similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents: runs of four words, similarity of 0.85 or more."""
     return jaccard_join.link_documents(load(spark, base_dir, "documents"), words=4, percent=85)
+
+
+def align_document_tokens(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how common their links are in the corpus."""
+    pieces = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes()
+    docs = load(spark, base_dir, "documents").select("doc_id", "text")
+    aligned = token_alignment.align_tokens(docs, tokenizer_file("byte_bpe_50k.json", tokenizer_dir), pieces)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    counted = token_alignment.count_links(aligned.withColumn("groups_sha256", digest).drop("text", "groups"))
+    return counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def scan_documents_for_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Passwords, keys and random-looking strings in every document, with their positions."""
+    docs = load(spark, base_dir, "documents")
+    found = docs.select("doc_id", secrets.find_secrets(F.col("text")).alias("found"))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    of_kind = lambda kind: F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("bigint")
+    return found.select(
+        "doc_id", *[of_kind(kind).alias(f"n_{kind}") for kind in secrets.KINDS],
+        F.sha2(listed(F.filter("found", lambda s: s["kind"] != "entropy")), 256).alias("base_sha256"),
+        listed(F.col("found")).alias("spans"),
+    )
