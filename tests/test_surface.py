@@ -9,10 +9,10 @@ from weir.functions.numbers import fingerprint
 from weir.functions.udfs import partial_aggregate, register_pad_function, split_words_udtf, weighted_mean_udf
 from weir.operators.layout import bucket_by_modulo, bucket_by_prefix, cluster_by_key, fan_out, map_lookup, rebalance, route, split_by_filter
 from weir.plans import clickstream, sensors
-from weir.sinks.custom import write_custom, write_sequence_file
+from weir.sinks.custom import write_custom
 from weir.sinks.files import compact_files, write_files, write_lines, write_routed
 from weir.sinks.kafka import to_kafka_records
-from weir.sources.files import read_columnar, read_delimited, read_json, read_lines, read_lines_with_file, read_sequence_file
+from weir.sources.files import read_columnar, read_delimited, read_json, read_lines, read_lines_with_file
 from weir.sources.generators import generate_sequence, generate_table
 from weir.sources.tables import load
 from weir.streaming import jobs
@@ -35,7 +35,7 @@ def test_line_and_delimited_round_trips(spark):
     assert read_lines(spark, f"{d}/lines").count() == 3
 
 
-def test_columnar_json_and_sequence_round_trips(spark):
+def test_columnar_and_json_round_trips(spark):
     d = fresh()
     df = spark.createDataFrame([(1, "x"), (2, "y")], "id long, v string")
     for fmt in ("parquet", "orc", "json"):
@@ -43,8 +43,6 @@ def test_columnar_json_and_sequence_round_trips(spark):
     assert sorted(read_columnar(spark, f"{d}/parquet").collect()) == sorted(df.collect())
     assert sorted(read_columnar(spark, f"{d}/orc", "orc").collect()) == sorted(df.collect())
     assert sorted(read_json(spark, f"{d}/json", "id long, v string").collect()) == sorted(df.collect())
-    write_sequence_file(df, f"{d}/seq", "id", "v")
-    assert sorted((r.key, r.value) for r in read_sequence_file(spark, f"{d}/seq").collect()) == [("1", "x"), ("2", "y")]
 
 
 def test_routed_output_is_sorted_and_partitions_input(spark, sf001):

@@ -37,8 +37,3 @@ def write_custom(df: DataFrame, writer_factory: Callable[[], object]) -> None:
 def stream_custom(stream: DataFrame, writer_factory: Callable[[], object], checkpoint: str) -> StreamingQuery:
     """Run the writer over every partition of every micro-batch of a stream."""
     return stream.writeStream.foreach(writer_factory()).option("checkpointLocation", checkpoint).start()
-
-
-def write_sequence_file(df: DataFrame, path: str, key: str, value: str) -> None:
-    """Write ``(key, value)`` text pairs as Hadoop SequenceFiles for jobs that read them."""
-    df.select(key, value).rdd.map(lambda r: (str(r[0]), str(r[1]))).saveAsSequenceFile(path)

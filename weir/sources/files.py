@@ -1,5 +1,4 @@
-"""File sources: text lines (optionally tagged with their file), delimited text, JSON, columnar
-formats and key/value sequence files left by earlier jobs.
+"""File sources: text lines (optionally tagged with their file), delimited text, JSON and columnar formats.
 
 Many small files are packed into few read partitions by Spark's file scan
 (``spark.sql.files.maxPartitionBytes``); nothing here lists or opens files itself.
@@ -67,9 +66,3 @@ def read_json(spark: SparkSession, path: str, schema: T.StructType | str | None
 def read_columnar(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Parquet or ORC files."""
     return spark.read.format(fmt).load(path)
-
-
-def read_sequence_file(spark: SparkSession, path: str, key: str = "key", value: str = "value") -> DataFrame:
-    """Key/value SequenceFiles written by an earlier job, as a two-column DataFrame of text."""
-    rdd = spark.sparkContext.sequenceFile(path)
-    return rdd.toDF([key, value]).select(F.col(key).cast("string"), F.col(value).cast("string"))
