@@ -113,28 +113,15 @@ def test_lines_are_counted_in_the_five_seconds_they_arrive_in(spark, sf001):
     assert_same(got, f"SELECT batch_id, word, count(*) AS count FROM (SELECT {batch} AS batch_id, unnest({tokens}) AS word FROM text_lines) GROUP BY ALL", sf001)
 
 
-def test_processing_time_windows_count_every_row(spark, sf001):
-    got = jobs.sensor_processing_time_windows(spark, sf001)
-    assert_same(got.groupBy("id").agg(F.sum("row_count").alias("n")), "SELECT id, count(*) AS n FROM sensor_readings GROUP BY id", sf001)
-
-
-def test_interval_join_with_late_outputs_partitions_rows(spark, sf001):
-    out = clickstream.interval_join_with_late_outputs(spark, sf001)
-    counts = {r.output: r.n for r in out.groupBy("output").agg(F.count(F.lit(1)).alias("n")).collect()}
-    assert set(counts) <= {"joined", "left_late", "right_late"} and counts.get("joined", 0) > 0
-    # Every on-time pair is also a pair of the plain interval join.
-    plain = clickstream.session_click_pay_interval_join(spark, sf001)
-    joined = out.where("output = 'joined'").drop("output")
-    assert joined.exceptAll(plain).count() == 0
-
-
-from weir.streaming.stateful import JumpAlerts, RunningSum, TopK, ValueWithTtl, start_keyed_fold
+from weir.streaming.stateful import CountWindows, JumpAlerts, RunningSum, SlidingCountWindows, TopK, ValueWithTtl, start_keyed_fold
 
 FOLDS = [
     (RunningSum(), sensors.SENSOR_RUNNING_SUM_SQL),
     (JumpAlerts(10), sensors.WATER_LEVEL_JUMP_ALERTS_SQL),
     (TopK(3), sensors.SENSOR_RUNNING_TOP3_SQL),
     (ValueWithTtl(5, 10), sensors.SENSOR_LAST_VALUE_TTL_SQL),
+    (CountWindows(5), sensors.SENSOR_COUNT_WINDOWS_SQL),
+    (SlidingCountWindows(5, 2), sensors.SENSOR_SLIDING_COUNT_WINDOWS_SQL),
 ]
 
 

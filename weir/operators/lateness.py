@@ -12,7 +12,7 @@ task holds the whole stream.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weir.operators.scan import prior_max, running
@@ -173,26 +173,17 @@ def as_of_latest(
 
 
 def joint_watermark_lateness(
-    left: DataFrame, right: DataFrame, left_time: str, right_time: str, arrival: str, delay_seconds: int
-) -> tuple[DataFrame, DataFrame]:
-    """Flag rows of two streams that are behind their joint watermark when they arrive.
-
-    Each side's watermark at an arrival instant is its largest event time among rows that
-    arrived strictly earlier, minus the delay; the joint watermark is the smaller of the two and
-    does not exist until both sides have rows. Times and ``arrival`` are epoch seconds. Returns
-    both inputs with a boolean ``late`` column.
-    """
-    axis = left.select(F.col(arrival).cast("bigint").alias("__a"), F.col(left_time).cast("bigint").alias("__l"), F.lit(None).cast("bigint").alias("__r")).unionByName(
-        right.select(F.col(arrival).cast("bigint").alias("__a"), F.lit(None).cast("bigint").alias("__l"), F.col(right_time).cast("bigint").alias("__r"))
-    )
-    prefix = running(axis, [], "__a", {"__lm": ("max", F.col("__l")), "__rm": ("max", F.col("__r"))}, inclusive=False)
-    # One row per distinct arrival instant.
-    marks = prefix.groupBy("__a").agg(F.max("__lm").alias("__lm"), F.max("__rm").alias("__rm"))
-    joint = F.when(F.col("__lm").isNotNull() & F.col("__rm").isNotNull(), F.least("__lm", "__rm") - delay_seconds)
-
-    def tag(side: DataFrame, time_col: str) -> DataFrame:
-        joined = side.join(marks, F.col(arrival).cast("bigint") == F.col("__a"), "left")
-        late = F.coalesce(F.col(time_col).cast("bigint") < joint, F.lit(False))
-        return joined.withColumn("late", late).drop("__a", "__lm", "__rm")
+    events: DataFrame, is_left: Column, ts: str, order: str, delay_seconds: int, carried: tuple[int | None, int | None] = (None, None)
+) -> DataFrame:
+    """Adds ``late``: whether a row of two merged streams is behind their joint watermark when it arrives.
 
-    return tag(left, left_time), tag(right, right_time)
+    Each stream's watermark is its largest event time among rows that arrived before, minus the
+    delay; the joint watermark is the smaller of the two and does not exist until both streams have
+    rows. ``carried`` holds the largest event times of both streams before ``events`` (for one
+    micro-batch of a stream).
+    """
+    sides = {"__left": F.when(is_left, F.col(ts)), "__right": F.when(~is_left, F.col(ts))}
+    marked = running(events, [], order, {name: ("max", value) for name, value in sides.items()}, inclusive=False)
+    left, right = (F.greatest(F.col(name), F.lit(before).cast("bigint")) for name, before in zip(sides, carried))
+    joint = F.when(left.isNotNull() & right.isNotNull(), F.least(left, right) - delay_seconds)
+    return marked.withColumn("late", F.coalesce(F.col(ts) < joint, F.lit(False))).drop(*sides)

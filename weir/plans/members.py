@@ -25,7 +25,7 @@ def friend_edges(members: DataFrame, person: str = "user_id", friends: str = "fr
     """
     tokens = members.select(F.col(person).alias("person"), F.explode(F.split(F.col(friends), ",")).alias("tok"))
     edges = tokens.select("person", F.col("tok").try_cast("bigint").alias("friend"))
-    valid = edges.where(F.col("tok").rlike("^-?[0-9]+$") & F.col("friend").isNotNull() & (F.col("friend") != F.col("person")))
+    valid = edges.where(F.col("tok").rlike(r"^-?[0-9]+\z") & F.col("friend").isNotNull() & (F.col("friend") != F.col("person")))
     return valid.select("person", "friend").distinct()
 
 

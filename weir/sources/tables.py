@@ -36,6 +36,8 @@ SCHEMAS: dict[str, T.StructType] = {
         ("pay_product_ids", S), ("city_id", L),
     ),
     "sensor_readings": _schema(("id", S), ("ts", L), ("vc", I), ("seq", L)),
+    "sensor_arrivals": _schema(("seq", L), ("arrived_at", T.TimestampType()), ("id", S), ("ts", L), ("vc", I)),
+    "session_events": _schema(("seq", L), ("stream", S), ("session_id", S), ("event_ts", L), ("amount", I)),
     "threshold_rules": _schema(("rule_ts", L), ("threshold", I), ("seq", L)),
     "flow_log_lines": _schema(("value", S)),
     "promotions": _schema(("brand", S), ("stt", S), ("edt", S)),

@@ -1,5 +1,5 @@
 """Structured Streaming jobs: running and per-batch word counts, stream-stream joins, de-duplication,
-hour-bucketed files, a resumable relay and processing-time windows.
+hour-bucketed files and a resumable relay.
 
 Each ``start_*`` function wires a stream from a source DataFrame to its sink and returns the
 running query. Each job function of ``(spark, base_dir)`` streams a table through the job until
@@ -187,39 +187,6 @@ def resumable_sensor_relay(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(f"{run}/out").select("id", "ts", "vc", "seq")
 
 
-# ---------------------------------------------------------------- processing-time windows
-
-def start_processing_time_windows(readings: DataFrame, out: str, checkpoint: str, size: str = "10 seconds", processing_time: str | None = None) -> StreamingQuery:
-    """Per sensor count and level sum over windows of arrival (wall-clock) time.
-
-    Each micro-batch stamps its rows with the batch's processing time and writes its partial
-    aggregates to its own folder; windows spanning batches are summed when read.
-    """
-    def write(batch: DataFrame, batch_id: int) -> None:
-        stamped = batch.withColumn("__arrival", F.current_timestamp())
-        agg = stamped.groupBy("id", F.window("__arrival", size).alias("w")).agg(
-            F.count(F.lit(1)).alias("row_count"), F.sum(F.col("vc").cast("long")).alias("vc_sum")
-        )
-        agg.select("id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "row_count", "vc_sum") \
-            .write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
-
-    writer = readings.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
-    return _trigger(writer, processing_time).start()
-
-
-def processing_time_totals(spark: SparkSession, out: str) -> DataFrame:
-    parts = spark.read.parquet(out)
-    return parts.groupBy("id", "window_start", "window_end").agg(
-        F.sum("row_count").alias("row_count"), F.sum("vc_sum").alias("vc_sum")
-    )
-
-
-def sensor_processing_time_windows(spark: SparkSession, base_dir: str) -> DataFrame:
-    run = fresh_dir(spark, "sensor_processing_time_windows")
-    drain(start_processing_time_windows(stream_table(spark, base_dir, "sensor_readings"), f"{run}/out", f"{run}/checkpoint"))
-    return processing_time_totals(spark, f"{run}/out")
-
-
 # ---------------------------------------------------------------- event-time windows and state
 
 def start_event_time_windows(

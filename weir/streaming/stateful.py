@@ -109,6 +109,52 @@ class ValueWithTtl(Fold):
         return (value, last), (int(row.seq), key, emitted)
 
 
+def _sum(levels: list) -> int | None:
+    """Sum of the levels that are not NULL; None if there are none."""
+    known = [v for v in levels if v is not None]
+    return sum(known) if known else None
+
+
+class CountWindows(Fold):
+    """One row for every ``size`` rows of a key; the state holds the rows of the block that is filling."""
+
+    state_schema = "blocks long, first_seq long, levels array<int>"
+    output_schema = "id string, block_no long, first_seq long, last_seq long, vc_sum long"
+
+    def __init__(self, size: int = 5):
+        self.size = size
+
+    def initial(self) -> tuple:
+        return (0, None, [])
+
+    def step(self, state, key, row):
+        blocks, first, levels = state
+        first = int(row.seq) if first is None else first
+        levels = [*levels, None if pd.isna(row.vc) else int(row.vc)]
+        if len(levels) < self.size:
+            return (blocks, first, levels), None
+        return (blocks + 1, None, []), (key, blocks + 1, first, int(row.seq), _sum(levels))
+
+
+class SlidingCountWindows(Fold):
+    """At every ``slide``-th row of a key, the sum over its last ``size`` rows, which are the state."""
+
+    state_schema = "rows_seen long, levels array<int>"
+    output_schema = "id string, fire_no long, last_seq long, row_count int, vc_sum long"
+
+    def __init__(self, size: int = 5, slide: int = 2):
+        self.size, self.slide = size, slide
+
+    def initial(self) -> tuple:
+        return (0, [])
+
+    def step(self, state, key, row):
+        seen = state[0] + 1
+        levels = [*state[1], None if pd.isna(row.vc) else int(row.vc)][-self.size :]
+        fires = seen % self.slide == 0
+        return (seen, levels), (key, seen // self.slide, int(row.seq), len(levels), _sum(levels)) if fires else None
+
+
 def _apply(fold: Fold, order: str):
     def run(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         rows = pd.concat(list(batches), ignore_index=True).sort_values(order, kind="stable")
