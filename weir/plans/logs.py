@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from weir.functions.text import is_unsigned_int, split_dropping_trailing, strip_line_end
 from weir.operators.ranking import sorted_positions, top_n
+from weir.operators.scan import running
 from weir.session import fresh_dir
 from weir.sinks.files import write_lines
 from weir.sources.tables import load
@@ -139,6 +140,24 @@ def parse_flow_log(spark: SparkSession, base_dir: str, out: str | None = None) -
     return spark.read.parquet(f"{path}/valid")
 
 
+def host_traffic_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Requests, share of failures, and typical and large download sizes per host.
+
+    ``median_down`` and ``p95_down`` are the smallest sizes that 50 % and 95 % of a host's requests do
+    not exceed. Requests are first counted by host and size; running counts over the sizes then give
+    both values exactly, with a busy host spread over many tasks.
+    """
+    valid, _ = parse_flow(load(spark, base_dir, "flow_log_lines"))
+    failed = F.count_if(F.coalesce(F.col("status") >= 400, F.lit(True)))  # NULL: a number beyond INT
+    sizes = valid.groupBy("host", "down").agg(F.count(F.lit(1)).alias("n"), failed.alias("failed"))
+    counted = running(sizes, ["host"], "down", {"up_to": ("sum", F.col("n"))})
+    hosts = sizes.groupBy("host").agg(F.sum("n").alias("requests"), F.sum("failed").alias("failures"))
+    both = counted.select(F.col("host").alias("h"), "down", "up_to").join(hosts, F.col("h").eqNullSafe(F.col("host")))
+    reaching = lambda percent: F.min(F.when(100 * F.col("up_to") >= percent * F.col("requests"), F.col("down")))
+    report = both.groupBy("host", "requests", "failures").agg(reaching(50).alias("median_down"), reaching(95).alias("p95_down"))
+    return report.select("host", "requests", (F.col("failures") / F.col("requests")).alias("failed_share"), "median_down", "p95_down")
+
+
 # ---------------------------------------------------------------- produce lines
 
 def produce_fields(lines: DataFrame, text: str = "value") -> DataFrame:
@@ -257,3 +276,14 @@ SELECT rank::INTEGER AS rank, province, variety FROM (
   FROM (SELECT f[5] AS province, count(DISTINCT f[1]) AS variety FROM s WHERE len(f) = 6 GROUP BY f[5]))
 WHERE rank <= 3
 """
+
+HOST_TRAFFIC_REPORT_SQL = r"""
+WITH fields AS (SELECT string_split(regexp_replace(value, '[\r\t ]+$', ''), chr(9)) AS f FROM flow_log_lines),
+valid AS (
+  SELECT CASE len(f) WHEN 7 THEN f[4] END AS host, f[-2]::BIGINT AS down, f[-1]::BIGINT AS status
+  FROM fields WHERE len(f) IN (6, 7) AND list_bool_and([regexp_full_match(x, '[0-9]+') AND try_cast(x AS BIGINT) IS NOT NULL FOR x IN [f[1], f[-3], f[-2], f[-1]]])
+)
+SELECT host, count(*) AS requests, count(*) FILTER (status >= 400) / count(*) AS failed_share,
+  quantile_disc(down, 0.5) AS median_down, quantile_disc(down, 0.95) AS p95_down
+FROM valid GROUP BY host
+"""
