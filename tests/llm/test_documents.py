@@ -5,6 +5,7 @@ import re
 from collections import Counter, defaultdict
 
 import pytest
+import numpy as np
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -180,3 +181,14 @@ def test_empty_tables(spark):
     assert jaccard_join.link_documents(none).collect() == []
     assert language_model.score_texts(none, F.lit(True)).collect() == []
     assert fingerprints.fingerprint_texts(none).collect() == []
+
+
+def test_bitmaps_never_understate_what_sets_share():
+    rng = np.random.default_rng(1)
+    numbers = lambda n: rng.integers(-(2**63), 2**63 - 1, n)
+    for _ in range(500):
+        one = np.unique(numbers(rng.integers(0, 900)))
+        two = np.unique(np.concatenate([one[: rng.integers(0, len(one) + 1)], numbers(rng.integers(0, 900))]))
+        most = jaccard_join.most_in_common(jaccard_join.parities(one), jaccard_join.parities(two), len(one) + len(two))
+        assert most >= len(np.intersect1d(one, two))
+    assert jaccard_join.most_in_common(jaccard_join.parities(one), jaccard_join.parities(one), 2 * len(one)) == len(one)

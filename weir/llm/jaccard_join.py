@@ -5,8 +5,9 @@ any order that is the same for all documents. The order here puts frequent runs
 hold rare ones, and few documents meet that are not alike:
 
 1. Documents with equal sets become one, and documents with equal prefixes and sizes one group.
-2. Groups that share a rare run of their prefixes are paired, filtered by size, and expanded; the
-   members' whole sets are compared.
+2. Groups that share a rare run of their prefixes are paired, filtered by size, and expanded. A
+   short bitmap of each set bounds what two members can have in common; where that is enough for a
+   link, their whole sets are compared.
 3. A prefix holds frequent runs only where nearly all of a document is frequent, as in large
    families of near copies. Those are gathered by the frequent runs they share and compared tile
    by tile, which reports how they hang together but not each pair.
@@ -57,6 +58,23 @@ def prefix_length(size: int, percent: int) -> int:
     return size + percent * size // -100 + 1 if size else 0
 
 
+def parities(runs: np.ndarray) -> bytes:
+    """For each of two to four times as many bits as a set has elements, whether an odd number of them falls on it."""
+    bits = max(64, 1 << (2 * len(runs)).bit_length())
+    return np.packbits(np.bincount(runs & (bits - 1), minlength=bits) & 1 == 1).tobytes()
+
+
+def most_in_common(one: bytes, two: bytes, sizes: int) -> int:
+    """An upper bound of the elements that two sets share, from their ``parities`` and the sum of their sizes.
+
+    An element in only one of the sets flips one bit, so at least as many differ as there are flipped bits.
+    """
+    a, b = sorted((np.frombuffer(x, np.uint8) for x in (one, two)), key=len)
+    # The longer bitmap folds to the length of the shorter, since its bits are further digits of the same hash.
+    folded = np.bitwise_xor.reduce(b.reshape(-1, len(a)), axis=0)
+    return (sizes - int(np.bitwise_count(a ^ folded).sum())) // 2
+
+
 def _first_part(size: int, percent: int) -> int:
     """Elements of a set, in order of their hashes, among which its rare prefix lies unless most are frequent."""
     return 2 * prefix_length(size, percent) + 8
@@ -111,18 +129,19 @@ def _frequent_runs(rows: DataFrame, words: int, percent: int) -> tuple[np.ndarra
 
 
 def _prefixes(rows: DataFrame, words: int, percent: int, frequent: tuple[np.ndarray, np.ndarray]) -> DataFrame:
-    """``id, size, d1, d2`` (a digest of the set) and its prefix as ``rare`` and ``common`` runs."""
+    """``id, size, d1, d2`` (a digest of the set), its ``parities``, and its prefix as ``rare`` and ``common`` runs."""
     shared = rows.sparkSession.sparkContext.broadcast(frequent)  # at most FREQUENT_MOST runs
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         runs, counts = shared.value
         for batch in batches:
-            sizes, digests, rare, common = [], [], [], []
+            sizes, digests, bitmaps, rare, common = [], [], [], [], []
             for s in run_sets(batch.column("text"), words):
                 length = prefix_length(len(s), percent)
                 often, place = _is_frequent(s, runs)
                 first = s[~often][:length]
                 sizes.append(len(s))
+                bitmaps.append(parities(s))
                 u = s.view(np.uint64)
                 digests.append((np.bitwise_xor.reduce(u * MIX ^ (u >> np.uint64(32))), (u * (u | np.uint64(1))).sum(dtype=np.uint64)))
                 rare.append(first)
@@ -130,9 +149,9 @@ def _prefixes(rows: DataFrame, words: int, percent: int, frequent: tuple[np.ndar
                 common.append(s[often][np.argsort(counts[place[often]], kind="stable")[: length - len(first)]] if len(first) < length else s[:0])
             digest = np.array(digests, np.uint64).reshape(-1, 2).view(np.int64)
             lists = [pa.array(x, pa.list_(pa.int64())) for x in (rare, common)]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(sizes, pa.int64()), pa.array(digest[:, 0]), pa.array(digest[:, 1]), *lists], ["id", "size", "d1", "d2", "rare", "common"])
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(sizes, pa.int64()), pa.array(digest[:, 0]), pa.array(digest[:, 1]), pa.array(bitmaps, pa.binary()), *lists], ["id", "size", "d1", "d2", "parities", "rare", "common"])
 
-    return rows.mapInArrow(run, "id bigint, size bigint, d1 bigint, d2 bigint, rare array<bigint>, common array<bigint>")
+    return rows.mapInArrow(run, "id bigint, size bigint, d1 bigint, d2 bigint, parities binary, rare array<bigint>, common array<bigint>")
 
 
 def _rare_pairs(groups: DataFrame, members: DataFrame, percent: int) -> DataFrame:
@@ -149,6 +168,17 @@ def _rare_pairs(groups: DataFrame, members: DataFrame, percent: int) -> DataFram
     return expanded.where("one <> two or a < b").select("a", "b")
 
 
+def _possible_pairs(pairs: DataFrame, keyed: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs`` whose bitmaps leave room for a link."""
+    @F.arrow_udf("boolean")
+    def possible(one: pa.Array, two: pa.Array, sizes: pa.Array) -> pa.Array:
+        shared = [(most_in_common(x.as_py(), y.as_py(), n.as_py()), n.as_py()) for x, y, n in zip(one, two, sizes)]
+        return pa.array([100 * common >= percent * (n - common) for common, n in shared], pa.bool_())
+
+    one, two = (keyed.select(F.col("id").alias(i), F.col("size").alias(f"size_{i}"), F.col("parities").alias(f"parities_{i}")) for i in ("a", "b"))
+    return pairs.join(one, "a").join(two, "b").where(possible("parities_a", "parities_b", F.col("size_a") + F.col("size_b"))).select("a", "b")
+
+
 def _families(groups: DataFrame, members: DataFrame) -> DataFrame:
     """``id, family`` of the documents whose prefixes hold frequent runs; those that share one are of a family."""
     postings = groups.select("group", F.explode("common").alias("run"))
@@ -205,13 +235,13 @@ def link_documents(docs: DataFrame, words: int = 5, percent: int = 80, id_col: s
     table = materialize(_prefixes(rows, words, percent, _frequent_runs(rows, words, percent)))
 
     sets = table.where("size > 0 and id is not null")
-    single = sets.groupBy("d1", "d2").agg(F.min("id").alias("id"), *[F.any_value(c).alias(c) for c in ("size", "rare", "common")])
+    single = sets.groupBy("d1", "d2").agg(F.min("id").alias("id"), *[F.any_value(c).alias(c) for c in ("size", "parities", "rare", "common")])
     keyed = materialize(single.withColumn("prefix", F.xxhash64("rare", F.size("rare"), "common")))
     grouped = keyed.groupBy("size", "prefix").agg(F.min("id").alias("group"), F.count(F.lit(1)).alias("held"), *[F.any_value(c).alias(c) for c in ("rare", "common")])
     groups = materialize(grouped)
     members = keyed.join(groups.select("size", "prefix", "group"), ["size", "prefix"]).select("id", "group")
 
-    pairs = materialize(_rare_pairs(groups, members, percent))
+    pairs = materialize(_possible_pairs(_rare_pairs(groups, members, percent), keyed, percent))
     families = materialize(_families(groups, members))
     wanted = pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id"))).unionByName(families.select("id")).distinct()
 
