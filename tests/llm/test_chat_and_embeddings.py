@@ -58,3 +58,12 @@ def test_vectors_of_each_length_link_among_themselves(spark, monkeypatch):
     assert [got[i].n_links for i in range(81)] == expected
     assert min(sum(expected[:40]), sum(expected[40:80])) > 20
     assert all((got[i].component_id < 40) == (i < 40) for i in range(80)) and got[80].component_id == 80
+
+
+def test_a_cosine_just_below_the_limit_is_no_link_and_a_missing_id_no_error(spark):
+    angle = lambda cosine: [cosine, (1 - cosine * cosine) ** 0.5]
+    rows = [(1, [1.0, 0.0]), (2, angle(0.8999999995)), (3, [-1.0, 0.0]), (4, [-x for x in angle(0.9000000005)]), (None, [1.0, 0.0])]
+    found = embedding_dedup.link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    assert {r.vec_id: (r.n_links, r.component_id, r.kept) for r in found.collect()} == {
+        1: (0, 1, True), 2: (0, 2, True), 3: (1, 3, True), 4: (1, 3, False), None: (0, None, False),
+    }

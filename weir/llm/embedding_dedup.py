@@ -27,7 +27,7 @@ from weir.session import materialize
 TILE, STRIP = 4096, 512
 #: Components that are added before pairs are given up.
 STEP = 16
-#: Allowance for rounding in the bounds; links are decided by the full cosine.
+#: Allowance for rounding in the bounds; pairs this close to the limit are decided by the cosine of the vectors as they came.
 SLACK = 1e-9
 
 
@@ -52,8 +52,8 @@ def principal_axes(vectors: DataFrame) -> dict[int, np.ndarray]:
     return {size: np.linalg.eigh(total.reshape(size, size))[1][:, ::-1] for size, total in sums.items()}
 
 
-def links_between(left: np.ndarray, right: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """Index pairs of rows of ``left`` and ``right`` (unit vectors) whose cosine is ``least`` or more."""
+def links_between(left: np.ndarray, right: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Index pairs of rows of ``left`` and ``right`` (unit vectors) whose cosine is ``least`` or hardly less, and the cosines."""
     size = left.shape[1]
     rest = lambda x, k: np.sqrt(np.square(x[:, k:]).sum(1))
     product = left[:, :STEP] @ right[:, :STEP].T
@@ -63,7 +63,7 @@ def links_between(left: np.ndarray, right: np.ndarray, least: float) -> tuple[np
         so_far = so_far + np.einsum("ij,ij->i", left[i, k : k + STEP], right[j, k : k + STEP])
         possible = so_far + rest(left, k + STEP)[i] * rest(right, k + STEP)[j] >= least - SLACK
         i, j, so_far = i[possible], j[possible], so_far[possible]
-    return i, j
+    return i, j, so_far
 
 
 def link_vectors(vectors: DataFrame, id_col: str = "vec_id", vector: str = "embedding", least: float = 0.9) -> DataFrame:
@@ -73,13 +73,13 @@ def link_vectors(vectors: DataFrame, id_col: str = "vec_id", vector: str = "embe
     smallest id that links lead to, and ``kept`` marks the row of that id. NULL and zero vectors and
     vectors with NULL or non-finite components link with nothing, others only with vectors that have
     as many components. Equal vectors are compared once and counted as often as they occur. Rows that
-    share an id share a component; a NULL id has none.
+    share an id share a component. Rows with a NULL id link with nothing and have no component.
     """
     value = F.transform(F.col(f"`{vector}`"), lambda x: x.cast("double"))
     rows = vectors.select(F.col(f"`{id_col}`").alias("id"), value.alias("v"))
     finite = F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < math.inf))
     length = F.sqrt(F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x))
-    usable = rows.where(F.coalesce(finite, F.lit(False))).withColumn("length", length).where("length > 0")
+    usable = rows.where(F.col("id").isNotNull() & F.coalesce(finite, F.lit(False))).withColumn("length", length).where("length > 0")
     hashed = [F.xxhash64("v").alias("h1"), F.xxhash64(F.lit(1), "v").alias("h2")]
     keyed = usable.select("id", "v", "length", *hashed)
     # Equal vectors become one, with the number of its copies.
@@ -108,16 +108,20 @@ def link_vectors(vectors: DataFrame, id_col: str = "vec_id", vector: str = "embe
     def compare(table: pa.Table) -> pa.Table:
         one, two, tile = (table[c].to_numpy() for c in ("one", "two", "tile"))
         size = table["size"][0].as_py()
-        units = table["unit"].combine_chunks().flatten().to_numpy().reshape(-1, size) @ axes[size]
+        given = table["unit"].combine_chunks().flatten().to_numpy().reshape(-1, size)
+        units = given @ axes[size]
         ids, copies = table["id"].to_numpy(), table["copies"].to_numpy()
         left, right = np.nonzero(tile == one)[0], np.nonzero(tile == two)[0]
         same = one[0] == two[0]
         counts, groups = np.zeros(len(ids), np.int64), Groups(len(ids))
         for start in range(0, len(left), STRIP):
             strip = left[start : start + STRIP]
-            i, j = links_between(units[strip], units[right], least)
+            i, j, cosine = links_between(units[strip], units[right], least)
             i, j = strip[i], right[j]
-            i, j = i[i != j], j[i != j]
+            close = np.nonzero(cosine < least + SLACK)[0]
+            linked = i != j
+            linked[close] &= np.einsum("ij,ij->i", given[i[close]], given[j[close]]) >= least
+            i, j = i[linked], j[linked]
             np.add.at(counts, i, copies[j])
             if not same:
                 np.add.at(counts, j, copies[i])
