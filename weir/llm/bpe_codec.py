@@ -104,13 +104,17 @@ def replay_merges(words: Sequence[bytes], merges: Merges) -> list[bytes]:
     return [packed[a:b] for a, b in zip(borders, borders[1:])]
 
 
+#: Matches and pieces that a worker remembers; ids of words take several times the memory of counts.
+REMEMBERED = 250_000
+
+
 class Encoder:
     """Encodes batches of texts; one lives in each Python worker. Ids are packed, four bytes each."""
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
         self.ranks, self.merges = ranks, Merges(ranks)
-        self.of_match = Remembered(lambda match: self._replay([match])[0])
-        self.of_piece = Remembered(lambda piece: b"".join(map(self.of_match.__getitem__, SPLIT.findall(" " + piece))))
+        self.of_match = Remembered(lambda match: self._replay([match])[0], REMEMBERED)
+        self.of_piece = Remembered(lambda piece: b"".join(map(self.of_match.__getitem__, SPLIT.findall(" " + piece))), REMEMBERED)
 
     def _replay(self, matches: Sequence[str]) -> list[bytes]:
         """Packed ids of each match; one that is a token as a whole needs no merges."""
