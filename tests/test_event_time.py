@@ -12,7 +12,7 @@ from weir.plans import sensors
 from weir.session import fresh_dir
 from weir.sources.tables import load
 from weir.streaming import event_time
-from weir.streaming.io import drain, stream_folder
+from weir.streaming.io import changes_writer, drain, latest_rows, stream_folder
 
 
 def in_two_runs(spark, base, table, start, pieces=4):
@@ -76,3 +76,36 @@ def test_jobs_match_sql(spark, odd, job, sql):
 def test_arrival_windows_over_a_restart(spark, sf001):
     run = in_two_runs(spark, sf001, "sensor_arrivals", lambda s, run: event_time.start_files(event_time.arrival_windows(s), f"{run}/out", f"{run}/ck"))
     assert_same(spark.read.parquet(f"{run}/out"), event_time.SENSOR_PROCESSING_TIME_WINDOWS_SQL, sf001)
+
+
+def test_threshold_stream_equals_batch_when_rules_came_first(spark, sf001):
+    assert_same(event_time.threshold_alert_stream(spark, sf001), sensors.DYNAMIC_THRESHOLD_ALERTS_SQL, sf001)
+
+
+def test_readings_meet_only_the_rules_that_had_arrived(spark):
+    run = fresh_dir(spark, "test_thresholds")
+    reading, rule = "id string, ts long, vc int, seq long", "rule_ts long, threshold int, seq long"
+
+    def arrive(readings, rules):
+        spark.createDataFrame(readings, reading).coalesce(1).write.mode("append").parquet(f"{run}/readings")
+        spark.createDataFrame(rules, rule).coalesce(1).write.mode("append").parquet(f"{run}/rules")
+        streams = (spark.readStream.schema(s).parquet(f"{run}/{n}") for n, s in (("readings", reading), ("rules", rule)))
+        drain(event_time.start_threshold_alerts(*streams, f"{run}/out", f"{run}/checkpoint"))
+
+    # Invented rows. The second rule for time 0 replaces the first; the rule without a threshold counts for nothing.
+    arrive([("a", 5, 7, 1), ("a", -1, 3, 2), ("a", 6, None, 3), (None, 5, 11, 4)], [(0, 2, 1), (0, 10, 2), (4, None, 3)])
+    arrive([("a", 5, 7, 5)], [(5, 6, 4)])  # in force from 5 on, but only for readings that arrive now
+    arrive([("a", 4, 11, 6)], [])
+    got = {tuple(r) for r in spark.read.parquet(f"{run}/out").select("seq", "threshold").collect()}
+    assert got == {(2, 0), (4, 10), (5, 6), (6, 10)}
+
+
+def test_current_rows_are_read_from_the_newest_group_of_batches(spark):
+    out = fresh_dir(spark, "test_changes")
+    write = changes_writer(out, ["word"], batches_per_group=2)
+    for batch_id, changed in enumerate([[("a", 1), (None, 1)], [("b", 1)], [("a", 2)], [("c", None)], []]):
+        rows = spark.createDataFrame(changed, "word string, count long")
+        write(rows, batch_id)
+        write(rows, batch_id)  # a batch that runs again after a failure
+    assert {tuple(r) for r in latest_rows(spark, out, ["word"]).collect()} == {("a", 2), (None, 1), ("b", 1), ("c", None)}
+    assert {tuple(r) for r in spark.read.parquet(f"{out}/group=2").select("word", "count").collect()} == {("a", 2), (None, 1), ("b", 1), ("c", None)}

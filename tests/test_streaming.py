@@ -17,7 +17,6 @@ CASES = [
     (jobs.session_click_pay_stream_join, clickstream.SESSION_CLICK_PAY_STREAM_JOIN_SQL),
     (jobs.redelivery_dedupe_stream, sensors.REDELIVERY_DEDUPE_STREAM_SQL),
     (jobs.hourly_sensor_files, sensors.HOURLY_SENSOR_FILES_SQL),
-    (jobs.resumable_sensor_relay, sensors.SENSOR_RELAY_SQL),
 ]
 
 

@@ -336,15 +336,21 @@ def sensor_deadline_alerts(spark: SparkSession, base_dir: str, after_seconds: in
     return out.select("id", as_timestamp("__deadline").alias("deadline"), F.greatest("fired_seq", "__first").alias("fired_seq"))
 
 
-def dynamic_threshold_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Readings above the threshold in force at their event time (the latest effective rule)."""
-    r = _readings(spark, base_dir).where(F.col("vc").isNotNull())
-    rules = load(spark, base_dir, "threshold_rules").where(F.col("threshold").isNotNull())
-    joined = lateness.as_of_latest(r, "ts", rules, "rule_ts", "seq", "threshold", "__thr")
+def above_threshold(readings: DataFrame, rules: DataFrame) -> DataFrame:
+    """Readings above the threshold in force at their event time: that of the latest effective rule, 0 if none.
+
+    Readings without a level and rules without a threshold take no part.
+    """
+    usable = rules.where(F.col("threshold").isNotNull())
+    joined = lateness.as_of_latest(readings.where(F.col("vc").isNotNull()), "ts", usable, "rule_ts", "seq", "threshold", "__thr")
     out = joined.withColumn("threshold", F.coalesce(F.col("__thr"), F.lit(0)).cast("int"))
     return out.where(F.col("vc") > F.col("threshold")).select("seq", "id", "ts", "vc", "threshold")
 
 
+def dynamic_threshold_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return above_threshold(_readings(spark, base_dir), load(spark, base_dir, "threshold_rules"))
+
+
 # ---------------------------------------------------------------- the same results as SQL (DuckDB), for tests
 
 _RUN = "OVER (PARTITION BY id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"

@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
 from weir.operators.lateness import joint_watermark_lateness
+from weir.plans.sensors import above_threshold
 from weir.session import fresh_dir, path_exists
 from weir.sources.tables import SCHEMAS
-from weir.streaming.io import drain, stream_table
+from weir.streaming.io import changes_writer, drain, latest_rows, stream_table
 
 
 def start_files(stream: DataFrame, out: str, checkpoint: str, processing_time: str | None = None) -> StreamingQuery:
@@ -112,6 +113,39 @@ def sensor_processing_time_windows(spark: SparkSession, base_dir: str) -> DataFr
     return spark.read.parquet(f"{run}/out")
 
 
+# ---------------------------------------------------------------- rules that change on a stream
+
+def start_threshold_alerts(readings: DataFrame, rules: DataFrame, out: str, checkpoint: str, processing_time: str | None = None) -> StreamingQuery:
+    """Alerts for readings of a stream, by threshold rules that arrive on a second stream.
+
+    A reading meets the rules that arrived in its micro-batch or before; a rule that arrives later
+    changes no alert already given. Of several rules for one effective time the last to arrive
+    counts. The rules known so far are kept under ``out/_rules`` by batch id, so a replayed batch
+    meets the same ones and overwrites its own alerts.
+    """
+    known = f"{out}/_rules"
+    keep_rules = changes_writer(known, ["rule_ts"])
+    tagged = rules.where("threshold IS NOT NULL AND rule_ts IS NOT NULL").withColumn("is_rule", F.lit(True))
+    both = readings.withColumn("is_rule", F.lit(False)).unionByName(tagged, allowMissingColumns=True)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        latest = F.max_by(F.col("threshold"), F.col("seq")).alias("threshold")
+        keep_rules(batch.where("is_rule").groupBy("rule_ts").agg(latest, F.max("seq").alias("seq")), batch_id)
+        arrived = latest_rows(batch.sparkSession, known, ["rule_ts"])
+        alerts = above_threshold(batch.where("NOT is_rule").select("seq", "id", "ts", "vc"), arrived)
+        alerts.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+
+    writer = both.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    return (writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)).start()
+
+
+def threshold_alert_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    run = fresh_dir(spark, "threshold_alert_stream")
+    readings, rules = (stream_table(spark, base_dir, name) for name in ("sensor_readings", "threshold_rules"))
+    drain(start_threshold_alerts(readings, rules, f"{run}/out", f"{run}/checkpoint"))
+    return spark.read.parquet(f"{run}/out").drop("batch_id")
+
+
 # ---------------------------------------------------------------- a join that keeps its late rows
 
 def start_late_split(events: DataFrame, out: str, checkpoint: str, delay_seconds: int = 15, processing_time: str | None = None) -> StreamingQuery:

@@ -17,7 +17,7 @@ from weir.operators.lateness import classify_lateness
 from weir.operators.windows import as_timestamp
 from weir.plans.clickstream import click_and_pay_sides
 from weir.session import ensure_utc, fresh_dir
-from weir.streaming.io import batch_folder_writer, drain, stream_table
+from weir.streaming.io import Progress, changes_writer, drain, latest_rows, stream_table
 
 
 def _trigger(writer, processing_time: str | None):
@@ -27,20 +27,19 @@ def _trigger(writer, processing_time: str | None):
 # ---------------------------------------------------------------- word counts
 
 def start_running_word_count(lines: DataFrame, out: str, checkpoint: str, processing_time: str | None = None) -> StreamingQuery:
-    """Cumulative word counts; each micro-batch writes the counts it changed to ``out/batch_id=N``.
+    """Cumulative word counts; each micro-batch writes the counts it changed under ``out``.
 
     The counts live in the checkpointed state store, so a restart neither loses nor double-counts
-    a line. The latest row of each word (largest batch id) is its current count.
+    a line. ``latest_counts`` reads the current ones.
     """
     counts = lines.select(F.explode(words("value")).alias("word")).groupBy("word").count()
-    writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(batch_folder_writer(out))
+    writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(changes_writer(out, ["word"]))
     return _trigger(writer, processing_time).start()
 
 
 def latest_counts(spark: SparkSession, out: str) -> DataFrame:
-    """Current count per word from the per-batch update folders."""
-    batches = spark.read.parquet(out)
-    return batches.groupBy("word").agg(F.max_by("count", "batch_id").alias("count"))
+    """Current count per word."""
+    return latest_rows(spark, out, ["word"])
 
 
 def running_word_count(spark: SparkSession, base_dir: str, out: str | None = None, checkpoint: str | None = None) -> DataFrame:
@@ -68,11 +67,11 @@ def micro_batch_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     run = fresh_dir(spark, "micro_batch_word_count")
     lines = stream_table(spark, base_dir, "text_lines")
-    batch = F.floor(F.unix_micros("received_at") / 5_000_000).alias("batch_id")
-    counts = lines.select(batch, F.explode(words("value")).alias("word")).groupBy("batch_id", "word").count()
-    writer = counts.writeStream.outputMode("complete").option("checkpointLocation", f"{run}/checkpoint")
-    drain(writer.foreachBatch(lambda found, _: found.write.mode("overwrite").parquet(f"{run}/out")).trigger(availableNow=True).start())
-    return spark.read.parquet(f"{run}/out")
+    batch = F.floor(F.unix_micros("received_at") / 5_000_000).alias("arrival_batch")
+    counts = lines.select(batch, F.explode(words("value")).alias("word")).groupBy("arrival_batch", "word").count()
+    writer = counts.writeStream.outputMode("update").option("checkpointLocation", f"{run}/checkpoint")
+    drain(writer.foreachBatch(changes_writer(f"{run}/out", ["arrival_batch", "word"])).trigger(availableNow=True).start())
+    return latest_rows(spark, f"{run}/out", ["arrival_batch", "word"]).withColumnRenamed("arrival_batch", "batch_id")
 
 
 # ---------------------------------------------------------------- joins and de-duplication
@@ -109,11 +108,11 @@ def start_redelivery_dedupe(readings: DataFrame, out: str, checkpoint: str, proc
     (the stream is in arrival order).
     """
     firsts = readings.groupBy("id", "ts", "vc").agg(F.min("seq").alias("seq"), F.max("seq").alias("__last"))
-    progress = f"{out}/_progress"
+    progress = Progress(f"{out}/_progress")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        earlier = spark.read.parquet(progress).where(F.col("batch_id") < batch_id).agg(F.max("max_seq")).collect()[0][0]
+        earlier = progress.before(spark, batch_id)
         # The batch's largest seq is observed during the write: one pass over the batch.
         seen = Observation(f"dedupe_{batch_id}")
         observed = batch.observe(seen, F.max("__last").alias("top"))
@@ -121,10 +120,9 @@ def start_redelivery_dedupe(readings: DataFrame, out: str, checkpoint: str, proc
         new.select("id", "ts", "vc", "seq").write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
         top = seen.get.get("top")
         top = top if earlier is None or (top is not None and top > earlier) else earlier
-        spark.createDataFrame([(top,)], "max_seq long").write.mode("overwrite").parquet(f"{progress}/batch_id={batch_id}")
+        progress.record(spark, batch_id, top)
 
-    # An empty record before the first batch, so the progress folder always exists.
-    readings.sparkSession.createDataFrame([], "max_seq long").write.mode("overwrite").parquet(f"{progress}/batch_id=-1")
+    progress.start(readings.sparkSession)
     writer = firsts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
     return _trigger(writer, processing_time).start()
 
@@ -176,17 +174,6 @@ def start_relay(readings: DataFrame, out: str, checkpoint: str, processing_time:
     return _trigger(writer, processing_time).start()
 
 
-def resumable_sensor_relay(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Relay all readings in two runs: the first is stopped once it has copied what had arrived, the
-    second resumes from its checkpoint."""
-    run = fresh_dir(spark, "resumable_sensor_relay")
-    first = start_relay(stream_table(spark, base_dir, "sensor_readings"), f"{run}/out", f"{run}/checkpoint", processing_time="1 second")
-    first.processAllAvailable()
-    first.stop()
-    drain(start_relay(stream_table(spark, base_dir, "sensor_readings"), f"{run}/out", f"{run}/checkpoint"))
-    return spark.read.parquet(f"{run}/out").select("id", "ts", "vc", "seq")
-
-
 # ---------------------------------------------------------------- event-time windows and state
 
 def start_event_time_windows(
@@ -210,12 +197,12 @@ def start_shard_counts(readings: DataFrame, out: str, checkpoint: str, shards: i
     """Rows seen per processing shard (``xxhash64(seq) mod shards``), kept in checkpointed state and
     written after every micro-batch; a restart continues the counts."""
     counts = readings.select(F.pmod(F.xxhash64("seq"), F.lit(shards)).cast("int").alias("shard")).groupBy("shard").count()
-    writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(batch_folder_writer(out))
+    writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(changes_writer(out, ["shard"]))
     return _trigger(writer, processing_time).start()
 
 
 def latest_shard_counts(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(out).groupBy("shard").agg(F.max_by("count", "batch_id").alias("rows_seen"))
+    return latest_rows(spark, out, ["shard"]).withColumnRenamed("count", "rows_seen")
 
 
 def start_sql_over_stream(
@@ -247,11 +234,11 @@ def start_lateness_routing(
     ``out/batch_id=<id>/status=<class>``: the rejected ones form the late side output. Requires the
     order column to rise from one micro-batch to the next.
     """
-    progress = f"{out}/_progress"
+    progress = Progress(f"{out}/_progress")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        earlier = spark.read.parquet(progress).where(F.col("batch_id") < batch_id).agg(F.max("max_ts")).collect()[0][0]
+        earlier = progress.before(spark, batch_id)
         c = classify_lateness(batch, "ts", "seq", size, delay_seconds, lateness_seconds, carried_max=earlier)
         seen = Observation(f"lateness_{batch_id}")
         rows = c.observe(seen, F.max("ts").alias("top")).select(
@@ -260,10 +247,9 @@ def start_lateness_routing(
         rows.write.mode("overwrite").partitionBy("status").parquet(f"{out}/batch_id={batch_id}")
         top = seen.get.get("top")
         known = [x for x in (earlier, top) if x is not None]
-        carried = max(known) if known else None
-        spark.createDataFrame([(carried,)], "max_ts long").write.mode("overwrite").parquet(f"{progress}/batch_id={batch_id}")
+        progress.record(spark, batch_id, max(known) if known else None)
 
-    readings.sparkSession.createDataFrame([], "max_ts long").write.mode("overwrite").parquet(f"{progress}/batch_id=-1")
+    progress.start(readings.sparkSession)
     writer = readings.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     return _trigger(writer, processing_time).start()
 
