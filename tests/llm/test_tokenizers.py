@@ -40,6 +40,19 @@ def test_ids_match_the_library_and_decode_to_the_text(spark):
         assert bytes(r.decoded).decode() == (r.text or "")
 
 
+def test_chunks_share_the_ids_of_their_words(spark, monkeypatch):
+    monkeypatch.setattr(bpe_codec, "CHUNK_BYTES", 5_000)
+    monkeypatch.setattr(bpe_codec, "REPLAYED_BYTES", 1_000)
+    rows = [(t, i % 3, {"k": i}) for i, t in enumerate(texts()[5:])]
+    # Columns named like those inside the operator, and one of a kind that cannot be hashed.
+    df = spark.createDataFrame(rows, "text string, chunk int, ids map<string,int>")
+    got = bpe_codec.encode_texts(df, RANKS)
+    assert got.columns == ["text", "chunk", "ids", "token_ids"]
+    library = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=bpe_codec.read_ranks(RANKS), special_tokens={})
+    found = sorted((r.ids["k"], r.text, r.chunk, list(memoryview(bytes(r.token_ids)).cast("I"))) for r in got.collect())
+    assert found == [(m["k"], t, c, library.encode_ordinary(t)) for t, c, m in rows]
+
+
 def test_a_merge_of_lower_rank_goes_first():
     # Made-up ranks: joining a+b creates the pair ab+a, which ranks before a+b itself.
     ranks = {bytes([b]): 1000 + b for b in range(256)} | {b"ab": 20, b"aba": 10}

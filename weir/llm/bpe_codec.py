@@ -1,15 +1,20 @@
 """Byte-level BPE encoding of texts to token ids, and decoding.
 
-The merges are replayed over all new words of a batch of texts at once, as in training: an
-inverted index leads from a mergeable pair to its positions in all words, the ranks are taken in
-order, and each merge touches only the pairs beside it.
+The merges are replayed over the distinct words of the whole corpus, as in training: an inverted
+index leads from a mergeable pair to its positions in all words, the ranks are taken in order, and
+each merge touches only the pairs beside it.
+
+No machine holds all words of a large corpus, so Spark partitions them. Documents are grouped into
+chunks; a chunk asks for the ids of each of its words once, equal words of all chunks meet and are
+merged once, and the chunk puts its texts together from the ids it gets back.
 """
 
 from __future__ import annotations
 
 import base64
+import math
 from collections.abc import Iterable, Iterator, Sequence
-from functools import lru_cache
+from functools import cache, lru_cache
 from heapq import heappop, heappush
 
 import numpy as np
@@ -17,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weir.llm.byte_bpe import SPLIT, Remembered, pieces
+from weir.llm.byte_bpe import SPLIT, pieces
 
 
 def read_ranks(content: str) -> dict[bytes, int]:
@@ -104,67 +109,105 @@ def replay_merges(words: Sequence[bytes], merges: Merges) -> list[bytes]:
     return [packed[a:b] for a, b in zip(borders, borders[1:])]
 
 
-#: Matches and pieces that a worker remembers; ids of words take several times the memory of counts.
-REMEMBERED = 250_000
+#: Bytes of text in a chunk, which one task holds with the ids of its words.
+CHUNK_BYTES = 16_000_000
+#: Bytes of words whose merges are replayed together.
+REPLAYED_BYTES = 500_000
 
 
 class Encoder:
-    """Encodes batches of texts; one lives in each Python worker. Ids are packed, four bytes each."""
+    """Token ids of words and texts, packed four bytes each."""
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
         self.ranks, self.merges = ranks, Merges(ranks)
-        self.of_match = Remembered(lambda match: self._replay([match])[0], REMEMBERED)
-        self.of_piece = Remembered(lambda piece: b"".join(map(self.of_match.__getitem__, SPLIT.findall(" " + piece))), REMEMBERED)
 
-    def _replay(self, matches: Sequence[str]) -> list[bytes]:
-        """Packed ids of each match; one that is a token as a whole needs no merges."""
+    def encode_words(self, matches: Sequence[str]) -> list[bytes]:
+        """Packed ids of each match of the split pattern; one that is a token as a whole needs no merges."""
         words = [m.encode() for m in matches]
         whole = [self.ranks.get(w) for w in words]
         merged = iter(replay_merges([w for w, rank in zip(words, whole) if rank is None], self.merges))
         return [next(merged) if rank is None else rank.to_bytes(4, "little") for rank in whole]
 
     def encode(self, texts: Sequence[str]) -> list[bytes]:
-        """Packed ids of each text."""
-        cut = [pieces(t) for t in texts]
-        new = {p for _, rest in cut for p in rest if p not in self.of_piece}
-        matches = {m for p in new for m in SPLIT.findall(" " + p)}
-        matches.update(m for found, _ in cut for m in found)
-        fresh = sorted(m for m in matches if m not in self.of_match)
-        known = dict(zip(fresh, self._replay(fresh)))
-        if len(self.of_match) + len(known) > self.of_match.most:
-            self.of_match.clear()
-        self.of_match.update((m, ids) for m, ids in known.items() if len(m) <= self.of_match.longest)
-        return [b"".join([*(known.get(m) or self.of_match[m] for m in found), *map(self.of_piece.__getitem__, rest)]) for found, rest in cut]
+        """Packed ids of each text, for texts that fit in memory with all their words."""
+        cut = [SPLIT.findall(t) for t in texts]
+        matches = sorted({m for found in cut for m in found})
+        known = dict(zip(matches, self.encode_words(matches)))
+        return [b"".join(map(known.__getitem__, found)) for found in cut]
 
 
 @lru_cache(maxsize=1)
 def _encoder(ranks: str) -> Encoder:
-    """Kept by the worker from task to task, with the words it has seen."""
+    """Kept by the worker from task to task."""
     return Encoder(read_ranks(ranks))
 
 
+@lru_cache(maxsize=1)
+def _whole_tokens(ranks: str) -> dict[str, bytes]:
+    """Packed id of every token that is valid text: as words of a text, these need no merges."""
+    texts = ((token.decode(errors="replace"), token, rank) for token, rank in read_ranks(ranks).items())
+    return {t: rank.to_bytes(4, "little") for t, token, rank in texts if t.encode() == token}
+
+
+def _gathered(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    """The batches, joined into tables of about ``size`` bytes."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(b.nbytes for b in held) >= size:
+            yield pa.Table.from_batches(held)
+            held = []
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def encode_texts(docs: DataFrame, ranks: str, text: str = "text", out: str = "token_ids") -> DataFrame:
     """Add ``out`` (binary): the token ids of the whole ``text``, each a little-endian unsigned
     32-bit integer.
 
     ``ranks`` is the content of a rank file. NULL and empty texts have empty ids. Repeated rows are
-    encoded one by one, other columns pass through, and an existing column ``out`` is replaced. No
-    special tokens are produced; their strings in a text are ordinary text.
+    kept, other columns pass through, whatever their names, and an existing column ``out`` is
+    replaced. No special tokens are produced; their strings in a text are ordinary text.
     """
     kept = [c for c in docs.columns if c != out]
-    source = docs.select(*[F.col(f"`{c}`") for c in kept])
+    source = docs.select(*[F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(kept)])
+    body = f"c{kept.index(text)}"
+    size = source.agg(F.sum(F.octet_length(body))).first()[0] or 0
+    parts = max(1, math.ceil(size / CHUNK_BYTES))
+    # All columns take part, so that copies of one text spread over the chunks. Maps have no hash.
+    hashed = [f.name for f in source.schema if "map<" not in f.dataType.simpleString()]
+    chunked = source.withColumn("chunk", F.pmod(F.xxhash64(*hashed), F.lit(parts)).cast("int")).repartition(parts, "chunk")
     shared = docs.sparkSession.sparkContext.broadcast(ranks)  # a file of fixed size
-    at = kept.index(text)
 
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(shared.value)
-        for batch in batches:
-            for start in range(0, batch.num_rows, 1000):  # bounds the words that are merged together
-                part = batch.slice(start, 1000)
-                ids = encoder.encode([x or "" for x in part.column(at).to_pylist()])
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(ids, pa.binary())], [*kept, out])
-
-    return source.mapInArrow(run, source.withColumn(out, F.lit(None).cast("binary")).schema)
+    def ask(table: pa.Table) -> pa.Table:
+        """The distinct words of a chunk that are no tokens."""
+        words, rest = set(), set()
+        for found, after_spaces in map(pieces, filter(None, table[body].to_pylist())):
+            words.update(found)
+            rest.update(after_spaces)
+        for piece in rest:
+            words.update(SPLIT.findall(" " + piece))
+        asked = pa.array(words - _whole_tokens(shared.value).keys(), pa.string())
+        return pa.table({"word": asked, "chunk": pa.array([table["chunk"][0].as_py()] * len(asked), pa.int32())})
+
+    def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _gathered(batches, REPLAYED_BYTES):
+            ids = _encoder(shared.value).encode_words(table["word"].to_pylist())
+            yield from table.append_column("ids", pa.array(ids, pa.binary())).combine_chunks().to_batches()
+
+    def put_together(table: pa.Table, answers: pa.Table) -> pa.Table:
+        known = _whole_tokens(shared.value) | dict(zip(answers["word"].to_pylist(), answers["ids"].to_pylist()))
+        ids_of = known.__getitem__
+        of_piece = cache(lambda piece: b"".join(map(ids_of, SPLIT.findall(" " + piece))))
+        ids = [b"".join([*map(ids_of, found), *map(of_piece, rest)]) for found, rest in (pieces(t or "") for t in table[body].to_pylist())]
+        return table.drop_columns("chunk").append_column("ids", pa.array(ids, pa.binary()))
+
+    asked = chunked.groupBy("chunk").applyInArrow(ask, "word string, chunk int")
+    # One row per distinct word of the corpus, with at most one number per chunk.
+    words = asked.groupBy("word").agg(F.collect_list("chunk").alias("chunks"))
+    merged = words.mapInArrow(merge, "word string, chunks array<int>, ids binary").select("word", "ids", F.explode("chunks").alias("chunk"))
+    schema = source.withColumn("ids", F.lit(None).cast("binary")).schema
+    return chunked.groupBy("chunk").cogroup(merged.groupBy("chunk")).applyInArrow(put_together, schema).toDF(*kept, out)
 
 
 def decode_ids(encoded: DataFrame, ranks: str, ids: str = "token_ids", out: str = "decoded") -> DataFrame:
