@@ -42,7 +42,7 @@ def test_ids_match_the_library_and_decode_to_the_text(spark):
 
 def test_chunks_share_the_ids_of_their_words(spark, monkeypatch):
     monkeypatch.setattr(bpe_codec, "CHUNK_BYTES", 5_000)
-    monkeypatch.setattr(bpe_codec, "REPLAYED_BYTES", 1_000)
+    monkeypatch.setattr(bpe_codec, "REPLAYED_WORDS", 100)
     rows = [(t, i % 3, {"k": i}) for i, t in enumerate(texts()[5:])]
     # Columns named like those inside the operator, and one of a kind that cannot be hashed.
     df = spark.createDataFrame(rows, "text string, chunk int, ids map<string,int>")

@@ -5,8 +5,9 @@ index leads from a mergeable pair to its positions in all words, the ranks are t
 each merge touches only the pairs beside it.
 
 No machine holds all words of a large corpus, so Spark partitions them. Documents are grouped into
-chunks; a chunk asks for the ids of each of its words once, equal words of all chunks meet and are
-merged once, and the chunk puts its texts together from the ids it gets back.
+chunks; a chunk asks for the ids of each of its words once, equal words of all chunks meet in one
+bucket and are merged once, and the chunk puts its texts together from the ids it gets back. There
+are as many buckets as chunks, and never more rows between them than words asked for.
 """
 
 from __future__ import annotations
@@ -14,8 +15,10 @@ from __future__ import annotations
 import base64
 import math
 from collections.abc import Iterable, Iterator, Sequence
-from functools import cache, lru_cache
+from functools import lru_cache
 from heapq import heappop, heappush
+from itertools import accumulate
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weir.llm.byte_bpe import SPLIT, pieces
+from weir.llm.language_model import pack, unpack
 
 
 def read_ranks(content: str) -> dict[bytes, int]:
@@ -110,9 +114,9 @@ def replay_merges(words: Sequence[bytes], merges: Merges) -> list[bytes]:
 
 
 #: Bytes of text in a chunk, which one task holds with the ids of its words.
-CHUNK_BYTES = 16_000_000
-#: Bytes of words whose merges are replayed together.
-REPLAYED_BYTES = 500_000
+CHUNK_BYTES = 24_000_000
+#: Words whose merges are replayed together, which bounds the memory of the inverted index.
+REPLAYED_WORDS = 50_000
 
 
 class Encoder:
@@ -149,16 +153,28 @@ def _whole_tokens(ranks: str) -> dict[str, bytes]:
     return {t: rank.to_bytes(4, "little") for t, token, rank in texts if t.encode() == token}
 
 
-def _gathered(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
-    """The batches, joined into tables of about ``size`` bytes."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        held.append(batch)
-        if sum(b.nbytes for b in held) >= size:
-            yield pa.Table.from_batches(held)
-            held = []
-    if held:
-        yield pa.Table.from_batches(held)
+class Words:
+    """The words of some texts: every text as matches of the split pattern, and the distinct matches that are no tokens."""
+
+    def __init__(self, texts: Iterable[str | None], tokens: dict[str, bytes], buckets: int) -> None:
+        self.cut = [pieces(t or "") for t in texts]
+        self.after_space = {p: SPLIT.findall(" " + p) for p in {p for _, rest in self.cut for p in rest}}
+        distinct = {m for found, _ in self.cut for m in found}.union(*self.after_space.values())
+        #: By bucket, which depends on the word alone; sorted, so that ids can come back without the words.
+        self.unknown: dict[int, list[str]] = {}
+        for word in sorted(distinct - tokens.keys()):
+            self.unknown.setdefault(crc32(word.encode()) % buckets, []).append(word)
+
+    def join(self, ids: dict[str, bytes]) -> list[bytes]:
+        """The packed ids of every text from those of its words."""
+        of_piece = {p: b"".join(map(ids.__getitem__, found)) for p, found in self.after_space.items()}
+        return [b"".join([*map(ids.__getitem__, found), *map(of_piece.__getitem__, rest)]) for found, rest in self.cut]
+
+
+def _split(joined: str | bytes, lengths: Iterable[int]) -> list:
+    """Cut ``joined`` into parts of the given ``lengths``."""
+    ends = list(accumulate(lengths, initial=0))
+    return [joined[a:b] for a, b in zip(ends, ends[1:])]
 
 
 def encode_texts(docs: DataFrame, ranks: str, text: str = "text", out: str = "token_ids") -> DataFrame:
@@ -180,32 +196,40 @@ def encode_texts(docs: DataFrame, ranks: str, text: str = "text", out: str = "to
     shared = docs.sparkSession.sparkContext.broadcast(ranks)  # a file of fixed size
 
     def ask(table: pa.Table) -> pa.Table:
-        """The distinct words of a chunk that are no tokens."""
-        words, rest = set(), set()
-        for found, after_spaces in map(pieces, filter(None, table[body].to_pylist())):
-            words.update(found)
-            rest.update(after_spaces)
-        for piece in rest:
-            words.update(SPLIT.findall(" " + piece))
-        asked = pa.array(words - _whole_tokens(shared.value).keys(), pa.string())
-        return pa.table({"word": asked, "chunk": pa.array([table["chunk"][0].as_py()] * len(asked), pa.int32())})
-
-    def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _gathered(batches, REPLAYED_BYTES):
-            ids = _encoder(shared.value).encode_words(table["word"].to_pylist())
-            yield from table.append_column("ids", pa.array(ids, pa.binary())).combine_chunks().to_batches()
+        """The distinct words of a chunk that are no tokens, one row per bucket."""
+        unknown = Words(table[body].to_pylist(), _whole_tokens(shared.value), parts).unknown
+        return pa.table({
+            "chunk": pa.array([table["chunk"][0].as_py()] * len(unknown), pa.int32()),
+            "bucket": pa.array(unknown.keys(), pa.int32()),
+            "words": pa.array(map("".join, unknown.values()), pa.string()),
+            "lengths": pa.array([pack(np.array([len(w) for w in words], np.uint32)) for words in unknown.values()], pa.binary()),
+        })
+
+    def merge(table: pa.Table) -> pa.Table:
+        """The ids of a bucket's words, each merged once, for every chunk in the order of its words."""
+        asked = [_split(words, unpack(n, np.uint32).tolist()) for words, n in zip(table["words"].to_pylist(), table["lengths"].to_pylist())]
+        distinct = sorted(set().union(*asked))
+        ids: dict[str, bytes] = {}
+        for start in range(0, len(distinct), REPLAYED_WORDS):
+            together = distinct[start : start + REPLAYED_WORDS]
+            ids.update(zip(together, _encoder(shared.value).encode_words(together)))
+        found = [[ids[w] for w in words] for words in asked]
+        return pa.table({
+            "chunk": table["chunk"], "bucket": table["bucket"],
+            "ids": pa.array([pack(np.frombuffer(b"".join(x), np.uint32)) for x in found], pa.binary()),
+            "lengths": pa.array([pack(np.array([len(i) for i in x], np.uint32)) for x in found], pa.binary()),
+        })
 
     def put_together(table: pa.Table, answers: pa.Table) -> pa.Table:
-        known = _whole_tokens(shared.value) | dict(zip(answers["word"].to_pylist(), answers["ids"].to_pylist()))
-        ids_of = known.__getitem__
-        of_piece = cache(lambda piece: b"".join(map(ids_of, SPLIT.findall(" " + piece))))
-        ids = [b"".join([*map(ids_of, found), *map(of_piece, rest)]) for found, rest in (pieces(t or "") for t in table[body].to_pylist())]
-        return table.drop_columns("chunk").append_column("ids", pa.array(ids, pa.binary()))
-
-    asked = chunked.groupBy("chunk").applyInArrow(ask, "word string, chunk int")
-    # One row per distinct word of the corpus, with at most one number per chunk.
-    words = asked.groupBy("word").agg(F.collect_list("chunk").alias("chunks"))
-    merged = words.mapInArrow(merge, "word string, chunks array<int>, ids binary").select("word", "ids", F.explode("chunks").alias("chunk"))
+        tokens = _whole_tokens(shared.value)
+        words = Words(table[body].to_pylist(), tokens, parts)
+        known = dict(tokens)
+        for bucket, ids, lengths in zip(*(answers[c].to_pylist() for c in ("bucket", "ids", "lengths"))):
+            known.update(zip(words.unknown[bucket], _split(unpack(ids, np.uint32).tobytes(), unpack(lengths, np.uint32).tolist())))
+        return table.drop_columns("chunk").append_column("ids", pa.array(words.join(known), pa.binary()))
+
+    asked = chunked.groupBy("chunk").applyInArrow(ask, "chunk int, bucket int, words string, lengths binary")
+    merged = asked.groupBy("bucket").applyInArrow(merge, "chunk int, bucket int, ids binary, lengths binary")
     schema = source.withColumn("ids", F.lit(None).cast("binary")).schema
     return chunked.groupBy("chunk").cogroup(merged.groupBy("chunk")).applyInArrow(put_together, schema).toDF(*kept, out)
 
