@@ -114,7 +114,7 @@ def replay_merges(words: Sequence[bytes], merges: Merges) -> list[bytes]:
 
 
 #: Bytes of text in a chunk, which one task holds with the ids of its words.
-CHUNK_BYTES = 24_000_000
+CHUNK_BYTES = 16_000_000
 #: Words whose merges are replayed together, which bounds the memory of the inverted index.
 REPLAYED_WORDS = 50_000
 
@@ -154,12 +154,20 @@ def _whole_tokens(ranks: str) -> dict[str, bytes]:
 
 
 class Words:
-    """The words of some texts: every text as matches of the split pattern, and the distinct matches that are no tokens."""
+    """The distinct words of some texts, and those of them that are no tokens.
 
-    def __init__(self, texts: Iterable[str | None], tokens: dict[str, bytes], buckets: int) -> None:
-        self.cut = [pieces(t or "") for t in texts]
-        self.after_space = {p: SPLIT.findall(" " + p) for p in {p for _, rest in self.cut for p in rest}}
-        distinct = {m for found, _ in self.cut for m in found}.union(*self.after_space.values())
+    Texts are cut again when they are joined: all their words at once take many times their size.
+    """
+
+    def __init__(self, texts: Sequence[str], tokens: dict[str, bytes], buckets: int) -> None:
+        self.texts = texts
+        distinct, after_spaces = set(), set()
+        for found, rest in map(pieces, texts):
+            distinct.update(found)
+            after_spaces.update(rest)
+        self.after_spaces = after_spaces
+        for piece in after_spaces:
+            distinct.update(SPLIT.findall(" " + piece))
         #: By bucket, which depends on the word alone; sorted, so that ids can come back without the words.
         self.unknown: dict[int, list[str]] = {}
         for word in sorted(distinct - tokens.keys()):
@@ -167,8 +175,8 @@ class Words:
 
     def join(self, ids: dict[str, bytes]) -> list[bytes]:
         """The packed ids of every text from those of its words."""
-        of_piece = {p: b"".join(map(ids.__getitem__, found)) for p, found in self.after_space.items()}
-        return [b"".join([*map(ids.__getitem__, found), *map(of_piece.__getitem__, rest)]) for found, rest in self.cut]
+        of_piece = {p: b"".join(map(ids.__getitem__, SPLIT.findall(" " + p))) for p in self.after_spaces}
+        return [b"".join([*map(ids.__getitem__, found), *map(of_piece.__getitem__, rest)]) for found, rest in map(pieces, self.texts)]
 
 
 def _split(joined: str | bytes, lengths: Iterable[int]) -> list:
@@ -197,7 +205,7 @@ def encode_texts(docs: DataFrame, ranks: str, text: str = "text", out: str = "to
 
     def ask(table: pa.Table) -> pa.Table:
         """The distinct words of a chunk that are no tokens, one row per bucket."""
-        unknown = Words(table[body].to_pylist(), _whole_tokens(shared.value), parts).unknown
+        unknown = Words([t or "" for t in table[body].to_pylist()], _whole_tokens(shared.value), parts).unknown
         return pa.table({
             "chunk": pa.array([table["chunk"][0].as_py()] * len(unknown), pa.int32()),
             "bucket": pa.array(unknown.keys(), pa.int32()),
@@ -222,7 +230,7 @@ def encode_texts(docs: DataFrame, ranks: str, text: str = "text", out: str = "to
 
     def put_together(table: pa.Table, answers: pa.Table) -> pa.Table:
         tokens = _whole_tokens(shared.value)
-        words = Words(table[body].to_pylist(), tokens, parts)
+        words = Words([t or "" for t in table[body].to_pylist()], tokens, parts)
         known = dict(tokens)
         for bucket, ids, lengths in zip(*(answers[c].to_pylist() for c in ("bucket", "ids", "lengths"))):
             known.update(zip(words.unknown[bucket], _split(unpack(ids, np.uint32).tobytes(), unpack(lengths, np.uint32).tolist())))
