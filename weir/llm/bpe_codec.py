@@ -114,7 +114,7 @@ def replay_merges(words: Sequence[bytes], merges: Merges) -> list[bytes]:
 
 
 #: Bytes of text in a chunk, which one task holds with the ids of its words.
-CHUNK_BYTES = 16_000_000
+CHUNK_BYTES = 10_000_000
 #: Words whose merges are replayed together, which bounds the memory of the inverted index.
 REPLAYED_WORDS = 50_000
 
