@@ -80,20 +80,19 @@ def test_alignment_of_long_white_space_and_of_no_rows(spark):
     assert align(spark.createDataFrame([], "text string")).count() == 0
 
 
-def expected_negatives(rows: list[tuple]) -> set[tuple]:
-    usable = {}
-    for i, label, vector in rows:
-        if i is not None and label is not None and vector and all(x is not None and math.isfinite(x) for x in vector):
-            usable[i] = min(usable.get(i, (label, vector)), (label, vector))
-    whole = {i: (label, [math.floor(256 * x) for x in vector]) for i, (label, vector) in usable.items()}
-    found = set()
-    for anchor, (label, vector) in whole.items():
+def expected_negatives(rows: list[tuple]) -> Counter:
+    whole = [
+        (i, label, [math.floor(256 * x) for x in vector]) for i, label, vector in rows
+        if i is not None and label is not None and vector and all(x is not None and math.isfinite(x) for x in vector)
+    ]
+    found = Counter()
+    for at, (anchor, label, vector) in enumerate(whole):
         if anchor % 10:
             continue
-        ranked = sorted((-sum(map(int.__mul__, vector, v)), i, kind) for i, (kind, v) in whole.items() if i != anchor and len(v) == len(vector))
+        ranked = sorted((-sum(map(int.__mul__, vector, v)), i, kind) for n, (i, kind, v) in enumerate(whole) if n != at and len(v) == len(vector))
         for score, positive, _ in [r for r in ranked if r[2] == label][:5]:
             fitting = [r for r in ranked if r[2] != label and 80 * -score <= 100 * -r[0] <= 100 * -score][:5]
-            found |= {(anchor, positive, n, i, -score, -s) for n, (s, i, _) in enumerate(fitting, 1)}
+            found.update((anchor, positive, n, i, -score, -s) for n, (s, i, _) in enumerate(fitting, 1))
     return found
 
 
@@ -107,11 +106,36 @@ def test_negatives_match_all_pairs(spark, monkeypatch):
     rows += [(410, 1, [0.5, 0.5]), (411, 2, [0.5, 0.5]), (412, 1, [0.5, 0.4]), (413, 1, []), (10, 0, [0.1] * 4), (10, 2, [0.9] * 4)]
     table = spark.createDataFrame([(*r, "x") for r in rows], "vec_id long, label int, embedding array<double>, score string")
     got = list(map(tuple, hard_negatives.mine_negatives(table, F.col("vec_id") % 10 == 0).collect()))
-    assert len(got) == len(set(got)) > 100
-    assert set(got) == expected_negatives(rows)
+    assert len(got) > 100
+    assert Counter(got) == expected_negatives(rows)
     assert hard_negatives.mine_negatives(table.limit(0), F.col("vec_id") % 10 == 0).count() == 0
 
 
+def test_negatives_come_from_every_block(spark, monkeypatch):
+    monkeypatch.setattr(hard_negatives, "ROWS", 300)
+    rng = random.Random(7)
+    rows = [(i, rng.randrange(3), [rng.gauss(0.2, 0.3) for _ in range(6)]) for i in range(200)]
+    table = spark.createDataFrame(rows, "vec_id long, label int, embedding array<double>")
+    joined = "spark.sql.adaptive.coalescePartitions.enabled"  # small partitions stay apart, as those of large tables do
+    before = spark.conf.get(joined)
+    spark.conf.set(joined, "false")
+    try:
+        got = Counter(map(tuple, hard_negatives.mine_negatives(table, F.col("vec_id") % 10 == 0).collect()))
+    finally:
+        spark.conf.set(joined, before)
+    assert got == expected_negatives(rows)
+
+
+@pytest.mark.parametrize("length", [1e5, 1e6])
+def test_negatives_of_long_vectors_and_repeated_ids(spark, length):
+    rng = random.Random(6)
+    rows = [(i, rng.randrange(3), [rng.gauss(0.2, 0.3) * (length if i % 3 else 1) for _ in range(6)]) for i in range(120)]
+    rows += rows[::9]
+    table = spark.createDataFrame(rows, "vec_id long, label int, embedding array<double>")
+    got = Counter(map(tuple, hard_negatives.mine_negatives(table, F.col("vec_id") % 10 == 0).collect()))
+    assert got == expected_negatives(rows) and got
+
+
 # Invented credentials; none of them opens anything.
 @pytest.mark.parametrize(("text", "spans"), [
     (None, []),
