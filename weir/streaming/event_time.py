@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, St
 
 from weir.operators.lateness import joint_watermark_lateness
 from weir.plans.sensors import above_threshold
-from weir.session import fresh_dir, path_exists
+from weir.session import fresh_dir, path_exists, state_in_rocksdb
 from weir.sources.tables import SCHEMAS
 from weir.streaming.io import changes_writer, drain, latest_rows, stream_table
 
@@ -55,7 +55,8 @@ def deadline_alerts(readings: DataFrame, after_seconds: int = 5, delay_seconds:
     """``id, deadline``: one alert per sensor once event time passes its first reading by ``after_seconds``.
 
     The state of a sensor is its deadline; it stays, so that a sensor alerts once. Event time is the
-    largest one of earlier micro-batches minus ``delay_seconds`` and a millisecond.
+    largest one of earlier micro-batches minus ``delay_seconds`` and a millisecond. Timers need the
+    RocksDB state store (``weir.session.state_in_rocksdb``).
     """
     timed = readings.withColumn("event_time", F.timestamp_seconds("ts")).withWatermark("event_time", f"{delay_seconds * 1000 + 1} milliseconds")
     return timed.groupBy("id").transformWithStateInPandas(
@@ -66,7 +67,9 @@ def deadline_alerts(readings: DataFrame, after_seconds: int = 5, delay_seconds:
 def sensor_deadline_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Deadline alerts of all sensors, by timers on the stream of readings."""
     run = fresh_dir(spark, "sensor_deadline_stream")
-    drain(start_files(deadline_alerts(stream_table(spark, base_dir, "sensor_readings")), f"{run}/out", f"{run}/checkpoint"))
+    with state_in_rocksdb(spark):
+        query = start_files(deadline_alerts(stream_table(spark, base_dir, "sensor_readings")), f"{run}/out", f"{run}/checkpoint")
+    drain(query)
     return spark.read.parquet(f"{run}/out")
 
 
