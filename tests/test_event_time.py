@@ -9,7 +9,7 @@ from tests.oracle import assert_same
 from tests.test_streaming import _feed, _parts
 from weir.operators.windows import sessions
 from weir.plans import sensors
-from weir.session import fresh_dir
+from weir.session import STATE_STORE, fresh_dir
 from weir.sources.tables import load
 from weir.streaming import event_time
 from weir.streaming.io import changes_writer, drain, latest_rows, stream_folder
@@ -35,6 +35,17 @@ def test_deadlines_over_a_restart(spark, sf001):
     assert found.exceptAll(sensors.sensor_deadline_alerts(spark, sf001).select("id", "deadline")).count() == 0
 
 
+def test_deadlines_in_a_session_with_another_state_store(spark, sf001):
+    before = spark.conf.get(STATE_STORE)
+    other = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    spark.conf.set(STATE_STORE, other)
+    try:
+        assert_same(event_time.sensor_deadline_stream(spark, sf001), event_time.SENSOR_DEADLINE_STREAM_SQL, sf001)
+        assert spark.conf.get(STATE_STORE) == other
+    finally:
+        spark.conf.set(STATE_STORE, before)
+
+
 @pytest.mark.parametrize("gap", ["5", "greatest(coalesce(vc, 5), 1)"])
 def test_closed_sessions_over_a_restart(spark, sf001, gap):
     start = lambda s, run: event_time.start_files(event_time.closed_sessions(s, F.expr(gap), "2 days"), f"{run}/out", f"{run}/ck")
