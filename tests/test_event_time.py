@@ -1,6 +1,7 @@
 """Streams that wait for event time, cut into micro-batches and restarted: each equals its batch form."""
 
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -74,6 +75,12 @@ def test_the_join_keeps_late_rows_however_the_stream_is_cut(spark, sf001):
     assert query.recentProgress[-1].stateOperators[0].numRowsTotal < 0.2 * load(spark, sf001, "session_events").count()
 
 
+def test_a_long_session_is_joined_period_by_period(spark, tmp_path, capsys):
+    event_time.join_on_time(spark, str(tmp_path)).explain()
+    keys = re.search(r"StreamingSymmetricHashJoin \[(.*?)\]", capsys.readouterr().out)[1]
+    assert "session_id" in keys and "period" in keys
+
+
 @pytest.mark.parametrize(("job", "sql"), [
     (event_time.interval_join_with_late_outputs, event_time.INTERVAL_JOIN_WITH_LATE_OUTPUTS_SQL),
     (event_time.sensor_processing_time_windows, event_time.SENSOR_PROCESSING_TIME_WINDOWS_SQL),

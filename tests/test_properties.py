@@ -224,7 +224,9 @@ def test_joint_watermark_lateness_matches_simulation(spark, sides, delay):
     schema = "t long, a long, i int"
     left = spark.createDataFrame([(t, a, i) for i, (t, a) in enumerate(left_rows)], schema)
     right = spark.createDataFrame([(t, a, i) for i, (t, a) in enumerate(right_rows)], schema)
-    lt, rt = lateness.joint_watermark_lateness(left, right, "t", "t", "a", delay)
+    both = left.withColumn("is_left", F.lit(True)).unionByName(right.withColumn("is_left", F.lit(False)))
+    marked = lateness.joint_watermark_lateness(both, F.col("is_left"), "t", "a", delay)
+    lt, rt = marked.where("is_left"), marked.where("NOT is_left")
 
     def expected(rows, own_index):
         out = {}

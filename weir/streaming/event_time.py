@@ -193,17 +193,20 @@ def join_on_time(spark: SparkSession, path: str, bound_seconds: int = 600, delay
     """Stream of the clicks and payments of one session at most ``bound_seconds`` apart, from files of rows on time.
 
     Both sides have a watermark, so Spark forgets a row once no partner on time can come any more.
+    Time is cut into periods as long as the bound, and a payment meets only the clicks of its own
+    period and the two beside it, however long a session is.
     """
     events = spark.readStream.schema(SCHEMAS["session_events"]).option("recursiveFileLookup", "true").parquet(path)
+    own = F.floor(F.col("event_ts") / F.lit(max(bound_seconds, 1)))
     # A second more than the split allows: Spark also drops rows exactly at the watermark.
-    side = lambda name, kept: (
+    side = lambda name, period, kept: (
         events.where(F.col("stream") == name)
-        .select("session_id", F.col("seq").alias(f"{name}_seq"), F.timestamp_seconds("event_ts").alias(f"{name}_time"), *kept)
+        .select("session_id", F.col("seq").alias(f"{name}_seq"), F.timestamp_seconds("event_ts").alias(f"{name}_time"), period.alias("period"), *kept)
         .withWatermark(f"{name}_time", f"{delay_seconds + 1} seconds")
     )
     apart = f"INTERVAL {bound_seconds} SECONDS"
-    near = F.expr(f"c.session_id = p.session_id AND pay_time BETWEEN click_time - {apart} AND click_time + {apart}")
-    joined = side("click", []).alias("c").join(side("pay", ["amount"]).alias("p"), near)
+    near = F.expr(f"c.session_id = p.session_id AND c.period = p.period AND pay_time BETWEEN click_time - {apart} AND click_time + {apart}")
+    joined = side("click", own, []).alias("c").join(side("pay", F.explode(F.sequence(own - 1, own + 1)), ["amount"]).alias("p"), near)
     return joined.select("c.session_id", "click_seq", "click_time", "pay_seq", "pay_time", "amount")
 
 
