@@ -73,6 +73,20 @@ def test_alignment_matches_both_libraries(spark, monkeypatch):
     assert Counter(map(tuple, got)) == Counter(want)
 
 
+def test_words_are_encoded_once_for_all_texts(monkeypatch):
+    folder = Path(os.environ["TOKENIZER_DIR"])
+    aligner = token_alignment.Aligner((folder / "byte_bpe_50k.json").read_text(encoding="utf-8"), (folder / "piece_bpe_32k.model").read_bytes())
+    encoded = []
+    encode = aligner.first.encode
+    monkeypatch.setattr(aligner.first, "encode", lambda text: encoded.append(text) or encode(text))
+    first, second, crossed = aligner.align(["red fox", "fox red fox", "red  fox"])
+    assert encoded[0] == " fox red" and len(encoded) == 2  # the text with two spaces is encoded as a whole
+    assert second == [first[1], first[0], first[1]] and crossed[0] == first[0]
+    monkeypatch.setattr(token_alignment, "MOST_REMEMBERED", 0)
+    assert [*aligner.align(["red"]), *aligner.align(["red fox"])] == [[first[0]], first]
+    assert len(encoded) == 3  # "fox" was forgotten, "red" was not
+
+
 def test_alignment_of_long_white_space_and_of_no_rows(spark):
     long = "a" + " \n" * 800_000 + "b"
     row = align(spark.createDataFrame([(long,)], "text string")).first()

@@ -1,10 +1,12 @@
 """Alignment of the tokens that two tokenizers make of the same texts.
 
-Both tokenizers encode a whole text first. Where a token of each ends at the same byte and both next
-tokens begin with a space, the text is cut into windows, mostly of one word. What a window looks like
-inside follows from its token ids alone, so each worker remembers the windows it has aligned. Within
-a window, the ends that both tokenizers share cut the tokens into groups; tokens in one group are
-linked.
+Where a token of each tokenizer ends at the same byte and both next tokens begin with a space, a text
+is cut into windows, mostly of one word. Within a window, the ends that both tokenizers share cut the
+tokens into groups; tokens in one group are linked.
+
+Neither tokenizer lets a token cross a single space before a word, so words are encoded alike in every
+text: each worker encodes the new words of some texts together and remembers their windows. Texts in
+which a token may cross a space are encoded as a whole.
 """
 
 from __future__ import annotations
@@ -14,8 +16,7 @@ import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain, pairwise
-from typing import NamedTuple
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,9 +31,12 @@ from weir.llm.byte_bpe import PATTERN
 from weir.llm.token_counts import byte_symbols
 from weir.session import fresh_dir
 
-#: Tokens of the windows that a worker remembers, and of the longest one it keeps.
-MOST_REMEMBERED, LONGEST_WINDOW = 2_000_000, 32
-MARK = np.uint32(1 << 31)
+#: Tokens of the words that a worker remembers at most before it forgets those not met for as long.
+MOST_REMEMBERED = 1_200_000
+#: Tokens of the largest group whose links are listed one by one.
+LONGEST_GROUP = 32
+#: A space that does not stand before a word: there a token can cross it.
+CROSSED = re.compile(r" (?:\s|\Z)")
 #: Linked pairs in a block of rows that is later given its counts as a whole.
 BLOCK_PAIRS = 1_000_000
 #: Texts with so much white space at once take the slower encoder: the fast one overflows its stack on them.
@@ -65,18 +69,17 @@ class Pieces:
         self.processor = sentencepiece.SentencePieceProcessor(model_proto=model)
         names = [self.processor.id_to_piece(i) for i in range(self.processor.get_piece_size())]
         self.bytes = [bytes([int(n[3:5], 16)]) if self.processor.is_byte(i) else n.replace("▁", " ").encode() for i, n in enumerate(names)]
+        #: Whether no piece goes on after a word's end, so that words are encoded alike in every text.
+        self.by_words = not any("▁" in n.lstrip("▁") for n in names)
 
     def encode(self, text: str) -> list[int]:
         return self.processor.encode(text)
 
 
-class AlignedWindow(NamedTuple):
-    """What a window adds to its text."""
-
-    groups: str  #: written as ``a1,a2|b1;a3|b2``
-    size: int  #: number of groups
-    links: tuple[int, ...]  #: linked ids (``a << 32 | b``), as often as they are linked
-    more: tuple[tuple[int, int], ...]  #: those of large groups, each with how often it is linked
+#: What a window adds to its text: the numbers of tokens of both sides and of groups; the groups, written
+#: ``a1,a2|b1;a3|b2``; the linked ids (``a << 32 | b``), as often as they are linked; and those of large
+#: groups, each with how often it is linked. Plain tuples, as a worker holds very many.
+AlignedWindow = tuple[int, int, int, str, tuple[int, ...], tuple[tuple[int, int], ...]]
 
 
 class Aligner:
@@ -84,72 +87,81 @@ class Aligner:
 
     def __init__(self, first: str, second: bytes) -> None:
         self.first, self.second = ByteBpe(first), Pieces(second)
-        self.size_of = [[len(b) for b in t.bytes] for t in (self.first, self.second)]
-        self.sizes = [np.array(sizes) for sizes in self.size_of]
+        self.sizes = [np.array([len(b) for b in t.bytes]) for t in (self.first, self.second)]
         self.spaced = [np.array([b.startswith(b" ") for b in t.bytes]) for t in (self.first, self.second)]
-        self.known: dict[bytes, AlignedWindow] = {}
+        #: Every id as text, with each mark that can follow it.
+        self.names = np.array([[f"{i}{mark}" for i in range(max(map(len, self.sizes)))] for mark in ",|;\n"], object)
+        #: Windows of words; None where a tokenizer does not keep the bytes.
+        self.words: dict[str, AlignedWindow | None] = {}
+        self.earlier = self.words
         self.held = 0
 
-    def _groups(self, a: list[int], b: list[int]) -> AlignedWindow:
-        """Cut a window wherever a token of each side ends at the same byte."""
-        size_a, size_b = self.size_of
-        groups, links, more = [], [], []
-        i = k = 0
-        while i < len(a):
-            from_a, from_b = i, k
-            one, two = a[i], b[k]
-            ahead = size_a[one] - size_b[two]  # bytes by which the first side is ahead of the second
-            i, k = i + 1, k + 1
-            if not ahead:
-                groups.append(f"{one}|{two}")
-                links.append(one << 32 | two)
-                continue
-            while ahead:
-                if ahead > 0:
-                    ahead -= size_b[b[k]]
-                    k += 1
-                else:
-                    ahead += size_a[a[i]]
-                    i += 1
-            left, right = a[from_a:i], b[from_b:k]
-            groups.append(f"{','.join(map(str, left))}|{','.join(map(str, right))}")
-            if len(left) + len(right) <= LONGEST_WINDOW:
-                links += [one << 32 | two for one in left for two in right]
-            else:
-                more += [(one << 32 | two, n * m) for one, n in Counter(left).items() for two, m in Counter(right).items()]
-        return AlignedWindow(";".join(groups), len(groups), tuple(links), tuple(more))
-
-    def align(self, text: str) -> tuple[int, int, list[AlignedWindow]] | None:
-        """Token counts and windows of a text; None where either tokenizer does not keep its bytes."""
+    def align(self, texts: list[str | None]) -> Iterator[list[AlignedWindow] | None]:
+        """Windows of each text; None where it is empty or either tokenizer does not keep its bytes."""
+        if self.held > MOST_REMEMBERED:  # bounds the memory of a worker
+            self.earlier, self.words, self.held = self.words, {}, 0
+        cut = [t.split(" ") if t and self.second.by_words and not CROSSED.search(f" {t}") else None for t in texts]
+        new = set(chain.from_iterable(filter(None, cut))) - self.words.keys()
+        met = new & self.earlier.keys()
+        self._keep({word: self.earlier[word] for word in met})
+        self._learn(sorted(new - met))
+        for text, words in zip(texts, cut):
+            windows = [*map(self.words.__getitem__, words)] if words else [None]
+            yield windows if all(windows) else self._align_whole(text) if text else None
+
+    def _keep(self, found: dict[str, AlignedWindow | None]) -> None:
+        self.words.update(found)
+        self.held += sum([w[0] + w[1] if w else 1 for w in found.values()])
+
+    def _learn(self, words: list[str]) -> None:
+        """Align new words as one text; where that fails, halves of them, down to the words it fails for."""
+        if not words:
+            return
+        windows = self._align_whole(" ".join(words))
+        if windows and len(windows) == len(words):
+            self._keep(dict(zip(words, windows)))
+        elif len(words) == 1:
+            self._keep({words[0]: None})
+        else:
+            self._learn(words[: len(words) // 2])
+            self._learn(words[len(words) // 2 :])
+
+    def _align_whole(self, text: str) -> list[AlignedWindow] | None:
+        """Windows of a text that is encoded as a whole."""
         whole = (" " + text).encode()
-        a, b = self.first.encode(" " + text), self.second.encode(text)
-        if any(b"".join(map(t.bytes.__getitem__, ids)) != whole for t, ids in ((self.first, a), (self.second, b))):
+        sides = self.first.encode(" " + text), self.second.encode(text)
+        if any(b"".join(map(t.bytes.__getitem__, ids)) != whole for t, ids in zip((self.first, self.second), sides)):
             return None
-        ids = [np.array(a, np.uint32), np.array(b, np.uint32)]
-        ends = [np.cumsum(sizes[i])[:-1] for sizes, i in zip(self.sizes, ids)]
-        before_space = [e[spaced[i[1:]]] for e, spaced, i in zip(ends, self.spaced, ids)]
-        anchors = np.intersect1d(*before_space, assume_unique=True)
-        cuts = [[0, *(np.searchsorted(e, anchors) + 1).tolist(), len(i)] for e, i in zip(ends, ids)]
-        # A window is known by its ids, packed four bytes each; those of the second side are marked.
-        packed_a, packed_b = ids[0].tobytes(), (ids[1] | MARK).tobytes()
-        known, found = self.known, []
-        for (i, j), (k, m) in zip(pairwise(cuts[0]), pairwise(cuts[1])):
-            key = packed_a[4 * i : 4 * j] + packed_b[4 * k : 4 * m]
-            window = known.get(key)
-            if window is None:
-                window = self._groups(a[i:j], b[k:m])
-                if len(key) <= 4 * LONGEST_WINDOW:
-                    self._remember(key, window)
-            found.append(window)
-        return len(a), len(b), found
-
-    def _remember(self, key: bytes, window: AlignedWindow) -> None:
-        """Keep a window; a full memory is emptied, so its size is bounded."""
-        if self.held > MOST_REMEMBERED:
-            self.known.clear()
-            self.held = 0
-        self.known[key] = window
-        self.held += len(key) // 4
+        a, b = (np.array(ids, np.int64) for ids in sides)
+        # A group ends wherever a token of each side ends at the same byte.
+        _, last_a, last_b = np.intersect1d(np.cumsum(self.sizes[0][a]), np.cumsum(self.sizes[1][b]), assume_unique=True, return_indices=True)
+        n_a, n_b = np.diff(last_a, prepend=-1), np.diff(last_b, prepend=-1)
+        closes = np.append(self.spaced[0][a[last_a[:-1] + 1]] & self.spaced[1][b[last_b[:-1] + 1]], True)
+
+        written = np.empty(len(a) + len(b), object)
+        marks_a, marks_b = np.zeros(len(a), int), np.zeros(len(b), int)
+        marks_a[last_a], marks_b[last_b] = 1, np.where(closes, 3, 2)
+        written[np.arange(len(a)) + np.repeat(last_b + 1 - n_b, n_a)] = self.names[marks_a, a]
+        written[np.arange(len(b)) + np.repeat(last_a + 1, n_b)] = self.names[marks_b, b]
+        groups = "".join(written.tolist()).split("\n")
+
+        large = n_a + n_b > LONGEST_GROUP
+        n_links = np.where(large, 0, n_a * n_b)
+        group = np.repeat(np.arange(len(n_links)), n_links)
+        left, right = np.divmod(np.arange(len(group)) - (np.cumsum(n_links) - n_links)[group], n_b[group])
+        links = (a[(last_a + 1 - n_a)[group] + left] << 32 | b[(last_b + 1 - n_b)[group] + right]).tolist()
+
+        ends = np.nonzero(closes)[0]
+        more: dict[int, list[tuple[int, int]]] = {}
+        for g in np.nonzero(large)[0].tolist():
+            one_side, other = (Counter(ids[last[g] + 1 - n[g] : last[g] + 1].tolist()) for ids, last, n in ((a, last_a, n_a), (b, last_b, n_b)))
+            more.setdefault(int(np.searchsorted(ends, g)), []).extend((one << 32 | two, n * m) for one, n in one_side.items() for two, m in other.items())
+        sizes = [np.diff(x, prepend=0).tolist() for x in (last_a[ends] + 1, last_b[ends] + 1, ends + 1)]
+        borders = [0, *np.cumsum(n_links)[ends].tolist()]
+        return [
+            (in_a, in_b, size, text, tuple(links[i:k]), tuple(more[at]) if at in more else ())
+            for at, (in_a, in_b, size, text, i, k) in enumerate(zip(*sizes, groups, borders, borders[1:]))
+        ]
 
 
 @lru_cache(maxsize=1)
@@ -191,18 +203,15 @@ def align_tokens(docs: DataFrame, first: str, second: bytes, text: str = "text")
             for start in range(0, batch.num_rows, 256):  # keeps the texts of groups in memory few
                 part = batch.slice(start, 256)
                 rows = []
-                for value in part.column(at):
-                    content = value.as_py()
-                    aligned = aligner.align(content) if content else None
-                    if aligned is None:
+                for windows in aligner.align(part.column(at).to_pylist()):
+                    if windows is None:
                         rows.append((0, 0, 0, 0, "", [], [], block))
                         continue
-                    n_a, n_b, windows = aligned
-                    links = Counter(chain.from_iterable([w.links for w in windows]))
-                    for pair, times in chain.from_iterable([w.more for w in windows]):
+                    n_a, n_b, sizes, groups, linked, more = zip(*windows)
+                    links = Counter(chain.from_iterable(linked))
+                    for pair, times in chain.from_iterable(more):
                         links[pair] += times
-                    groups = ";".join([w.groups for w in windows])
-                    rows.append((n_a, n_b, sum([w.size for w in windows]), sum(links.values()), groups, list(links), list(links.values()), block))
+                    rows.append((sum(n_a), sum(n_b), sum(sizes), links.total(), ";".join(groups), list(links), list(links.values()), block))
                     in_block += len(links)
                     if in_block >= BLOCK_PAIRS:
                         block, in_block = block + 1, 0
