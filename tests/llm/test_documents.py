@@ -6,10 +6,11 @@ from collections import Counter, defaultdict
 
 import pytest
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from weir.llm import fingerprints, jaccard_join, language_model, line_dedup, mixing, quality, queries
+from weir.llm import chunks, fingerprints, jaccard_join, language_model, line_dedup, mixing, quality, queries
 
 SCHEMA = "doc_id long, text string"
 
@@ -160,6 +161,31 @@ def test_language_model_fails_over_to_shorter_contexts(spark, order):
         assert r.score == pytest.approx(sum(log10(p(tuple(t[max(0, at - order + 1) : at]), t[at])) for at in range(1, len(t))))
 
 
+def test_language_model_is_the_same_in_any_number_of_chunks(spark, monkeypatch):
+    rng = random.Random(8)
+    # Made-up texts: few words, so that chunks share many runs, and some words of one text alone.
+    texts = [" ".join(rng.choices([*"abcdefghijkl", f"w{i}"], k=rng.randint(0, 60))) for i in range(600)]
+    docs = spark.createDataFrame([*enumerate([*texts, None, texts[0]])], SCHEMA)
+    score = lambda: {r.doc_id: r.asDict() for r in language_model.score_texts(docs, F.col("doc_id") % 7 != 0).collect()}
+    whole = score()
+    monkeypatch.setattr(language_model, "CHUNK_BYTES", 9_000)
+    monkeypatch.setattr(chunks, "SLICE_BYTES", 500)
+    cut = score()
+    assert len(whole) == len(cut) == 602
+    for i, row in whole.items():
+        assert cut[i] == pytest.approx(row)
+
+
+def test_chunks_hold_all_rows_in_less_space(spark):
+    # Made-up texts, some of them equal.
+    rows = [(i % 900, f"line {i % 900} of the log says nothing new " * 20) for i in range(1000)]
+    dealt = chunks.in_chunks(spark.createDataFrame(rows, SCHEMA), 4).collect()
+    assert {r.chunk for r in dealt} == {0, 1, 2, 3}
+    found = chunks.rows_of(pa.table({"rows": [bytes(r.rows) for r in dealt]}))
+    assert sorted(zip(found["doc_id"].to_pylist(), found["text"].to_pylist())) == sorted(rows)
+    assert sum(len(r.rows) for r in dealt) < sum(len(t) for _, t in rows) / 4
+
+
 def test_quality_classifier_on_held_out_texts(spark):
     rng = random.Random(4)
     word = lambda: "".join(rng.choices("abcdefghij", k=rng.randint(1, 9)))

@@ -9,7 +9,8 @@ arc of the current state or, over failure arcs, of a shorter context, and the we
 The model grows with the corpus and fits no single machine, so it is kept in ranges of hashed keys.
 Documents are grouped into chunks. A chunk asks the ranges for the states and arcs that its own
 texts can visit, each once, and gets back how often training saw them: the part of the automaton
-that the chunk needs.
+that the chunk needs. Most runs are in one chunk only, where their count is complete. So chunks first
+compare short keys, a quarter of the size, and then ask only for runs that another chunk may have.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from weir.llm.chunks import in_chunks, pack, rows_of, unpack
 from weir.llm.expressions import text_or_empty
 from weir.llm.hashed_words import MIX, hash_words, mixed
 
@@ -32,16 +34,6 @@ CHUNK_BYTES = 24_000_000
 END = np.uint64(0x5BD1E995CAFEF00D)
 
 
-def pack(numbers: np.ndarray) -> bytes:
-    """Whole numbers as bytes, sorted by significance so that small numbers compress well."""
-    return np.ascontiguousarray(numbers.view(np.uint8).reshape(len(numbers), -1).T).tobytes()
-
-
-def unpack(packed: bytes, kind: type) -> np.ndarray:
-    width = np.dtype(kind).itemsize
-    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(width, -1).T).view(kind).ravel()
-
-
 def keys_of(texts: pa.Array | pa.ChunkedArray, order: int) -> tuple[list[np.ndarray], np.ndarray]:
     """Keys of the runs of 1, 2, ... ``order`` words that end at each word of all texts, and where each text begins.
 
@@ -90,36 +82,78 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text:
     distinct, train_tokens = (x or 0 for x in words.agg(F.count(F.lit(1)), F.sum("n")).first())
     norm = train_tokens + floor * (distinct + 1)
 
-    chunked = rows.withColumn("chunk", F.pmod(F.xxhash64("id", F.xxhash64("text")), F.lit(parts)).cast("int")).repartition(parts, "chunk")
+    chunked = in_chunks(rows, parts)
+    # About four times as many short keys as bytes of text, so that few runs share one by chance.
+    short = np.uint64(max(0, min(62 - int(size).bit_length(), 64 - bits)))
+
+    def cut(keys: np.ndarray) -> tuple[list[int], list[slice]]:
+        """The ranges that sorted ``keys`` fall into, and the place of each range among them."""
+        borders = np.searchsorted(keys >> np.uint64(64 - bits), np.arange((1 << bits) + 1, dtype=np.uint64))
+        filled = np.nonzero(np.diff(borders))[0].tolist()
+        return filled, [slice(borders[r], borders[r + 1]) for r in filled]
 
-    def ask(table: pa.Table) -> pa.Table:
-        """The keys that a chunk needs, by range, with their counts in its training texts."""
+    def steps(keys: np.ndarray) -> bytes:
+        return pack(np.diff(keys, prepend=np.uint64(0)))
+
+    def keys_in(packed: bytes) -> np.ndarray:
+        return np.cumsum(unpack(packed, np.uint64), dtype=np.uint64)
+
+    def count_runs(table: pa.Table) -> tuple[list[np.ndarray], np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The runs and starts of ``keys_of``, their distinct keys with END, the place of every run among these, and the counts in training texts."""
         runs, starts = keys_of(table["text"], order)
         learns = np.repeat(table["training"].to_numpy(), np.diff(np.append(starts, len(runs[0]))))
         keys, place = np.unique(np.concatenate([*runs, [END]]), return_inverse=True)
-        counts = np.bincount(place, np.concatenate([*[learns] * order, [False]]), len(keys)).astype(np.uint32)
-        ranges = (keys >> np.uint64(64 - bits)).astype(np.int64)
-        borders = np.searchsorted(ranges, np.arange((1 << bits) + 1))
-        filled = [r for r in range(1 << bits) if borders[r] < borders[r + 1]]
-        cut = lambda values: [pack(values[borders[r] : borders[r + 1]]) for r in filled]
-        steps = np.diff(keys, prepend=np.uint64(0))
-        steps[borders[filled]] = keys[borders[filled]]
-        return pa.table({"chunk": pa.array([table["chunk"][0].as_py()] * len(filled), pa.int32()), "range": pa.array(filled, pa.int32()), "keys": cut(steps), "counts": cut(counts)})
+        return runs, starts, keys, place, np.bincount(place, np.concatenate([*[learns] * order, [False]]), len(keys)).astype(np.uint32)
+
+    def show(table: pa.Table) -> pa.Table:
+        """The short keys of a chunk's runs, by range."""
+        runs, _ = keys_of(rows_of(table)["text"], order)
+        keys = np.sort(np.concatenate([*runs, [END]]) >> short)
+        keys = keys[np.append(True, keys[1:] != keys[:-1])]
+        filled, places = cut(keys << short)
+        first = [np.uint64(r << 64 - bits) >> short for r in filled]
+        return pa.table({"chunk": pa.array([table["chunk"][0].as_py()] * len(filled), pa.int32()), "range": pa.array(filled, pa.int32()), "keys": [steps(keys[p] - f) for p, f in zip(places, first)]})
+
+    def compare(table: pa.Table) -> pa.Table:
+        """Which short keys of each chunk another chunk has too, one bit each."""
+        keys = [keys_in(k) for k in table["keys"].to_pylist()]
+        _, place, chunks = np.unique(np.concatenate(keys), return_inverse=True, return_counts=True)
+        shared = np.split(chunks[place] > 1, np.cumsum([len(k) for k in keys])[:-1])
+        return pa.table({"chunk": table["chunk"], "range": table["range"], "shared": [pack(np.packbits(s)) for s in shared]})
+
+    def ask(table: pa.Table, compared: pa.Table) -> pa.Table:
+        """The keys that a chunk shares, by range, with their counts in its training texts."""
+        _, _, keys, _, counts = count_runs(rows_of(table))
+        brief, place = np.unique(keys >> short, return_inverse=True)
+        bits_of = dict(zip(compared["range"].to_pylist(), compared["shared"].to_pylist()))
+        filled, places = cut(brief << short)
+        shared = np.concatenate([np.unpackbits(unpack(bits_of[r], np.uint8), count=p.stop - p.start) for r, p in zip(filled, places)]).astype(bool)[place]
+        filled, places = cut(keys)
+        asked = [keys[p][shared[p]] for p in places]
+        return pa.table({
+            "chunk": pa.array([table["chunk"][0].as_py()] * len(filled), pa.int32()), "range": pa.array(filled, pa.int32()),
+            "shared": [pack(np.packbits(shared[p])) for p in places],
+            "keys": [steps(k - np.uint64(r << 64 - bits)) for r, k in zip(filled, asked)], "counts": [pack(counts[p][shared[p]]) for p in places],
+        })
 
     def answer(table: pa.Table) -> pa.Table:
         """The counts of all chunks added up, for each chunk in the order of its keys."""
-        keys = [np.cumsum(unpack(k, np.uint64), dtype=np.uint64) for k in table["keys"].to_pylist()]
+        keys = [keys_in(k) for k in table["keys"].to_pylist()]
         counts = np.concatenate([unpack(c, np.uint32) for c in table["counts"].to_pylist()])
         _, place = np.unique(np.concatenate(keys), return_inverse=True)
         totals = np.bincount(place, counts)[place].astype(np.uint64)
         borders = np.cumsum([len(k) for k in keys])[:-1]
-        return pa.table({"chunk": table["chunk"], "range": table["range"], "totals": [pack(t) for t in np.split(totals, borders)]})
+        return pa.table({"chunk": table["chunk"], "range": table["range"], "shared": table["shared"], "totals": [pack(t) for t in np.split(totals, borders)]})
 
     def read(table: pa.Table, answers: pa.Table) -> pa.Table:
         """Read all texts of a chunk at once, each position in the state that the words before it lead to."""
-        runs, starts = keys_of(table["text"], order)
-        _, place = np.unique(np.concatenate([*runs, [END]]), return_inverse=True)
-        totals = np.concatenate([unpack(t, np.uint64) for t in answers.sort_by("range")["totals"].to_pylist()]).astype(float)
+        table = rows_of(table)
+        runs, starts, keys, place, counts = count_runs(table)
+        totals = counts.astype(float)  # complete for the runs that no other chunk has
+        found = {r: (shared, t) for r, shared, t in zip(*(answers[c].to_pylist() for c in ("range", "shared", "totals")))}
+        for r, at in zip(*cut(keys)):
+            shared, of_all = found[r]
+            totals[at][np.unpackbits(unpack(shared, np.uint8), count=at.stop - at.start).astype(bool)] = unpack(of_all, np.uint64)
         word, end = totals[place[: len(runs[0])]], totals[place[-1]]
         weight = root = (word + floor) / norm
         shorter = word
@@ -135,8 +169,10 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text:
             "base_score": pa.array(add(np.log10(root))), "score": pa.array(add(np.log10(weight))),
         })
 
-    asked = chunked.groupBy("chunk").applyInArrow(ask, "chunk int, range int, keys binary, counts binary")
-    answered = asked.groupBy("range").applyInArrow(answer, "chunk int, range int, totals binary")
+    shown = chunked.groupBy("chunk").applyInArrow(show, "chunk int, range int, keys binary")
+    compared = shown.groupBy("range").applyInArrow(compare, "chunk int, range int, shared binary")
+    asked = chunked.groupBy("chunk").cogroup(compared.groupBy("chunk")).applyInArrow(ask, "chunk int, range int, shared binary, keys binary, counts binary")
+    answered = asked.groupBy("range").applyInArrow(answer, "chunk int, range int, shared binary, totals binary")
     id_type = rows.schema["id"].dataType.simpleString()
     scored = chunked.groupBy("chunk").cogroup(answered.groupBy("chunk")).applyInArrow(
         read, f"id {id_type}, training boolean, n_tokens bigint, n_known bigint, base_score double, score double"
