@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weir.llm.byte_bpe import SPLIT, pieces
-from weir.llm.language_model import pack, unpack
+from weir.llm.chunks import in_chunks, pack, rows_of, unpack
 
 
 def read_ranks(content: str) -> dict[bytes, int]:
@@ -198,14 +198,12 @@ def encode_texts(docs: DataFrame, ranks: str, text: str = "text", out: str = "to
     body = f"c{kept.index(text)}"
     size = source.agg(F.sum(F.octet_length(body))).first()[0] or 0
     parts = max(1, math.ceil(size / CHUNK_BYTES))
-    # All columns take part, so that copies of one text spread over the chunks. Maps have no hash.
-    hashed = [f.name for f in source.schema if "map<" not in f.dataType.simpleString()]
-    chunked = source.withColumn("chunk", F.pmod(F.xxhash64(*hashed), F.lit(parts)).cast("int")).repartition(parts, "chunk")
+    chunked = in_chunks(source, parts)
     shared = docs.sparkSession.sparkContext.broadcast(ranks)  # a file of fixed size
 
     def ask(table: pa.Table) -> pa.Table:
         """The distinct words of a chunk that are no tokens, one row per bucket."""
-        unknown = Words([t or "" for t in table[body].to_pylist()], _whole_tokens(shared.value), parts).unknown
+        unknown = Words([t or "" for t in rows_of(table)[body].to_pylist()], _whole_tokens(shared.value), parts).unknown
         return pa.table({
             "chunk": pa.array([table["chunk"][0].as_py()] * len(unknown), pa.int32()),
             "bucket": pa.array(unknown.keys(), pa.int32()),
@@ -229,12 +227,12 @@ def encode_texts(docs: DataFrame, ranks: str, text: str = "text", out: str = "to
         })
 
     def put_together(table: pa.Table, answers: pa.Table) -> pa.Table:
-        tokens = _whole_tokens(shared.value)
-        words = Words([t or "" for t in table[body].to_pylist()], tokens, parts)
+        tokens, rows = _whole_tokens(shared.value), rows_of(table)
+        words = Words([t or "" for t in rows[body].to_pylist()], tokens, parts)
         known = dict(tokens)
         for bucket, ids, lengths in zip(*(answers[c].to_pylist() for c in ("bucket", "ids", "lengths"))):
             known.update(zip(words.unknown[bucket], _split(unpack(ids, np.uint32).tobytes(), unpack(lengths, np.uint32).tolist())))
-        return table.drop_columns("chunk").append_column("ids", pa.array(words.join(known), pa.binary()))
+        return rows.append_column("ids", pa.array(words.join(known), pa.binary()))
 
     asked = chunked.groupBy("chunk").applyInArrow(ask, "chunk int, bucket int, words string, lengths binary")
     merged = asked.groupBy("bucket").applyInArrow(merge, "chunk int, bucket int, ids binary, lengths binary")
