@@ -2,6 +2,7 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import pytest
@@ -209,6 +210,19 @@ def test_empty_tables(spark):
     assert fingerprints.fingerprint_texts(none).collect() == []
 
 
+def test_memory_for_run_sets_does_not_grow_with_the_batch():
+    def peak(n: int) -> int:
+        texts = pa.array([f"made up text {i} " * 100 for i in range(n)])
+        tracemalloc.start()
+        assert sum(len(s) > 0 for s in jaccard_join.run_sets(texts, 4)) == n
+        most = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return most
+
+    peak(1000)  # tables that are kept are made once
+    assert peak(16_000) < 1.5 * peak(2000)
+
+
 def test_bitmaps_never_understate_what_sets_share():
     rng = np.random.default_rng(1)
     numbers = lambda n: rng.integers(-(2**63), 2**63 - 1, n)

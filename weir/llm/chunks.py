@@ -29,13 +29,22 @@ def unpack(packed: bytes, kind: type) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
 
 
-def _slices(batch: pa.RecordBatch) -> Iterator[bytes]:
+def slices(rows: pa.Array | pa.RecordBatch, size: int = 1_000_000) -> Iterator:
+    """The rows in slices of about ``size`` bytes.
+
+    What is computed from a text can take many times its size, and a batch can hold many texts.
+    """
+    step = max(1, len(rows) * size // max(1, rows.nbytes))
+    for start in range(0, len(rows), step):
+        yield rows.slice(start, step)
+
+
+def _packed_slices(batch: pa.RecordBatch) -> Iterator[bytes]:
     """The rows of a batch in slices of about equal size, each as a compressed Arrow stream."""
-    rows = max(1, batch.num_rows * SLICE_BYTES // max(1, batch.nbytes))
-    for start in range(0, batch.num_rows, rows):
+    for part in slices(batch, SLICE_BYTES):
         sink = pa.BufferOutputStream()
         with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
-            stream.write_batch(batch.slice(start, rows))
+            stream.write_batch(part)
         yield sink.getvalue().to_pybytes()
 
 
@@ -47,7 +56,7 @@ def in_chunks(rows: DataFrame, parts: int) -> DataFrame:
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         at = None
         for batch in batches:
-            for packed in _slices(batch):
+            for packed in _packed_slices(batch):
                 at = crc32(packed) if at is None else at + 1
                 yield pa.RecordBatch.from_arrays([pa.array([at % parts], pa.int32()), pa.array([packed], pa.binary())], ["chunk", "rows"])
 

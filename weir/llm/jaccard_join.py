@@ -16,12 +16,14 @@ hold rare ones, and few documents meet that are not alike:
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from weir.llm.chunks import slices
 from weir.llm.components import Groups, connected_components
 from weir.llm.expressions import text_or_empty
 from weir.llm.hashed_words import MIX, hash_words, mixed
@@ -35,6 +37,11 @@ TILE, COLUMNS = 512, 4096
 
 def run_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
     """The sorted set of hashed runs of ``words`` words of each text."""
+    for part in slices(texts):
+        yield from _run_sets(part, words)
+
+
+def _run_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
     flat, counts = hash_words(texts)
     runs = np.zeros(max(len(flat) - words + 1, 0), np.uint64)
     for k in range(words):
@@ -134,7 +141,7 @@ def _prefixes(rows: DataFrame, words: int, percent: int, frequent: tuple[np.ndar
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         runs, counts = shared.value
-        for batch in batches:
+        for batch in chain.from_iterable(map(slices, batches)):
             sizes, digests, bitmaps, rare, common = [], [], [], [], []
             for s in run_sets(batch.column("text"), words):
                 length = prefix_length(len(s), percent)
@@ -246,7 +253,7 @@ def link_documents(docs: DataFrame, words: int = 5, percent: int = 80, id_col: s
     wanted = pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id"))).unionByName(families.select("id")).distinct()
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in chain.from_iterable(map(slices, batches)):
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(list(run_sets(batch.column("text"), words)), pa.list_(pa.int64()))], ["id", "set"])
 
     whole = materialize(rows.join(wanted, "id").select("id", "text").mapInArrow(run, "id bigint, set array<bigint>"))
