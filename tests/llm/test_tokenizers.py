@@ -2,13 +2,14 @@
 
 import os
 import random
+import tracemalloc
 from pathlib import Path
 
 import tiktoken
 from tokenizers import Tokenizer
 
 from weir.llm import bpe_codec, token_counts
-from weir.llm.byte_bpe import PATTERN
+from weir.llm.byte_bpe import PATTERN, SPLIT, matches_after_space
 
 FOLDER = Path(os.environ["TOKENIZER_DIR"])
 RANKS = (FOLDER / "byte_bpe_50k.tiktoken").read_text()
@@ -22,6 +23,12 @@ def texts() -> list[str | None]:
     return [None, "", " ", "ab" * 20_000, "a" * 5000, *made, *made[:5]]
 
 
+def test_words_after_a_space_are_cut_like_the_pattern_does():
+    for piece in ["", "word", "12", "a1", "don't", "'s", "\u00e9t\u00e9", "\u0663", "\u00b2", "end.", "\n", *filter(None, texts())]:
+        if " " not in piece:
+            assert matches_after_space(piece) == SPLIT.findall(" " + piece)
+
+
 def test_counts_match_the_library(spark):
     rows = [(i, t, i) for i, t in enumerate(texts())]
     df = spark.createDataFrame(rows, "doc_id long, text string, n_tokens int")
@@ -65,3 +72,16 @@ def test_a_merge_of_lower_rank_goes_first():
 def test_empty_table(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert bpe_codec.encode_texts(none, RANKS).collect() == []
+
+
+def test_a_chunk_and_its_words_take_bounded_memory():
+    rng = random.Random(6)
+    # Made-up text in which nearly every word is new: the most that a chunk can ask for.
+    text = " ".join("".join(rng.choices("abcdefghijklmnop", k=8)) for _ in range(bpe_codec.CHUNK_BYTES // 9))
+    tracemalloc.start()
+    words = bpe_codec.Words([text], {}, 50)
+    known = {w: b"\1\0\0\0" for found in words.unknown.values() for w in found}
+    assert len(words.join(known)[0]) == 4 * (text.count(" ") + 1)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 300_000_000

@@ -17,7 +17,7 @@ import math
 from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
 from heapq import heappop, heappush
-from itertools import accumulate
+from itertools import accumulate, chain
 from zlib import crc32
 
 import numpy as np
@@ -25,8 +25,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weir.llm.byte_bpe import SPLIT, pieces
-from weir.llm.chunks import in_chunks, pack, rows_of, unpack
+from weir.llm.byte_bpe import SPLIT, matches_after_space, pieces
+from weir.llm.chunks import in_chunks, pack, rows_of, slices, unpack
 
 
 def read_ranks(content: str) -> dict[bytes, int]:
@@ -113,8 +113,8 @@ def replay_merges(words: Sequence[bytes], merges: Merges) -> list[bytes]:
     return [packed[a:b] for a, b in zip(borders, borders[1:])]
 
 
-#: Bytes of text in a chunk, which one task holds with the ids of its words.
-CHUNK_BYTES = 10_000_000
+#: Bytes of text in a chunk. One task holds them with their distinct words and ids, about ten times as much.
+CHUNK_BYTES = 6_000_000
 #: Words whose merges are replayed together, which bounds the memory of the inverted index.
 REPLAYED_WORDS = 50_000
 
@@ -167,7 +167,7 @@ class Words:
             after_spaces.update(rest)
         self.after_spaces = after_spaces
         for piece in after_spaces:
-            distinct.update(SPLIT.findall(" " + piece))
+            distinct.update(matches_after_space(piece))
         #: By bucket, which depends on the word alone; sorted, so that ids can come back without the words.
         self.unknown: dict[int, list[str]] = {}
         for word in sorted(distinct - tokens.keys()):
@@ -175,7 +175,7 @@ class Words:
 
     def join(self, ids: dict[str, bytes]) -> list[bytes]:
         """The packed ids of every text from those of its words."""
-        of_piece = {p: b"".join(map(ids.__getitem__, SPLIT.findall(" " + p))) for p in self.after_spaces}
+        of_piece = {p: b"".join(map(ids.__getitem__, matches_after_space(p))) for p in self.after_spaces}
         return [b"".join([*map(ids.__getitem__, found), *map(of_piece.__getitem__, rest)]) for found, rest in map(pieces, self.texts)]
 
 
@@ -252,7 +252,7 @@ def decode_ids(encoded: DataFrame, ranks: str, ids: str = "token_ids", out: str
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         token_of = {rank: token for token, rank in read_ranks(shared.value).items()}.__getitem__
-        for batch in batches:
+        for batch in chain.from_iterable(map(slices, batches)):
             texts = [b"".join(map(token_of, np.frombuffer(x or b"", "<u4").tolist())) for x in batch.column(at).to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], [*kept, out])
 

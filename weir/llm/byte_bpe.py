@@ -32,6 +32,12 @@ def pieces(text: str) -> tuple[list[str], list[str]]:
     return SPLIT.findall(first), rest
 
 
+def matches_after_space(piece: str) -> list[str]:
+    """The matches of the split pattern in a space plus ``piece``."""
+    word = " " + piece
+    return [word] if piece.isascii() and (piece.isalpha() or piece.isdigit()) else SPLIT.findall(word)
+
+
 class Remembered(dict):
     """Values by string, computed on demand and kept for later texts.
 
