@@ -108,6 +108,26 @@ def test_running_results_do_not_depend_on_block_count(spark, sf001):
     assert one.exceptAll(many).count() == 0 and many.exceptAll(one).count() == 0
 
 
+def test_histograms_move_only_rows_that_go_on_in_another_block(spark, monkeypatch):
+    # Two sensors with a quarter of the readings each, one of them without levels, and many small ones, one without a name.
+    names = ["hot", "quiet", None, *(f"s{i}" for i in range(40))]
+    ids = [names[i % 4 if i % 4 < 2 else 2 + i * 7 % 41] for i in range(3000)]
+    rows = [(name, i, None if name == "quiet" or i % 11 == 0 else i % 5, i) for i, name in enumerate(ids)]
+    want, counts = {}, {}
+    for name, _, level, seq in rows:
+        held = counts.setdefault(name, {})
+        if level is not None:
+            held[level] = held.get(level, 0) + 1
+        want[seq] = (name, dict(held))
+    moved = []
+    seeded = stateful.seeded_stream
+    monkeypatch.setattr(stateful, "seeded_stream", lambda df, *rest: moved.append(df.count()) or seeded(df, *rest))
+    monkeypatch.setattr(stateful, "with_blocks", lambda *a, f=stateful.with_blocks, **b: f(*a, **b, n_blocks=8))
+    found = stateful.running_histogram(_readings(spark, rows), "id", "vc", "seq").collect()
+    assert len(found) == len(rows) and {r.seq: (r.id, r.histogram) for r in found} == want
+    assert 0 < moved[0] < len(rows) / 2
+
+
 def test_deadline_alerts_follow_the_watermark(spark, tmp_path):
     # seq 4 is the first with an event time 9 s (5 + 3 and a millisecond) after a's first reading; b
     # comes after its own deadline has passed, and c's never does.

sensor_running_histogram: shuffle readings once instead of twice

Symptom: sensor_running_histogram shuffled every reading twice, first into ranges of arrival order and then by sensor and range.
Evidence: 98 MB shuffled for 2.6 million readings and 9 MB for 0.26 million; about half of it left the stage that only brings readings to the counts carried in from earlier ranges.
Fix: Ranges are cut by sensor and then arrival order, so most sensors lie in one range and are counted there. Only readings with which a sensor goes on in a further range are shuffled again; what is broadcast is one short row per range at most.
Effect: at 1 GB of input CPU 1378 -> 1086 s, shuffle 1.03 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 92 -> 99 s, peak JVM execution memory of a task 369 -> 336 MB; at 6 GB of input CPU 7077 -> 4949 s, shuffle 7.33 -> 2.09 GB, spill 1.71 -> 0.00 GB, read 1.50 -> 1.50 GB, longest task 435 -> 286 s, peak JVM execution memory of a task 1544 -> 772 MB; with hot keys, at 1 GB of input CPU 1696 -> 1069 s, shuffle 1.00 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 145 -> 105 s, peak JVM execution memory of a task 369 -> 336 MB.

@@ -44,17 +44,20 @@ _MERGE: dict[str, Callable[[Column], Column]] = {
 }
 
 
-def with_blocks(df: DataFrame, order: str, n_blocks: int | None = None) -> DataFrame:
+def with_blocks(df: DataFrame, order: str, n_blocks: int | None = None, within: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` once, with ``_blk``: the number of the contiguous ``order`` range the row falls in.
 
     Blocks hold about equal row counts, rows with equal ``order`` share a block, and a larger
     ``order`` never has a smaller block number (NULL comes first). There are as many blocks as
     shuffle partitions unless ``n_blocks`` says otherwise; adaptive execution joins small ones.
     Every pass over the blocks reads the written rows, so ``df`` itself is computed once.
+
+    With ``within``, blocks are ranges of those columns and then of ``order``: most groups lie in one
+    block, and the border between two blocks cuts one group at most.
     """
     if BLOCK in df.columns:
         return df
-    ranged = df.repartitionByRange(n_blocks, order) if n_blocks else df.repartitionByRange(order)
+    ranged = df.repartitionByRange(n_blocks, *within, order) if n_blocks else df.repartitionByRange(*within, order)
     return materialize(ranged.withColumn(BLOCK, F.spark_partition_id()))
 
 
@@ -139,10 +142,10 @@ def prior_max(df: DataFrame, value: str, order: str, out: str = "prior_max", n_b
 def seeded_stream(df: DataFrame, seeds: DataFrame, keys: Sequence[str], order: str, partitions: int | None = None) -> DataFrame:
     """Rows of ``df`` and their groups' seed rows, laid out for a sequential fold per partition.
 
-    ``df`` and ``seeds`` both carry ``keys`` and ``_blk``; ``seeds`` has at most one row per
+    ``df`` and ``seeds`` both carry ``keys`` and ``_blk``; ``seeds`` has any number of rows per
     ``(keys, block)`` group and its own payload columns. The result holds both, flagged by
     ``__seed``, hash-partitioned by ``(keys, block)`` into an explicit number of partitions and
-    sorted so that each group's seed row comes first, followed by its rows in ``order``. A
+    sorted so that each group's seed rows come first, followed by its rows in ``order``. A
     ``mapInPandas`` function can then fold every group in one pass over its partition, carrying
     state across Arrow batches; each group is one block of one key, so a hot key is spread over
     as many tasks as there are blocks.

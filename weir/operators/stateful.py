@@ -3,8 +3,8 @@
 Each operator emits one result per input row: the state of the row's key after (or before) the
 row. Associative folds (sums, counts, maxima, "latest value") are blocked running scans, and
 running top-k lists are ``k`` running maxima. Full histograms have no built-in window aggregate,
-so each ``(key, block)`` group is folded in pandas, seeded with the state carried in from the key's
-earlier blocks; the seeds are folded per key over the small per-block summaries.
+so each ``(key, block)`` group is folded in pandas. Where a key goes on from an earlier block, the fold
+is seeded with the state at the end of that block, from the small per-block summaries.
 """
 
 from __future__ import annotations
@@ -68,28 +68,32 @@ def running_histogram(df: DataFrame, key: str, value: str, order: str, out: str
     """``(order, key, out)``: after each row, how often each non-NULL value has occurred so far for
     its key, as a map (a NULL value leaves the map unchanged).
 
-    Seeds are the counts of a key's earlier blocks (one small row per block and value, folded per
-    key); rows are then folded once per (key, block) in a sorted stream. The output itself holds
-    one map per row.
+    Blocks are ranges of key and order, so most keys lie in one block and are folded where they are.
+    Only the rows with which a key goes on in a further block are shuffled again, to meet their seed:
+    the counts of the key's earlier blocks (one small row per block and value, folded per key). The
+    output itself holds one map per row.
     """
-    blocked = with_blocks(df.select(key, value, order), order)
-    counts = blocked.where(F.col(value).isNotNull()).groupBy(key, BLOCK, value).agg(F.count(F.lit(1)).alias("__c"))
-    present = blocked.select(key, BLOCK).distinct().select(key, BLOCK, F.lit(None).cast("int").alias(value), F.lit(0).cast("long").alias("__c"))
-    summary = counts.unionByName(present)
+    blocked = with_blocks(df.select(key, value, order), order, within=[key])
+    spans = blocked.groupBy(F.col(key).alias("__key")).agg(F.min(BLOCK).alias("__first"), F.max(BLOCK).alias("__last"))
+    cut = F.broadcast(spans.where("__first < __last"))  # fewer keys than blocks
+    is_cut = F.col(key).eqNullSafe(F.col("__key"))
+    goes_on = is_cut & (F.col(BLOCK) > F.col("__first"))
+    summary = blocked.join(cut, is_cut, "left_semi").groupBy(key, BLOCK, value).agg(F.count(F.lit(1)).alias("__c"))
 
     def carry(pdf: pd.DataFrame) -> pd.DataFrame:
         acc: Counter = Counter()
         rows = []
         for blk, part in pdf.groupby(BLOCK, sort=True):
-            keys = sorted(acc)
-            rows.append((pdf[key].iloc[0], int(blk), keys, [acc[x] for x in keys]))
+            rows += [(pdf[key].iloc[0], int(blk), v, c) for v, c in acc.items()]
             for v, c in zip(part[value], part["__c"]):
                 if not pd.isna(v):
                     acc[int(v)] += int(c)
-        return pd.DataFrame(rows, columns=[key, BLOCK, "__seed_keys", "__seed_counts"])
+        return pd.DataFrame(rows, columns=[key, BLOCK, value, "__count"])
 
-    seeds = summary.groupBy(key).applyInPandas(carry, f"{key} string, {BLOCK} int, __seed_keys array<int>, __seed_counts array<bigint>")
-    stream = seeded_stream(blocked, seeds, [key], order)
+    seeds = summary.groupBy(key).applyInPandas(carry, f"{key} string, {BLOCK} int, {value} int, __count bigint")
+    seeded = seeded_stream(blocked.join(cut, goes_on, "left_semi"), seeds, [key], order)
+    in_place = blocked.join(cut, goes_on, "left_anti").sortWithinPartitions(key, order).withColumn("__seed", F.lit(False))
+    stream = in_place.unionByName(seeded, allowMissingColumns=True)
 
     def fold(batches):
         current = None
@@ -98,19 +102,17 @@ def running_histogram(df: DataFrame, key: str, value: str, order: str, out: str
         for pdf in batches:
             groups = _groups(pdf, [key, BLOCK])
             is_seed = pdf["__seed"].tolist()
-            sk, sc = pdf["__seed_keys"].tolist(), pdf["__seed_counts"].tolist()
-            vals = pdf[value].tolist()
+            vals, counts = pdf[value].tolist(), pdf["__count"].tolist()
             seqs = pdf[order].tolist()
             orders, ids, ks, cs = [], [], [], []
             for i, g in enumerate(groups):
                 if g != current:
                     current, acc, keys_sorted = g, {}, []
+                v = vals[i]
                 if is_seed[i]:
-                    if sk[i] is not None:
-                        acc = {int(a): int(b) for a, b in zip(sk[i], sc[i])}
-                        keys_sorted = sorted(acc)
+                    acc[int(v)] = int(counts[i])
+                    bisect.insort(keys_sorted, int(v))
                     continue
-                v = vals[i]
                 if v is not None and v == v:
                     v = int(v)
                     if v in acc:
@@ -122,7 +124,8 @@ def running_histogram(df: DataFrame, key: str, value: str, order: str, out: str
                 ids.append(g[0])
                 ks.append(list(keys_sorted))
                 cs.append([acc[x] for x in keys_sorted])
-            yield pd.DataFrame({order: pd.Series(orders, dtype="int64"), key: ids, "__keys": ks, "__counts": cs})
+            if orders:  # a batch can hold seeds alone
+                yield pd.DataFrame({order: pd.Series(orders, dtype="int64"), key: ids, "__keys": ks, "__counts": cs})
 
     folded = stream.mapInPandas(fold, f"{order} bigint, {key} string, __keys array<int>, __counts array<bigint>")
     return folded.select(order, key, F.map_from_arrays("__keys", "__counts").alias(out))
